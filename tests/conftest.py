@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from yieldlens.session import build_session
+from yieldlens.session import LOCAL_SETTINGS, build_session
 
 
 @pytest.fixture(scope="session")
@@ -11,9 +11,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.ui.showConsoleProgress": "false",
+            **LOCAL_SETTINGS,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving shows up any step that gives a zone to the log's times.

@@ -1,11 +1,8 @@
 """Builders of small inputs and comparisons of results. All records built here are made up."""
 
 import csv
-import importlib
-import inspect
 import io
 import math
-import pkgutil
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -13,7 +10,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-import yieldlens.queries
 from yieldlens.operators.reshaping import literal_frame
 from yieldlens.queries.sql import statement
 from yieldlens.schema import CLEAN_LOG_SCHEMA, CSV_HEADERS, FEED_SCHEMA, FILES_SCHEMA, RAW_LOG_SCHEMA
@@ -121,25 +117,15 @@ def duckdb_over(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(df: DataFrame, name: str, data_dir) -> None:
+def assert_matches_sql(df: DataFrame, name: str, data_dir, allow_empty: bool = True) -> None:
     """The same columns, types and rows as the SQL of that name gives."""
     expected = duckdb_over(data_dir).sql(statement(name))
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert df.dtypes == list(zip(expected.columns, types))
+    expected_rows = expected.fetchall()
+    assert expected_rows or allow_empty, "the data gives the comparison nothing to compare"
     # The SQL gets its p-values by numerical integration.
-    assert_same_rows(df, expected.fetchall(), 1e-6 if "p_value" in df.columns else 1e-9)
-
-
-def all_jobs() -> dict:
-    """The ready-made jobs by name."""
-    jobs = {}
-    for info in pkgutil.iter_modules(yieldlens.queries.__path__):
-        if info.name not in ("inputs", "sql"):
-            module = importlib.import_module(f"yieldlens.queries.{info.name}")
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == module.__name__ and not name.startswith("_"):
-                    jobs[name] = function
-    return jobs
+    assert_same_rows(df, expected_rows, 1e-6 if "p_value" in df.columns else 1e-9)
 
 
 @contextmanager

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldlens.operators.cleaning import STANDARD_RULES, CleaningRules, clean_logs
-from yieldlens.plans.intake import DELIVERY_COLUMNS
-from yieldlens.schema import CLEAN_LOG_SCHEMA, DELIVERY_SCHEMA
+from yieldlens.schema import CLEAN_LOG_SCHEMA, DELIVERY_COLUMNS, DELIVERY_SCHEMA
 from yieldlens.sources.deliveries import inspect_files, parse_files
 from yieldlens.storage import files
 from yieldlens.storage.scratch import materialize

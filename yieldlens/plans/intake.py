@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 
 from yieldlens.functions.outcomes import is_failure
 from yieldlens.operators.cleaning import COUNTERS, STANDARD_RULES, CleaningRules, cleaning_counters, validate
-from yieldlens.schema import LOG_COLUMNS
+from yieldlens.schema import DELIVERY_COLUMNS, LOG_COLUMNS
 from yieldlens.storage.results import write_table
 from yieldlens.storage.scratch import cached
 
 logger = logging.getLogger(__name__)
 
-DELIVERY_COLUMNS = ("file_id", "file_name", "received_at")
-
 _REFUSALS_LOGGED = 5
 
 

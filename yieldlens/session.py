@@ -16,6 +16,16 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# For sample data on one machine: split small files over the cores, and allocate memory in small steps.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the choice is left to ``spark-submit``."""

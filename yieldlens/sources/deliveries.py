@@ -72,30 +72,41 @@ def refused_files(deliveries: DataFrame) -> DataFrame:
     return refused.withColumn("missing_columns", missing_headers(F.col("header"))).drop("csv_text", "header")
 
 
-def parse_files(deliveries: DataFrame, max_bytes_per_task: int = MAX_BYTES_PER_TASK) -> DataFrame:
+def parse_files(deliveries: DataFrame, max_bytes_per_task: int | None = MAX_BYTES_PER_TASK) -> DataFrame:
     """One row per record, with its delivery's columns other than the text, and the ten raw log columns.
 
-    So that every file can be accounted for, one without records gives a single row in which ``is_record`` is
-    false. ``refusal`` tells a refused file from a bare header.
+    So that every file can be accounted for, one without records gives a row in which ``is_record`` is false.
+    ``refusal`` tells a refused file from a bare header. If no text can be long, set ``max_bytes_per_task``
+    to None, which saves the scan that looks for long ones.
     """
-    carried = [name for name in deliveries.columns if name != "csv_text"]
-    is_long = F.octet_length("csv_text") > max_bytes_per_task
-    all_records = F.when(F.col("refusal").isNull(), csv_text.split_records(F.col("csv_text")))
-    after_header = F.slice("records", 2, F.size("records"))
-    records = (
-        inspect_files(deliveries.withColumn("is_long", is_long))
-        .transform(computed_once, {"records": all_records, "positions": column_positions(F.col("header"))})
-        .select(*carried, "is_long", "refusal", "positions", F.posexplode_outer(after_header).alias("no", "text"))
+    if max_bytes_per_task is None:
+        records = _split_into_records(deliveries)
+    else:
+        is_long = F.octet_length("csv_text") > max_bytes_per_task
+        dealt_out = _split_into_records(deliveries.where(is_long)).repartition("record_no")
+        records = _split_into_records(deliveries.where(~is_long)).unionByName(dealt_out)
+    return (
+        computed_once(records, {"fields": csv_text.split_fields(F.col("record"))})
+        .withColumn("is_record", F.col("record_no").isNotNull())
+        .drop("record_no", "record")
+        .transform(with_log_columns)
     )
-    balanced = records.where("NOT is_long").unionByName(records.where("is_long").repartition("no"))
-    split = computed_once(balanced, {"fields": csv_text.split_fields(F.col("text"))})
-    is_record = F.col("no").isNotNull().alias("is_record")
-    return with_log_columns(split.select(*carried, "refusal", is_record, "fields", "positions"))
 
 
-def read_logs(deliveries: DataFrame, max_bytes_per_task: int = MAX_BYTES_PER_TASK) -> DataFrame:
+def read_logs(deliveries: DataFrame, max_bytes_per_task: int | None = MAX_BYTES_PER_TASK) -> DataFrame:
     """The records of all accepted files as a raw log with ``file_id``.
 
     Missing tokens and absent trailing fields are null. All other text is unchanged.
     """
     return parse_files(deliveries, max_bytes_per_task).where("is_record").select("file_id", *LOG_COLUMNS)
+
+
+def _split_into_records(deliveries: DataFrame) -> DataFrame:
+    records = F.when(F.col("refusal").isNull(), csv_text.split_records(F.col("csv_text")))
+    after_header = F.slice("records", 2, F.size("records"))
+    return (
+        inspect_files(deliveries)
+        .transform(computed_once, {"records": records, "positions": column_positions(F.col("header"))})
+        .select("*", F.posexplode_outer(after_header).alias("record_no", "record"))
+        .drop("csv_text", "header", "records")
+    )

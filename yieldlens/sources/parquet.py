@@ -5,9 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from yieldlens.storage import files
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """The table at a path; ``FileNotFoundError`` if there is none."""
+    files.require_input(spark, path)
+    return spark.read.parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as it is now."""
-    return spark.read.parquet(files.join(data_dir, f"{name}.parquet"))
+    return read_parquet(spark, files.join(data_dir, f"{name}.parquet"))
 
 
 def stream_table(
@@ -15,11 +21,11 @@ def stream_table(
 ) -> DataFrame:
     """The table as a stream that takes up each of its files once, including those that arrive later."""
     path = files.join(data_dir, f"{name}.parquet")
+    files.require_input(spark, path)
     if files.is_file(spark, path):
         # A file stream accepts folders and patterns only, so the file is named by a pattern.
         path = files.join(data_dir, f"{{{name}.parquet}}")
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark skips files dated over a week before the newest, which a restored backlog can be.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    return reader.option("maxFileAge", files.ANY_AGE).parquet(path)

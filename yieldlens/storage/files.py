@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# By default a file stream skips files dated over a week before the newest, as a restored backlog can be.
+ANY_AGE = "36500d"
+
 
 def join(folder: str, *names: str) -> str:
     """A path or URI below ``folder``."""
@@ -14,10 +17,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
-def exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether a path exists, or anything matches it as a pattern."""
+def require_input(spark: SparkSession, pattern: str) -> None:
+    """Raise ``FileNotFoundError`` unless the path exists or something matches it as a pattern."""
     file_system, path = _locate(spark, pattern)
-    return bool(file_system.globStatus(path))
+    if not file_system.globStatus(path):
+        raise FileNotFoundError(f"the input does not exist: {pattern}")
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
