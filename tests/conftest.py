@@ -1,8 +1,11 @@
 import os
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
+from tests.support import duckdb_over
+from yieldlens.queries.sql import statement
 from yieldlens.session import LOCAL_SETTINGS, build_session
 
 
@@ -31,3 +34,9 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def archive(data_dir) -> pd.DataFrame:
+    """The clean sample log as DuckDB computes it, for brute-force checks."""
+    return duckdb_over(data_dir).sql(statement("clean_logs")).df()

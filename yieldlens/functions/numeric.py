@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_ROUNDING_ERROR = 1e-15
+
 
 def round_half_even(value: Column, decimals: int) -> Column:
     """Scale the double, round halves to even and scale back, as NumPy does.
@@ -18,6 +20,14 @@ def percentage(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(part, whole) * 100
 
 
+def exceeds(rate: Column, baseline: Column, factor: float) -> Column:
+    """Whether a rate is strictly above ``factor`` times a baseline, and not just by rounding error.
+
+    In doubles, 50% would be above one and a half times a third.
+    """
+    return rate > baseline * (factor * (1 + _ROUNDING_ERROR))
+
+
 def hundredths(value: Column) -> Column:
     """A number with two decimals as a whole count of hundredths, which adds up without error."""
     return F.rint(value * 100).cast("bigint")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldlens.functions.numeric import hundredths, percentage, round_half_even
+from yieldlens.functions.numeric import exceeds, hundredths, percentage, round_half_even
 from yieldlens.functions.outcomes import failure_rate_pct, is_failure
 from yieldlens.operators.rates import RATE_COLUMNS, pooled_rate, tally
 from yieldlens.operators.reshaping import shared, union_all, where_present, with_summary
@@ -111,7 +111,7 @@ def key_findings(
 
 
 def _is_above_pooled(factor: float) -> Column:
-    return F.col("failure_rate_pct") > F.col("pooled_pct") * factor
+    return exceeds(F.col("failure_rate_pct"), F.col("pooled_pct"), factor)
 
 
 def _ranges_above_pooled(rates: DataFrame, pooled: DataFrame, feature: str, factor: float) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from yieldlens.defaults import BIN_EDGES
 from yieldlens.functions.bins import Bins
-from yieldlens.functions.numeric import percentage
+from yieldlens.functions.numeric import exceeds, percentage
 from yieldlens.functions.outcomes import failure_pct, failure_rate_pct, is_failure
 from yieldlens.operators.reshaping import per_feature, shared, union_all, where_present, with_summary
 from yieldlens.schema import FAIL, PASS
@@ -169,6 +169,6 @@ def operating_window_grid(binned: DataFrame, factor: float = 1.5) -> DataFrame:
     cells = (
         tally(binned, *keys)
         .withColumn("failure_rate_pct", failure_rate_pct())
-        .withColumn("is_elevated", F.col("failure_rate_pct") > test_pct * factor)
+        .withColumn("is_elevated", exceeds(F.col("failure_rate_pct"), test_pct, factor))
     )
     return where_present(cells, *keys)
