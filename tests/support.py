@@ -131,9 +131,12 @@ def assert_matches_sql(df: DataFrame, name: str, data_dir, allow_empty: bool = T
 @contextmanager
 def setting(spark, key: str, value: str):
     """Change a session setting for the length of a block."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -131,7 +131,8 @@ def test_conversions_are_noted_and_valid_records_are_left_alone(spark):
 def test_limit_audit_judges_each_reading_alone(spark):
     texts = [None, "NaN", "OVLD", "-inf", "0.99", "1.0", "1.1", "1.11"]
     raw = raw_log_of(spark, [run(test_name=None if text else "N/A", voltage=text, ts="?") for text in texts])
-    limits = literal_frame(spark, [("voltage", 1.0, 1.1), ("Voltage", 0.0, 9.0)], "feature string, lo double, hi double")
+    listed = [("voltage", 1.0, 1.1), ("Voltage", 0.0, 9.0)]
+    limits = literal_frame(spark, listed, "feature string, lo double, hi double")
     assert rows(audits.reading_limit_audit(raw, limits)) == [("", "voltage", 8, 2, 1, 2, 1, 2)]
 
 

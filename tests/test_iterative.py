@@ -6,8 +6,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import RUN, assert_same_rows, at, fail, log_of, rows, run, runs
+from tests.support import RUN, assert_same_rows, at, fail, log_of, rows, run, runs, setting
 from yieldlens.operators import batches, changepoints, clipping, coverage
+from yieldlens.operators.joins import MAX_BROADCAST_BYTES
 from yieldlens.queries.inputs import clean_log
 from yieldlens.schema import READINGS
 from yieldlens.storage.scratch import materialize
@@ -64,7 +65,7 @@ def test_sigma_clipped_limits(logs, max_values_per_task):
     assert_same_rows(clipping.sigma_clipped_limits(log, max_values_per_task=max_values_per_task), expected)
 
 
-@pytest.mark.parametrize("iterations, max_broadcast_bytes", [(10, batches.MAX_BROADCAST_BYTES), (3, 0)])
+@pytest.mark.parametrize("iterations, max_broadcast_bytes", [(10, "1000000"), (3, "0")])
 def test_batch_and_test_effects(logs, iterations, max_broadcast_bytes):
     log, table = logs
     table = table.dropna(subset=["batch_id", "test_name"]).assign(weight=1.0)
@@ -74,7 +75,8 @@ def test_batch_and_test_effects(logs, iterations, max_broadcast_bytes):
         effects[kind] = sums.assign(effect=(sums.failures / sums.effect).fillna(0.0))
         table["weight"] = table[key].map(effects[kind].effect)
     expected = [(kind, *row) for kind, found in effects.items() for row in found.itertuples()]
-    assert_same_rows(batches.batch_test_effects(log, iterations, max_broadcast_bytes), expected)
+    with setting(log.sparkSession, MAX_BROADCAST_BYTES, max_broadcast_bytes):
+        assert_same_rows(batches.batch_test_effects(log, iterations), expected)
 
 
 def test_changepoints(logs):

@@ -69,7 +69,8 @@ def test_risk_beats_the_rate_of_each_test(spark, sample):
 def test_risk_of_unknown_tests_and_without_failures(spark):
     new = log_of(spark, [run(test_name=name, temperature=t) for name in (None, "new") for t in (50.0, 110.0)])
     history = log_of(spark, runs(200, 2, temperature=50.0) + runs(200, 100, temperature=110.0))
-    cool, same_cool, hot, same_hot = (risk for _, risk in rows(RiskModel.fit(history).score(new), "temperature", "risk"))
+    scored = RiskModel.fit(history).score(new)
+    cool, same_cool, hot, same_hot = (risk for _, risk in rows(scored, "temperature", "risk"))
     assert cool == same_cool < 0.05 and 0.4 < hot == same_hot < 0.6
     for records in ([], runs(20, 0)):
         assert rows(RiskModel.fit(log_of(spark, records)).score(new), "risk") == [(0.0,)] * 4
@@ -113,7 +114,8 @@ def test_rules_divide_the_runs_and_beat_any_one_temperature_limit(spark, sample)
     assert (matches == 1).all()
     impurity = (rules.failures * (1 - rules.failures / rules.total)).sum()
     for limit in range(-40, 150, 10):
-        assert impurity < ((table.failed - table.failed.groupby(table.temperature > limit).transform("mean")) ** 2).sum()
+        rate_of_side = table.failed.groupby(table.temperature > limit).transform("mean")
+        assert impurity < ((table.failed - rate_of_side) ** 2).sum()
 
 
 def test_rules_stop_when_nothing_separates(spark):

@@ -5,11 +5,12 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, fail, log_of, rows, run, runs
+from tests.support import assert_same_rows, duckdb_over, fail, log_of, rows, run, runs
 from yieldlens.functions.bins import Bins
 from yieldlens.functions.stats import correlation_p_value
-from yieldlens.operators import correlation, errors, rates, segments
+from yieldlens.operators import correlation, errors, rates, segments, trends
 from yieldlens.operators.reshaping import literal_frame
+from yieldlens.sources.parquet import read_table
 
 
 def test_rates_round_the_scaled_double_half_to_even(spark):
@@ -53,6 +54,16 @@ def test_any_table_can_be_rated_by_key_and_bin(spark):
     assert rates.failure_rate_by_bin(log, "mass", [0, 10, 20], by=["line"], keep_empty=False).count() == 1
 
 
+def test_another_table_can_take_the_roles_of_a_log(spark, data_dir):
+    items = read_table(spark, data_dir, "lineitem")
+    log = rates.as_pass_fail(items, F.col("l_returnflag") == "R", ts="l_shipdate", test_name="l_linestatus")
+    expected = duckdb_over(data_dir).sql(
+        "SELECT l_linestatus, isoyear(l_shipdate), week(l_shipdate), count(*), count_if(l_returnflag = 'R') "
+        "FROM lineitem GROUP BY ALL"
+    )
+    assert_same_rows(trends.weekly_rate_by_test(log, by_year=True).drop("failure_rate_pct"), expected.fetchall())
+
+
 def test_a_pair_never_seen_has_no_rate(spark):
     log = log_of(spark, [fail(test_name="A"), run(test_name="B", batch_id="B2"), run(test_name="C", batch_id=None)])
     assert rows(rates.failure_matrix(log)) == [

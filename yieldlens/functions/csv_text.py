@@ -8,9 +8,10 @@ patterns are possessive, so their time is linear and their stack depth constant
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'(?<![^,\n])"(?:[^"]++|"")*+"'
+_QUOTED = r'"(?<![^,\n]")(?:[^"]++|"")*+"'
 _RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|"|\r(?!\n|\z))++'
 _FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
+_LINES_WITH_COMMAS_UP_TO = r"\A(?:[^,\n]*+(?:,[^,\n]*+){0,%d}+(?:\n|\z))*+\z"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -41,7 +42,12 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def quote_count(text: Column) -> Column:
+    """The number of double quotes in the text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+
+
 def has_record_wider_than(text: Column, width: Column) -> Column:
     """Whether any record of the text has more than ``width`` fields."""
     unquoted = F.when(text.contains('"'), F.regexp_replace(text, _QUOTED, "")).otherwise(text)
-    return F.regexp_like(unquoted, F.format_string(r"(?md)^(?:[^,\n]*+,){%d}+", width))
+    return ~F.regexp_like(unquoted, F.format_string(_LINES_WITH_COMMAS_UP_TO, width - 1))

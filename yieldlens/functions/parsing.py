@@ -16,9 +16,10 @@ _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _SURROUNDING_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 
 
-def null_if_missing(text: Column) -> Column:
-    """Null for a missing token such as ``N/A``, otherwise the text unchanged."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+def null_if_missing(column: str) -> Column:
+    """Null where the named column holds a missing token such as ``N/A``, otherwise its text unchanged."""
+    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
+    return F.expr(f"CASE WHEN `{column}` NOT IN ({tokens}) THEN `{column}` END")
 
 
 def parse_number(text: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldlens.defaults import UNKNOWN_CATEGORY
+from yieldlens.operators.joins import join_lookup
 from yieldlens.operators.reshaping import where_present, with_summary
 from yieldlens.schema import ALL, READINGS
 from yieldlens.storage.scratch import materialize
@@ -66,7 +67,7 @@ class CategoryModel:
         own_profiles = self.profiles.selectExpr("test_name", "categories AS _own")
         all_tests = self.profiles.where(F.col("test_name") == ALL).selectExpr("categories AS _pooled")
         best = F.array_max(F.map_values(F.transform_values("_pooled", likelihood)))["category"]
-        matched = with_summary(failures.join(own_profiles, "test_name", "left"), all_tests)
+        matched = with_summary(join_lookup(failures, own_profiles, ["test_name"], "left"), all_tests)
         return matched.select(*failures.columns, best.alias("suggested_category"))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from yieldlens.functions.outcomes import is_failure
 from yieldlens.functions.stats import deviation, sigmoid
 from yieldlens.models.logistic import fit_logistic
+from yieldlens.operators.joins import join_lookup
 from yieldlens.operators.reshaping import union_all, where_present
 from yieldlens.schema import CONDITIONS
 from yieldlens.storage.scratch import materialize
@@ -45,7 +46,7 @@ def failure_odds_model(
         .where(F.least("failures", F.col("total") - F.col("failures")) >= min_each)
     )
     scores = [F.zeroifnull(F.try_divide(F.col(f) - F.col("mean")[f], F.col("scale")[f])).alias(f) for f in features]
-    standardized = runs.join(tests, "test_name").select("test_name", "failed", *scores)
+    standardized = join_lookup(runs, tests, ["test_name"]).select("test_name", "failed", *scores)
 
     fitted = _refine(standardized, _fit_on_grid(standardized, features, penalty), features, penalty)
     names = ["intercept", *[f"{feature}_coef" for feature in features]]
@@ -82,7 +83,7 @@ def _refine(runs: DataFrame, start: DataFrame, features: Sequence[str], penalty:
     pending = materialize(start.withColumns({"best": F.col("trial"), "best_loss": F.lit(float("inf"))}))
     finished = []
     for _ in range(_MAX_PASSES):
-        sums = _loss_and_derivatives(runs.join(pending, "test_name"), features)
+        sums = _loss_and_derivatives(join_lookup(runs, pending, ["test_name"]), features)
         state = materialize(sums.join(pending, "test_name").mapInPandas(advance, schema))
         finished.append(state.where("is_final"))
         pending = state.where("NOT is_final")

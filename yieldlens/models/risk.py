@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from yieldlens.functions.numeric import round_half_even
 from yieldlens.functions.stats import sigmoid
 from yieldlens.models.logistic import fit_logistic
+from yieldlens.operators.joins import join_lookup
 from yieldlens.operators.rates import tally
 from yieldlens.operators.reshaping import where_present, with_summary
 from yieldlens.schema import ALL
@@ -61,7 +62,8 @@ class RiskModel:
         weights = F.coalesce("_own", "_pooled")
         log_odds = sum(weights[index] * term for index, term in enumerate(_terms()))
         risk = F.when(F.col("_saw_failures"), round_half_even(sigmoid(log_odds), 8)).otherwise(0.0)
-        return with_summary(runs.join(own, "test_name", "left"), pooled).select(*runs.columns, risk.alias("risk"))
+        matched = with_summary(join_lookup(runs, own, ["test_name"], "left"), pooled)
+        return matched.select(*runs.columns, risk.alias("risk"))
 
 
 def _terms() -> list[Column]:

@@ -15,6 +15,7 @@ from yieldlens.functions.stats import deviation
 from yieldlens.operators.ordering import top_places
 from yieldlens.operators.rates import tally
 from yieldlens.operators.reshaping import shared, where_present, with_summary
+from yieldlens.storage.scratch import materialize
 
 BATCH_THRESHOLD = 2.5
 DEVICE_THRESHOLD = 3.0
@@ -40,7 +41,8 @@ def zscore(
 
     If all values are equal, the score is null and the flag false. ``df`` is read twice and never gathered.
     """
-    return score_against_baseline(with_summary(df, baseline(df, column, by), by), column, threshold, flag)
+    usual = materialize(baseline(df, column, by)) if by else baseline(df, column)
+    return score_against_baseline(with_summary(df, usual, by), column, threshold, flag)
 
 
 def failure_fractions(runs: DataFrame, *keys: str) -> DataFrame:

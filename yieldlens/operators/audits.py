@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from yieldlens.functions.outcomes import is_failure
 from yieldlens.functions.parsing import null_if_missing, parse_number
+from yieldlens.operators.joins import join_lookup
 from yieldlens.operators.reshaping import computed_once, where_present
 from yieldlens.schema import LOG_COLUMNS, READINGS, require_columns
+from yieldlens.storage.scratch import materialize
 
 
 def reading_limit_audit(raw: DataFrame, limits: DataFrame) -> DataFrame:
@@ -24,7 +26,7 @@ def reading_limit_audit(raw: DataFrame, limits: DataFrame) -> DataFrame:
 
     value = F.col("value")
     verdict = (
-        F.when(null_if_missing(F.col("text")).isNull(), "missing")
+        F.when(null_if_missing("text").isNull(), "missing")
         .when(value.isNull(), "unparsable")
         .when(value < F.col("lo"), "below")
         .when(value > F.col("hi"), "above")
@@ -37,7 +39,7 @@ def reading_limit_audit(raw: DataFrame, limits: DataFrame) -> DataFrame:
     return (
         computed_once(counted, {"value": parse_number(F.col("text"))})
         .withColumn("verdict", verdict)
-        .groupBy(F.coalesce(null_if_missing(F.col("test_name")), F.lit("")).alias("test_name"), "feature")
+        .groupBy(F.coalesce(null_if_missing("test_name"), F.lit("")).alias("test_name"), "feature")
         .agg(F.sum("count").alias("total"), *counters)
     )
 
@@ -46,10 +48,13 @@ def repeated_run_audit(log: DataFrame) -> DataFrame:
     """The runs that were logged more than once, which cleaning keeps and which inflate every rate.
 
     A run is a device, a test and a time. ``versions`` counts its different records, and ``is_conflict``
-    says that they disagree on the result.
+    says that they disagree on the result. A first pass shuffles only a hash of each run, and whole records
+    are compared just for the hashes that repeat.
     """
     run = ("device_id", "test_name", "ts")
-    versions = where_present(log, *run).groupBy(*LOG_COLUMNS).count()
+    hashed = where_present(log, *run).withColumn("run_hash", F.xxhash64(*run))
+    repeated = materialize(hashed.groupBy("run_hash").count().where(F.col("count") > 1).drop("count"))
+    versions = join_lookup(hashed, repeated, ["run_hash"], "left_semi").groupBy(*LOG_COLUMNS).count()
     return (
         versions.groupBy(*run)
         .agg(

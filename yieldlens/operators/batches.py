@@ -8,14 +8,13 @@ from yieldlens.functions.numeric import exact, hundredths, percentage, round_hal
 from yieldlens.functions.outcomes import failure_fraction, first_result, last_result
 from yieldlens.operators.anomalies import BATCH_THRESHOLD, anomalous_batches, zscore
 from yieldlens.operators.errors import Taxonomy, classify_runs
+from yieldlens.operators.joins import broadcast_limit, join_lookup
 from yieldlens.operators.ordering import with_neighbours, with_range_slices
 from yieldlens.operators.rates import failure_by_batch, tally
 from yieldlens.operators.reshaping import shared, where_present
 from yieldlens.schema import PASS
 from yieldlens.storage.scratch import materialize
 
-MAX_BROADCAST_BYTES = 8 << 20
-
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -95,7 +94,7 @@ def condition_adjusted_batches(binned: DataFrame, threshold: float = BATCH_THRES
     rates = materialize(tally(cells, stratum).select("stratum", failure_fraction().alias("stratum_rate")))
     batches = (
         where_present(cells.select("*", stratum), "batch_id")
-        .join(rates, "stratum")
+        .transform(join_lookup, rates, ["stratum"])
         .groupBy("batch_id")
         .agg(
             F.sum("total").alias("total"),
@@ -109,9 +108,7 @@ def condition_adjusted_batches(binned: DataFrame, threshold: float = BATCH_THRES
     return zscore(settled, "settled_ratio", threshold).drop("settled_ratio")
 
 
-def batch_test_effects(
-    runs: DataFrame, iterations: int = 10, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
+def batch_test_effects(runs: DataFrame, iterations: int = 10) -> DataFrame:
     """Separate how failure-prone each batch is from how hard each test is, by iterative scaling.
 
     A run is expected to fail with its batch's effect times its test's effect. The counts are partitioned by
@@ -122,7 +119,7 @@ def batch_test_effects(
     cells = materialize(where_present(tally(runs, "batch_id", "test_name"), "batch_id", "test_name"))
     row_bytes = F.octet_length("test_name") + _ROW_OVERHEAD_BYTES
     test_bytes = cells.select("test_name").distinct().agg(F.sum(row_bytes)).first()[0] or 0
-    strategy = "broadcast" if test_bytes <= max_broadcast_bytes else "merge"
+    strategy = "broadcast" if test_bytes <= broadcast_limit(runs.sparkSession) else "merge"
 
     def effect(failures: Column, exposure: Column) -> Column:
         return F.coalesce(F.try_divide(failures, exposure), F.lit(0.0))

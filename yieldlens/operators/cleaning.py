@@ -67,12 +67,12 @@ def normalize_result(records: DataFrame) -> DataFrame:
 
 def fill_error_code(records: DataFrame) -> DataFrame:
     """Give every record without an error code the empty code, so that it is counted like any other."""
-    return records.withColumn("error_code", F.coalesce(null_if_missing(F.col("error_code")), F.lit("")))
+    return records.withColumn("error_code", F.coalesce(null_if_missing("error_code"), F.lit("")))
 
 
 def null_missing_identifiers(records: DataFrame) -> DataFrame:
     """Turn missing tokens in the device, batch and test into null. Their other text stays as it is."""
-    return records.withColumns({name: null_if_missing(F.col(name)) for name in IDENTIFIERS})
+    return records.withColumns({name: null_if_missing(name) for name in IDENTIFIERS})
 
 
 def clean_logs(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:

@@ -12,6 +12,7 @@ from yieldlens.functions.numeric import percentage
 from yieldlens.functions.outcomes import first_result, is_failure, last_result
 from yieldlens.functions.times import SECONDS_PER_HOUR, seconds_between
 from yieldlens.operators.errors import Taxonomy, classify_runs
+from yieldlens.operators.joins import join_lookup
 from yieldlens.operators.reshaping import where_present
 from yieldlens.schema import FAIL
 from yieldlens.storage.scratch import materialize
@@ -97,7 +98,7 @@ def time_to_first_failure(log: DataFrame) -> DataFrame:
 
 def device_history(log: DataFrame, devices: DataFrame, taxonomy: Taxonomy = ERROR_TAXONOMY) -> DataFrame:
     """Sum up all runs of the given devices for failure analysis: where, when and how each one failed."""
-    runs = log.join(materialize(devices.select("device_id")), "device_id", "left_semi")
+    runs = join_lookup(log, materialize(devices.select("device_id")), ["device_id"], "left_semi")
     failed_at, failed_test = (F.when(is_failure(), F.col(name)) for name in ("ts", "test_name"))
     return (
         classify_runs(runs, taxonomy)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldlens.functions.outcomes import is_failure
+from yieldlens.operators.joins import join_lookup
 from yieldlens.operators.ordering import SLICE, slice_offsets
 from yieldlens.operators.rates import device_test_rates
 from yieldlens.operators.reshaping import per_feature, shared, where_present
@@ -98,37 +99,34 @@ def batch_reading_outliers(
     peers = ["batch_id", "test_name"]
     run = ["ts", "device_id", *peers]
     passes = materialize(where_present(log.where(~is_failure()), *peers).select(*run, *features))
-    crowded = materialize(passes.groupBy(*peers).count().where(F.col("count") > max_peers_per_task))
-
-    boxes = (
-        passes.join(crowded, peers, "left_anti")
-        .repartition(*peers)
-        .groupBy(*peers)
-        .agg(F.count("*").alias("n"), *[F.percentile(f, [0.25, 0.75]).alias(f"{f}_box") for f in features])
+    sizes = passes.groupBy(*peers).agg(F.count("*").alias("peers"))
+    crowded = materialize(sizes.where(F.col("peers") > max_peers_per_task))
+
+    group = Window.partitionBy(*peers)
+    boxed = join_lookup(passes, crowded, peers, "left_anti").select(
+        "*",
+        F.count("*").over(group).alias("peers"),
+        *[F.percentile(name, [0.25, 0.75]).over(group).alias(f"{name}_box") for name in features],
     )
     if not crowded.isEmpty():
-        boxes = boxes.unionByName(_boxes_of_crowded_groups(passes, crowded, peers, features))
+        crowded_runs = join_lookup(passes, crowded, peers)
+        boxes = materialize(_boxes_from_counts(crowded_runs, peers, features))
+        boxed = boxed.unionByName(join_lookup(crowded_runs, boxes, peers))
 
     def figures(feature: str) -> dict[str, Column]:
         return {"reading": F.col(feature), "q1": F.col(f"{feature}_box")[0], "q3": F.col(f"{feature}_box")[1]}
 
     return (
-        passes.join(materialize(boxes.where(F.col("n") >= min_peers)), peers)
+        boxed.where(F.col("peers") >= min_peers)
         .select(*run, F.inline(per_feature(features, figures)))
         .where(_is_beyond_fences(F.col("reading"), F.col("q1"), F.col("q3"), reach))
     )
 
 
-def _boxes_of_crowded_groups(
-    passes: DataFrame, crowded: DataFrame, peers: list[str], features: Sequence[str]
-) -> DataFrame:
-    runs = passes.join(crowded, peers)
-    counts = shared(value_counts(runs, [*peers, "count"], features))
-    return (
-        quartiles_of_counts(counts, [*peers, "count", "feature"])
-        .groupBy(*peers, F.col("count").alias("n"))
-        .agg(*[F.max(F.when(F.col("feature") == f, F.array("q1", "q3"))).alias(f"{f}_box") for f in features])
-    )
+def _boxes_from_counts(runs: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
+    quartiles = quartiles_of_counts(shared(value_counts(runs, by, features)), [*by, "feature"])
+    boxes = [F.max(F.when(F.col("feature") == name, F.array("q1", "q3"))).alias(f"{name}_box") for name in features]
+    return quartiles.groupBy(*by).agg(*boxes)
 
 
 def _is_beyond_fences(value: Column, q1: Column, q3: Column, reach: float) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from yieldlens.defaults import ERROR_TAXONOMY, UNKNOWN_CATEGORY
 from yieldlens.functions.numeric import decimal_mean, percentage, round_half_even
 from yieldlens.functions.outcomes import is_failure
+from yieldlens.operators.joins import join_lookup
 from yieldlens.operators.ordering import running_sums, top_places, with_range_slices
 from yieldlens.operators.reshaping import shared, with_summary
 
@@ -21,13 +22,10 @@ def extract_failures(log: DataFrame) -> DataFrame:
 
 
 def classify_failures(failures: DataFrame, taxonomy: Taxonomy = ERROR_TAXONOMY) -> DataFrame:
-    """Add ``failure_category`` by exact match of ``error_code``. Unlisted and empty codes are Unknown.
-
-    A taxonomy table is joined without a hint: Spark broadcasts it only if its files are small enough.
-    """
+    """Add ``failure_category`` by exact match of ``error_code``. Unlisted and empty codes are Unknown."""
     if isinstance(taxonomy, DataFrame):
         listed = taxonomy.select("error_code", F.col("failure_category").alias("_listed"))
-        matched = failures.join(listed, "error_code", "left")
+        matched = join_lookup(failures, listed, ["error_code"], "left")
     else:
         lookup = F.create_map(*[F.lit(text) for pair in taxonomy.items() for text in pair])
         category = F.try_element_at(lookup.cast("map<string,string>"), F.col("error_code"))

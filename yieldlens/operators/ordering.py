@@ -30,14 +30,11 @@ def with_range_slices(df: DataFrame, order: Order) -> DataFrame:
 
 def number_rows(df: DataFrame, order: Order, name: str = "row_no") -> DataFrame:
     """Number the rows from 0, without gaps, in the given order. Tied rows take consecutive numbers."""
-
-    def with_sorted_ids(rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
-
-    # The first ids spread a large group of ties over several slices. Sorting makes a repeated task hand
-    # out the same ones.
-    spread = with_sorted_ids(df).repartitionByRange(*order, "_id").drop("_id")
-    stored = materialize(with_sorted_ids(spread))
+    # A row's place in the stored input spreads a large group of ties over several slices. Unlike its place
+    # in the output of a shuffle, it is the same when a lost task is repeated.
+    placed = materialize(df).withColumn("_id", F.col("_metadata.row_index"))
+    ordered = placed.repartitionByRange(*order, "_id").sortWithinPartitions(*order)
+    stored = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()))
     sliced = stored.withColumn(SLICE, F.shiftright("_id", _POSITION_BITS))
     starts = slice_offsets(sliced, {"rows": F.lit(1)})
     position = F.col("rows_before") + F.col("_id") % (1 << _POSITION_BITS)

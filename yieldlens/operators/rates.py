@@ -24,9 +24,13 @@ RATE_COLUMNS = ("total", "failures", "failure_rate_pct")
 _TESTS_PER_BLOCK = 1000
 
 
-def as_pass_fail(df: DataFrame, failed: Column) -> DataFrame:
-    """Make any table usable as a log: add ``result`` from a condition, dropping rows where it is null."""
-    return df.where(failed.isNotNull()).withColumn("result", F.when(failed, FAIL).otherwise(PASS))
+def as_pass_fail(df: DataFrame, failed: Column, **roles: str) -> DataFrame:
+    """Make any table usable as a clean log: add ``result`` from a condition, dropping rows where it is null.
+
+    ``roles`` names the columns that stand for those of a log, like ``batch_id="supplier"``.
+    """
+    columns = {role: F.col(name) for role, name in roles.items()}
+    return df.where(failed.isNotNull()).withColumns({**columns, "result": F.when(failed, FAIL).otherwise(PASS)})
 
 
 def tally(runs: DataFrame, *keys: Column | str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from yieldlens.operators.joins import join_lookup
+
 
 def computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, for expressions that are too costly to evaluate twice.
@@ -41,7 +43,7 @@ def with_summary(df: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> D
     """
     added = [name for name in summary.columns if name not in by]
     if by:
-        return df.join(summary, list(by), "left").select(*map(_quoted, df.columns), *added)
+        return join_lookup(df, summary, by, "left").select(*map(_quoted, df.columns), *added)
     figures = summary.select(F.struct(*added)).scalar()
     return df.withColumn("_summary", figures).select(*map(_quoted, df.columns), "_summary.*")
 

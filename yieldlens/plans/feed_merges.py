@@ -15,10 +15,13 @@ from yieldlens.operators.devices import DEVICE_TEST, device_status, merge_device
 from yieldlens.operators.reshaping import shared
 from yieldlens.operators.trends import daily_failure_rate
 from yieldlens.plans.increments import time_span
-from yieldlens.schema import CLEAN_LOG_SCHEMA, MESSAGE_SCHEMA
+from yieldlens.schema import MESSAGE_SCHEMA
 from yieldlens.storage import files
 from yieldlens.storage.tables import AppendTable, KeyedTable
 
+_ARCHIVE_COMMIT = 0
+_RECORDED_SCHEMA = f"{MESSAGE_SCHEMA}, ts timestamp_ntz, device_id string, test_name string, result string"
+
 
 class FeedMerge(ABC):
     """A stored summary of the archive and the feed. Subclasses say how records are summed up.
@@ -34,13 +37,11 @@ class FeedMerge(ABC):
     def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = STANDARD_RULES):
         self.rules = rules
         self.table = KeyedTable(spark, files.join(folder, self.name), self.schema, self.keys)
-        self.messages = AppendTable(
-            spark, files.join(folder, f"{self.name}_messages"), f"{MESSAGE_SCHEMA}, {CLEAN_LOG_SCHEMA}"
-        )
+        self.messages = AppendTable(spark, files.join(folder, f"{self.name}_messages"), _RECORDED_SCHEMA)
 
     @abstractmethod
     def summarize(self, log: DataFrame, from_feed: bool) -> DataFrame:
-        """The summary rows of some clean records."""
+        """The summary rows of some clean records, from their time, device, test and result."""
 
     @abstractmethod
     def combine(self, summaries: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ class FeedMerge(ABC):
     def load_archive(self, raw: DataFrame) -> None:
         """Store the summary of the archive, unless that has been done."""
         if not self.table.commits():
-            self.table.upsert(self.summarize(clean_logs(raw, self.rules), from_feed=False), 0)
+            self.table.upsert(self.summarize(clean_logs(raw, self.rules), from_feed=False), _ARCHIVE_COMMIT)
 
     def merge(self, increment: DataFrame) -> None:
         """Update the keys that the increment's new messages touch, and insert those that are new."""
@@ -65,8 +66,9 @@ class FeedMerge(ABC):
     def _record_new_messages(self, increment: DataFrame) -> None:
         # Copies of a message share their received_at, so the rest of the history is skipped by its statistics.
         known = self.messages.read().where(F.col("received_at").between(*time_span(increment, "received_at")))
-        unique = clean_logs(increment, self.rules).distinct()
-        self.messages.append(unique.join(known, "message_id", "left_anti"), max(self.messages.next_commit(), 1))
+        unique = clean_logs(increment, self.rules).select(known.columns).distinct()
+        commit = max(self.messages.next_commit(), _ARCHIVE_COMMIT + 1)
+        self.messages.append(unique.join(known, "message_id", "left_anti"), commit)
 
     def _apply_recorded_messages(self) -> None:
         pending = self.messages.read(since=self.table.next_commit())

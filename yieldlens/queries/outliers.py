@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldlens.operators import anomalies, batches, clipping, devices, distributions, errors, spikes
-from yieldlens.operators.reshaping import with_summary
 from yieldlens.plans.analysis import Analysis
 from yieldlens.queries.inputs import (
     binned_log,
@@ -15,7 +14,6 @@ from yieldlens.queries.inputs import (
 )
 from yieldlens.schema import IDENTIFIERS
 from yieldlens.storage.results import write_tables
-from yieldlens.storage.scratch import materialize
 
 
 def anomaly_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,9 +77,7 @@ def reading_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
 def duration_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every run's duration against the other runs of its test, to find hangs and early aborts."""
     runs = stored_clean_log(spark, data_dir, "ts", *IDENTIFIERS, "execution_time")
-    usual = materialize(anomalies.baseline(runs, "execution_time", by=["test_name"]))
-    compared = with_summary(runs, usual, by=["test_name"])
-    return anomalies.score_against_baseline(compared, "execution_time", 2.5, "is_anomaly")
+    return anomalies.zscore(runs, "execution_time", by=["test_name"])
 
 
 def batch_reading_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yieldlens.functions import csv_text
+from yieldlens.operators.joins import join_lookup
 from yieldlens.operators.ordering import SLICE, running_sums
 from yieldlens.operators.reshaping import computed_once, literal_frame, union_all
 from yieldlens.schema import DELIVERY_COLUMNS
@@ -81,26 +82,25 @@ def _empty_files(spark: SparkSession, path: str) -> DataFrame:
 
 def _parse_lines(source: DataFrame, max_record_bytes: int) -> DataFrame:
     """Parse large files. Their numbered lines are stored first, so that all steps agree on the numbers."""
-    text = F.col("value")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
     lines = materialize(
         source.select(
             *_delivery(),
             F.col("_metadata.file_block_start").alias(SLICE),
             F.monotonically_increasing_id().alias("line_no"),
-            text.alias("text"),
-            (quotes % 2).alias("odd_quotes"),
+            F.col("value").alias("text"),
+            (csv_text.quote_count(F.col("value")) % 2).alias("odd_quotes"),
         )
     )
+    parts = csv_text.split_records(F.col("text"))
     records = (
         _join_wrapped_lines(lines, max_record_bytes)
-        .select("*", F.posexplode_outer(csv_text.split_records(F.col("text"))).alias("part", "record"))
+        .select("*", F.posexplode_outer(parts).alias("part", "record"))
         .withColumn("place", F.when(F.col("record").isNotNull(), F.struct("place", "part")))
     )
     layouts = materialize(_layouts(records))
     accepted = layouts.where(F.col("refusal").isNull()).select("file_id", "header_place", "positions")
     body = (
-        records.join(accepted, "file_id")
+        join_lookup(records, accepted, ["file_id"])
         .where(F.col("place") > F.col("header_place"))
         .transform(computed_once, {"fields": csv_text.split_fields(F.col("record"))})
         .select(*DELIVERY_COLUMNS, F.lit(True).alias("is_record"), "fields", "positions")
@@ -122,7 +122,7 @@ def _join_wrapped_lines(lines: DataFrame, max_record_bytes: int) -> DataFrame:
     if wrapping.isEmpty():
         return placed.select(columns)
 
-    suspect = placed.join(wrapping, "file_id", "left_semi")
+    suspect = join_lookup(placed, wrapping, ["file_id"], "left_semi")
     counted = running_sums(suspect, ["line_no"], {"odd_lines": odd}, by=["file_id"])
     is_wrapped = (odd == 1) | (F.col("odd_lines") % 2 == 1)
     size = F.sum(F.octet_length("text") + 1).over(Window.partitionBy("file_id", "wrap"))
@@ -135,7 +135,7 @@ def _join_wrapped_lines(lines: DataFrame, max_record_bytes: int) -> DataFrame:
         .groupBy(*DELIVERY_COLUMNS, "wrap")
         .agg(F.min("place").alias("place"), F.nullif(text, F.lit("")).alias("text"))
     )
-    untouched = placed.join(wrapping, "file_id", "left_anti"), counted.where(~is_wrapped)
+    untouched = join_lookup(placed, wrapping, ["file_id"], "left_anti"), counted.where(~is_wrapped)
     return union_all(part.select(columns) for part in [*untouched, joined])
 
 

@@ -48,7 +48,7 @@ def with_log_columns(records: DataFrame) -> DataFrame:
     return (
         records.withColumns(picked)
         .withColumns({name: csv_text.unquote(F.col(name)) for name in LOG_COLUMNS})
-        .withColumns({name: null_if_missing(F.col(name)) for name in LOG_COLUMNS})
+        .withColumns({name: null_if_missing(name) for name in LOG_COLUMNS})
         .drop("fields", "positions")
     )
 
@@ -57,12 +57,14 @@ def inspect_files(deliveries: DataFrame) -> DataFrame:
     """Add to each delivery its ``header``, an array of names, and its ``refusal``, null if it is accepted."""
     require_columns(deliveries, ["csv_text"])
     text, header = F.col("csv_text"), F.col("header")
-    is_empty = csv_text.first_record(text) == ""
+    is_empty = F.col("first_record") == ""
     has_wide_record = csv_text.has_record_wider_than(text, F.size(header))
     return (
         computed_once(deliveries, {"csv_text": csv_text.without_byte_order_mark(text)})
-        .transform(computed_once, {"header": header_names(csv_text.first_record(text))})
+        .transform(computed_once, {"first_record": csv_text.first_record(text)})
+        .transform(computed_once, {"header": header_names(F.col("first_record"))})
         .transform(computed_once, {"refusal": refusal(header, is_empty, has_wide_record)})
+        .drop("first_record")
     )
 
 

@@ -4,16 +4,20 @@ The history is kept in a table and not in one state value per key, which a check
 outgrow. Each micro-batch works out the result again for the keys that it touches and replaces their rows.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlens.functions.times import SECONDS_PER_HOUR, period_number
 from yieldlens.operators import sequences
 from yieldlens.operators.cleaning import clean_logs
 from yieldlens.operators.devices import DEVICE_TEST
 from yieldlens.operators.errors import extract_failures
+from yieldlens.operators.joins import join_lookup
 from yieldlens.operators.reshaping import where_present
 from yieldlens.plans.increments import time_span
+from yieldlens.storage.scratch import cached
 from yieldlens.streaming.jobs import FeedJob
 
 
@@ -43,15 +47,10 @@ class DeviceAlerts(FeedJob):
         new_runs = self.runs.append(batch, commit)
         history = self.runs.read(before=commit + 1)
         # Most devices have too few failures ever to have had an alert, and their runs need no sorting.
-        suspects = (
-            extract_failures(history)
-            .groupBy("device_id")
-            .count()
-            .where(F.col("count") >= self.min_length)
-            .join(new_runs.select("device_id").distinct(), "device_id", "left_semi")
-        )
-        streaks = sequences.failure_streaks(history.join(suspects, "device_id", "left_semi"), self.min_length)
-        self.alerts.upsert(streaks, commit, cleared=suspects)
+        failures = extract_failures(history).groupBy("device_id").count()
+        with _touched(failures.where(F.col("count") >= self.min_length).drop("count"), new_runs) as suspects:
+            runs = join_lookup(history, suspects, ["device_id"], "left_semi")
+            self.alerts.upsert(sequences.failure_streaks(runs, self.min_length), commit, cleared=suspects)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
@@ -89,6 +88,7 @@ class FailureBursts(FeedJob):
         touched = self.spans.upsert(batch, commit).select("batch_id").distinct()
         spans = self.spans.read(before=commit + 1).join(touched, "batch_id", "left_semi")
         bursts = sequences.failure_bursts(spans, self.gap_minutes, self.min_size)
+        # Bursts only grow, so a batch that had some still has, and no key needs clearing.
         self.bursts.upsert(bursts, commit)
 
     def read(self) -> DataFrame:
@@ -116,22 +116,23 @@ class RetestTracker(FeedJob):
         return self.first_deliveries(runs, *DEVICE_TEST, "ts", "result")
 
     def store(self, batch: DataFrame, commit: int) -> None:
-        """With time cut into periods as long as the wait, a new run can change only the failures of its own
-        period and the one before. Their retests lie at most one period further on."""
         new_runs = self.runs.append(batch, commit)
-        period = period_number(F.col("ts"), self.within_hours * SECONDS_PER_HOUR)
-
-        def near_new_runs(rows: DataFrame, periods_ahead: int) -> DataFrame:
-            near = F.explode(F.sequence(period - 1, period + periods_ahead)).alias("period")
-            cells = new_runs.select(*DEVICE_TEST, near).distinct()
-            return rows.withColumn("period", period).join(cells, cells.columns, "left_semi").drop("period")
-
+        # A new run can change only the failures in the wait before it, whose retests lie in the wait after it.
         first, last = time_span(new_runs, "ts")
-        margin = F.expr("INTERVAL 2 HOURS") * self.within_hours
-        earlier = self.runs.read(before=commit).where(F.col("ts").between(first - margin, last + margin))
-        context = new_runs.unionByName(near_new_runs(earlier, periods_ahead=1))
-        matched = sequences.failures_with_retests(context, self.within_hours)
-        self.retests.upsert(near_new_runs(matched, periods_ahead=0), commit)
+        wait = F.expr("INTERVAL 1 HOUR") * self.within_hours
+        recent = self.runs.read(before=commit + 1).where(F.col("ts").between(first - wait, last + wait))
+        with _touched(extract_failures(recent).select(*DEVICE_TEST).distinct(), new_runs) as failing:
+            runs = join_lookup(recent, failing, DEVICE_TEST, "left_semi")
+            matched = sequences.failures_with_retests(runs, self.within_hours)
+            self.retests.upsert(matched.where(F.col("ts") <= last), commit)
 
     def read(self) -> DataFrame:
         return self.retests.read()
+
+
+@contextmanager
+def _touched(keys: DataFrame, new_runs: DataFrame) -> Iterator[DataFrame]:
+    """Those of the distinct ``keys`` that have new runs, computed at once so that their size is known."""
+    with cached(keys.join(new_runs.select(keys.columns).distinct(), keys.columns, "left_semi")) as touched:
+        touched.count()
+        yield touched
