@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from yieldlens.operators.reshaping import literal_frame
+from yieldlens.frames import literal_frame
 from yieldlens.queries.sql import statement
 from yieldlens.schema import CLEAN_LOG_SCHEMA, CSV_HEADERS, FEED_SCHEMA, FILES_SCHEMA, RAW_LOG_SCHEMA
 

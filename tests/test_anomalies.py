@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, fail, log_of, rows, run, runs
+from yieldlens.frames import literal_frame
 from yieldlens.operators import anomalies, batches, devices, errors, findings, rates, spikes, trends
-from yieldlens.operators.reshaping import literal_frame
 from yieldlens.plans import report
 from yieldlens.plans.analysis import Analysis
 

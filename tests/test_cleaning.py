@@ -7,8 +7,8 @@ import pytest
 
 from tests.support import at, fail, log_of, raw_log_of, rows, run, setting
 from yieldlens.defaults import MISSING_TOKENS
+from yieldlens.frames import literal_frame
 from yieldlens.operators import audits, cleaning
-from yieldlens.operators.reshaping import literal_frame
 from yieldlens.operators.units import standardize_units
 from yieldlens.schema import MissingColumnsError
 

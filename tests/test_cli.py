@@ -48,7 +48,7 @@ def test_watch_takes_up_each_file_once(spark, landing, tmp_path):
 
 def test_run_stores_the_result_of_a_job(spark, data_root, tmp_path):
     assert main(["run", "worst_test", str(data_root / "sf0.001"), str(tmp_path), "--format", "json"]) == 0
-    assert spark.read.json(str(tmp_path / "result")).count() == 1
+    assert spark.read.json(str(tmp_path / "worst_test_result")).count() == 1
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import HEADER, assert_matches_sql, at, csv_of, fail, feed_of, raw_log_of, rows, run
-from yieldlens.operators.reshaping import literal_frame
+from yieldlens.frames import literal_frame
 from yieldlens.plans.feed_merges import DailyRates, DeviceStatus
 from yieldlens.plans.file_reloads import CurrentFiles
 from yieldlens.plans.increments import split_by_arrival

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, at, log_of, rows, run, runs, setting
+from yieldlens.frames import literal_frame
 from yieldlens.operators import distributions, ordering, sequences, trends
-from yieldlens.operators.reshaping import literal_frame
 from yieldlens.queries.inputs import clean_log
 
 

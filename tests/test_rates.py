@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, duckdb_over, fail, log_of, rows, run, runs
+from yieldlens.frames import literal_frame
 from yieldlens.functions.bins import Bins
 from yieldlens.functions.stats import correlation_p_value
 from yieldlens.operators import correlation, errors, rates, segments, trends
-from yieldlens.operators.reshaping import literal_frame
 from yieldlens.sources.parquet import read_table
 
 

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import at, log_of, rows, run
-from yieldlens.operators.reshaping import literal_frame
+from yieldlens.frames import literal_frame
 from yieldlens.storage import scratch
 from yieldlens.storage.results import FORMAT_OPTIONS, row_counts, write_table, write_tables
 from yieldlens.storage.tables import AppendTable, KeyedTable
@@ -27,6 +27,14 @@ def test_a_table_name_cannot_reach_another_folder(spark, tmp_path, name):
         write_table(log_of(spark, []), str(tmp_path), name)
 
 
+def test_a_folder_that_is_not_a_table_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "notes/todo.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        write_table(log_of(spark, []), str(tmp_path), "notes")
+    assert (tmp_path / "notes/todo.txt").read_text() == "mine"
+
+
 def test_intermediate_data_goes_to_the_configured_folder(spark):
     stored = scratch.materialize(spark.range(3))
     assert all(spark.conf.get(scratch.CHECKPOINT_DIR) in path for path in stored.inputFiles())

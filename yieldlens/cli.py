@@ -24,7 +24,7 @@ from yieldlens.streaming.ingest import FileIngest
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status: 1 if an input does not exist or lacks columns."""
+    """Run one command and return its exit status: 1 if an input or the output folder is unusable."""
     args = _parser().parse_args(argv)
     if args.command is None:
         print("\n".join(f"{name:<33}{job.__doc__}" for name, job in all_jobs().items()))
@@ -33,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(args.master, LOCAL_SETTINGS if is_local else None)
     try:
         args.command(spark, args)
-    except (FileNotFoundError, MissingColumnsError) as error:
+    except (FileNotFoundError, FileExistsError, MissingColumnsError) as error:
         print(f"yieldlens: {error}", file=sys.stderr)
         return 1
     return 0
@@ -59,7 +59,7 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     job = all_jobs()[args.job]
     stores_tables = "output_dir" in inspect.signature(job).parameters
     result = job(spark, args.data_dir, args.output) if stores_tables else job(spark, args.data_dir)
-    (write_table(result, args.output, "result", args.format) if args.output else result).show()
+    (write_table(result, args.output, f"{args.job}_result", args.format) if args.output else result).show()
 
 
 def _cleaning_rules(spark: SparkSession, args: argparse.Namespace) -> CleaningRules:

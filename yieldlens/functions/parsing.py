@@ -36,7 +36,11 @@ def parse_timestamp(text: Column, pattern: str | None = None) -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
 
 
+def tidy(text: Column) -> Column:
+    """The text in upper case, without surrounding Unicode white space."""
+    return F.upper(F.regexp_replace(text, _SURROUNDING_SPACE, ""))
+
+
 def parse_result(text: Column) -> Column:
-    """The verdict in upper case without surrounding Unicode white space; it may still be invalid."""
-    tidied = F.upper(F.regexp_replace(text, _SURROUNDING_SPACE, ""))
-    return F.when(text.isin(PASS, FAIL), text).otherwise(tidied)
+    """The tidied verdict, which may still be invalid. Nearly all are tidy already and skip the pattern."""
+    return F.when(text.isin(PASS, FAIL), text).otherwise(tidy(text))

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yieldlens.frames import literal_frame
 from yieldlens.functions.stats import deviation
 from yieldlens.operators.errors import extract_failures
-from yieldlens.operators.reshaping import literal_frame
 from yieldlens.schema import CONDITIONS
 from yieldlens.storage.scratch import materialize
 
@@ -29,14 +29,23 @@ def failure_mode_clusters(
     fewer than ``k`` clusters only if there are fewer distinct conditions.
     """
     failures = materialize(extract_failures(log).select(*features))
-    first_points = failures.groupBy(*features).count().take(k + 1)
-    clusters = first_points if len(first_points) <= k else _k_means(failures, k, seed)
+    clusters = _few_points(failures, k)
+    if clusters is None:
+        clusters = _k_means(failures, k, seed)
     by_size = sorted(clusters, key=lambda cluster: (-cluster[-1], *cluster))
     schema = f"cluster_no int, {', '.join(f'{name} double' for name in features)}, failures bigint"
     return literal_frame(log.sparkSession, [(no, *cluster) for no, cluster in enumerate(by_size, 1)], schema)
 
 
-def _k_means(failures: DataFrame, k: int, seed: int) -> list[Row]:
+def _few_points(failures: DataFrame, k: int) -> list[tuple] | None:
+    """The distinct points with their counts if there are at most ``k``. An estimate mostly spares the shuffle."""
+    if failures.agg(F.approx_count_distinct(F.struct("*"))).first()[0] > 2 * k:
+        return None
+    points = failures.groupBy(failures.columns).count().take(k + 1)
+    return points if len(points) <= k else None
+
+
+def _k_means(failures: DataFrame, k: int, seed: int) -> list[tuple]:
     """``k`` rows of a centre and its number of members, none of which is zero."""
     features = failures.columns
     mean, scale = failures.agg(
@@ -52,5 +61,5 @@ def _k_means(failures: DataFrame, k: int, seed: int) -> list[Row]:
         sizes = model.summary.clusterSizes
         if len(model.clusterCenters()) == k and all(sizes):
             centres = np.array(model.clusterCenters()) * scale + mean
-            return [Row(*centre.tolist(), size) for centre, size in zip(centres, sizes)]
+            return [(*centre.tolist(), size) for centre, size in zip(centres, sizes)]
     raise RuntimeError(f"found no {k} clusters in {_MAX_ATTEMPTS} attempts")

@@ -7,11 +7,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yieldlens.frames import union_all
 from yieldlens.functions.outcomes import is_failure
 from yieldlens.functions.stats import deviation, sigmoid
 from yieldlens.models.logistic import fit_logistic
 from yieldlens.operators.joins import join_lookup
-from yieldlens.operators.reshaping import union_all, where_present
+from yieldlens.operators.reshaping import where_present
 from yieldlens.schema import CONDITIONS
 from yieldlens.storage.scratch import materialize
 

@@ -7,10 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from yieldlens.frames import literal_frame
 from yieldlens.functions.numeric import exact, grid_ceiling
 from yieldlens.operators.ordering import SLICE, running_sums
 from yieldlens.operators.rates import tally
-from yieldlens.operators.reshaping import literal_frame, shared, where_present
+from yieldlens.operators.reshaping import shared, where_present
 from yieldlens.storage.scratch import materialize
 
 # Rules take their limits from a grid with this many steps per unit: whole degrees, 10 mV and 50 MHz.

@@ -1,13 +1,16 @@
 """Checks on the quality of the logged data itself."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldlens.functions.outcomes import is_failure
-from yieldlens.functions.parsing import null_if_missing, parse_number
+from yieldlens.functions.parsing import null_if_missing, parse_number, tidy
+from yieldlens.functions.times import SECONDS_PER_HOUR, period_number, seconds_between
 from yieldlens.operators.joins import join_lookup
 from yieldlens.operators.reshaping import computed_once, where_present
-from yieldlens.schema import LOG_COLUMNS, READINGS, require_columns
+from yieldlens.schema import IDENTIFIERS, LOG_COLUMNS, READINGS, require_columns
 from yieldlens.storage.scratch import materialize
 
 
@@ -65,3 +68,38 @@ def repeated_run_audit(log: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
         .withColumn("is_conflict", (F.col("failures") > 0) & (F.col("failures") < F.col("copies")))
     )
+
+
+def identifier_variants(log: DataFrame, columns: Sequence[str] = (*IDENTIFIERS, "error_code")) -> DataFrame:
+    """The spellings that differ from a more common one only in case or surrounding white space.
+
+    Identifiers are compared exactly, so each of these splits one batch, device, test or code in two.
+    """
+    texts = log.select(*columns).unpivot([], list(columns), "column_name", "spelling")
+    spellings = texts.where(F.col("spelling") != "").groupBy("column_name", "spelling").count()
+    alike = Window.partitionBy("column_name", tidy(F.col("spelling"))).orderBy(F.desc("count"), "spelling")
+    return spellings.select(
+        "column_name",
+        "spelling",
+        F.col("count").alias("records"),
+        F.first("spelling").over(alike).alias("usual_spelling"),
+        F.first("count").over(alike).alias("usual_records"),
+    ).where(F.col("spelling") != F.col("usual_spelling"))
+
+
+def logging_gaps(log: DataFrame, min_hours: int = 6, by: Sequence[str] = ()) -> DataFrame:
+    """The pauses of over ``min_hours`` without any record, which mean downtime or lost files.
+
+    No such pause fits into a period of ``min_hours``, so only the first and last time of each are compared.
+    """
+    min_seconds = min_hours * SECONDS_PER_HOUR
+    periods = log.groupBy(*by, period_number(F.col("ts"), min_seconds)).agg(
+        F.min("ts").alias("first_after"), F.max("ts").alias("last")
+    )
+    seconds = seconds_between(F.col("last_before"), F.col("first_after"))
+    return (
+        where_present(periods, *by)
+        .withColumn("last_before", F.lag("last").over(Window.partitionBy(*by).orderBy("last")))
+        .where(seconds > min_seconds)
+        .select(*by, "last_before", "first_after", (seconds / SECONDS_PER_HOUR).alias("hours"))
+    )

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from yieldlens.defaults import ERROR_TAXONOMY
 from yieldlens.functions.numeric import exact, hundredths, percentage, round_half_even
-from yieldlens.functions.outcomes import failure_fraction, first_result, last_result
+from yieldlens.functions.outcomes import failure_fraction, failure_pct, first_result, last_result
 from yieldlens.operators.anomalies import BATCH_THRESHOLD, anomalous_batches, zscore
 from yieldlens.operators.errors import Taxonomy, classify_runs
 from yieldlens.operators.joins import broadcast_limit, join_lookup
 from yieldlens.operators.ordering import with_neighbours, with_range_slices
 from yieldlens.operators.rates import failure_by_batch, tally
-from yieldlens.operators.reshaping import shared, where_present
+from yieldlens.operators.reshaping import shared, where_present, with_summary
 from yieldlens.schema import PASS
 from yieldlens.storage.scratch import materialize
 
@@ -30,6 +30,31 @@ def batch_over_batch_change(runs: DataFrame) -> DataFrame:
     )
 
 
+def batch_control_limits(runs: DataFrame, sigma: float = 3.0) -> DataFrame:
+    """Give each batch control limits that allow for its size, as a funnel plot does.
+
+    A small batch strays far from the pooled rate by chance alone. The limits add that sampling variance to the
+    true variance between batches, estimated by the method of DerSimonian and Laird (1986).
+    """
+    counts = shared(where_present(tally(runs, "batch_id"), "batch_id"))
+    n, failures = F.col("total").cast("double"), F.col("failures").cast("double")
+    pooled = F.sum(failures) / F.sum(n)
+    observed = F.sum(failures * failures / n) - F.sum(failures) * pooled
+    by_chance = (F.count("*") - 1) * pooled * (1 - pooled)
+    between = F.try_divide(observed - by_chance, F.sum(n) - F.sum(n * n) / F.sum(n))
+    summary = counts.agg(pooled.alias("center"), F.greatest(between, F.lit(0.0)).alias("between"))
+
+    center = F.col("center")
+    margin = F.sqrt(center * (1 - center) / n + F.col("between")) * sigma
+    return with_summary(counts, summary).select(
+        *counts.columns,
+        failure_pct().alias("failure_pct"),
+        (F.greatest(center - margin, F.lit(0.0)) * 100).alias("lower_pct"),
+        (F.least(center + margin, F.lit(1.0)) * 100).alias("upper_pct"),
+        (F.abs(failure_fraction() - center) > margin).alias("is_out_of_control"),
+    )
+
+
 def batch_yield(log: DataFrame) -> DataFrame:
     """The share of each batch's devices that pass all their tests, at first attempt and after retests."""
     keys = ("batch_id", "device_id", "test_name")

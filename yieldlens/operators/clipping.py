@@ -8,12 +8,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yieldlens.frames import union_all
 from yieldlens.functions.numeric import round_half_even
 from yieldlens.functions.outcomes import is_failure
 from yieldlens.functions.stats import varies
 from yieldlens.operators.anomalies import BATCH_THRESHOLD, failure_fractions
 from yieldlens.operators.distributions import value_counts
-from yieldlens.operators.reshaping import union_all, where_present, with_summary
+from yieldlens.operators.reshaping import where_present, with_summary
 from yieldlens.schema import READINGS
 from yieldlens.storage.scratch import materialize
 

@@ -8,10 +8,11 @@ follows does not grow with the number of devices.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yieldlens.frames import literal_frame
 from yieldlens.functions.numeric import percentage
 from yieldlens.functions.outcomes import is_failure
 from yieldlens.operators.errors import extract_failures
-from yieldlens.operators.reshaping import literal_frame, where_present
+from yieldlens.operators.reshaping import where_present
 from yieldlens.storage.scratch import materialize
 
 

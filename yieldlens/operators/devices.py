@@ -1,7 +1,7 @@
 """What happens to devices over their runs.
 
-A check unit may hold a large part of the log. Every operator therefore reduces a device's runs with
-aggregates that combine before the shuffle; none sorts or gathers them.
+A check unit may hold a large part of the log. A device's runs are therefore reduced by aggregates that
+combine before the shuffle, or sorted an hour at a time, and never gathered.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,8 +11,9 @@ from yieldlens.defaults import ERROR_TAXONOMY
 from yieldlens.functions.numeric import percentage
 from yieldlens.functions.outcomes import first_result, is_failure, last_result
 from yieldlens.functions.times import SECONDS_PER_HOUR, seconds_between
-from yieldlens.operators.errors import Taxonomy, classify_runs
+from yieldlens.operators.errors import Taxonomy, classify_runs, extract_failures
 from yieldlens.operators.joins import join_lookup
+from yieldlens.operators.ordering import with_hourly_slices, with_neighbours
 from yieldlens.operators.reshaping import where_present
 from yieldlens.schema import FAIL
 from yieldlens.storage.scratch import materialize
@@ -71,6 +72,31 @@ def retest_recovery(log: DataFrame) -> DataFrame:
     )
 
 
+def error_code_persistence(log: DataFrame) -> DataFrame:
+    """Per error code, what the next run of the same device and test shows: a hard defect comes back as it was.
+
+    Records that agree in device, test, time, result and code are one run.
+    """
+    order = ("ts", "result", "error_code")
+    runs = materialize(where_present(log, *DEVICE_TEST).select(*DEVICE_TEST, *order))
+    failing = materialize(extract_failures(runs).select(*DEVICE_TEST).distinct())
+    distinct_runs = join_lookup(runs, failing, DEVICE_TEST, "left_semi").distinct()
+    failed_again, same_code = F.col("next.result") == FAIL, F.col("next.error_code") == F.col("error_code")
+    return (
+        with_neighbours(with_hourly_slices(distinct_runs), order, ["result", "error_code"], DEVICE_TEST)
+        .transform(extract_failures)
+        .groupBy("error_code")
+        .agg(
+            F.count("*").alias("failures"),
+            F.count("next").alias("retested"),
+            F.count_if(failed_again & same_code).alias("same_code"),
+            F.count_if(failed_again & ~same_code).alias("other_code"),
+            F.count_if(~failed_again).alias("passed"),
+        )
+        .withColumn("persistence_pct", percentage("same_code", "retested"))
+    )
+
+
 def time_to_first_failure(log: DataFrame) -> DataFrame:
     """The Kaplan-Meier curve of the whole hours from a device's first run to its first failure.
 

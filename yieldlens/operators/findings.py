@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yieldlens.frames import union_all
 from yieldlens.functions.numeric import exceeds, hundredths, percentage, round_half_even
 from yieldlens.functions.outcomes import failure_rate_pct, is_failure
 from yieldlens.operators.rates import RATE_COLUMNS, pooled_rate, tally
-from yieldlens.operators.reshaping import shared, union_all, where_present, with_summary
+from yieldlens.operators.reshaping import shared, where_present, with_summary
 from yieldlens.schema import READINGS
 
 

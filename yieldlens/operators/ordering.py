@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yieldlens.functions.times import SECONDS_PER_HOUR, period_number
 from yieldlens.storage.scratch import materialize
 
 SLICE = "_slice"
@@ -28,6 +29,11 @@ def with_range_slices(df: DataFrame, order: Order) -> DataFrame:
     return materialize(df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
+def with_hourly_slices(runs: DataFrame) -> DataFrame:
+    """Add ``SLICE`` for any order that begins with ``ts``."""
+    return runs.withColumn(SLICE, period_number(F.col("ts"), SECONDS_PER_HOUR))
+
+
 def number_rows(df: DataFrame, order: Order, name: str = "row_no") -> DataFrame:
     """Number the rows from 0, without gaps, in the given order. Tied rows take consecutive numbers."""
     # A row's place in the stored input spreads a large group of ties over several slices. Unlike its place
@@ -73,6 +79,18 @@ def running_sums(
     )
 
 
+def running_max(df: DataFrame, order: Order, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """Replace a column with its greatest value in the group so far, counting rows that tie in the order.
+
+    ``df`` has ``SLICE``, which is dropped, and no nulls in ``by``. It is read twice.
+    """
+    earlier = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    peaks = df.groupBy(*by, SLICE).agg(F.max(column).alias("_peak"))
+    carried = peaks.withColumn("_peak", F.max("_peak").over(earlier))
+    so_far = F.max(column).over(Window.partitionBy(*by, SLICE).orderBy(*order))
+    return df.join(carried, [*by, SLICE]).withColumn(column, F.greatest("_peak", so_far)).drop(SLICE, "_peak")
+
+
 def with_neighbours(df: DataFrame, order: Order, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add the structs ``previous`` and ``next``, holding ``columns`` of the adjacent rows of the group.
 

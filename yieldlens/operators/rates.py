@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldlens.defaults import BIN_EDGES
+from yieldlens.frames import union_all
 from yieldlens.functions.bins import Bins
 from yieldlens.functions.numeric import exceeds, percentage
 from yieldlens.functions.outcomes import failure_pct, failure_rate_pct, is_failure
-from yieldlens.operators.reshaping import per_feature, shared, union_all, where_present, with_summary
+from yieldlens.operators.reshaping import per_feature, shared, where_present, with_summary
 from yieldlens.schema import FAIL, PASS
 
 Edges = Mapping[str, Sequence[float]]

@@ -11,7 +11,7 @@ from yieldlens.functions.outcomes import is_failure
 from yieldlens.functions.times import SECONDS_PER_HOUR, period_number, seconds_between
 from yieldlens.operators.devices import DEVICE_TEST
 from yieldlens.operators.errors import extract_failures
-from yieldlens.operators.ordering import SLICE, with_neighbours
+from yieldlens.operators.ordering import SLICE, with_hourly_slices, with_neighbours
 from yieldlens.operators.reshaping import where_present
 
 RUN_ORDER = ("ts", "message_id")
@@ -30,7 +30,7 @@ def failure_streaks(messages: DataFrame, min_length: int = 3) -> DataFrame:
 
     # Piece 0 of an hour is the failures before its first pass. Every pass begins another piece.
     pieces = (
-        _in_hourly_slices(where_present(messages, "device_id"))
+        with_hourly_slices(where_present(messages, "device_id"))
         .withColumn("piece", F.count_if(~is_failure()).over(runs_so_far))
         .groupBy("device_id", SLICE, "piece")
         .agg(
@@ -99,7 +99,7 @@ def failure_bursts(spans: DataFrame, gap_minutes: int = BURST_GAP_MINUTES, min_s
 
 def failures_with_retests(messages: DataFrame, within_hours: int = RETEST_WITHIN_HOURS) -> DataFrame:
     """Each failure with the next run of its device and test, or with nulls if none follows in time."""
-    runs = _in_hourly_slices(where_present(messages, *DEVICE_TEST).select(*DEVICE_TEST, *RUN_ORDER, "result"))
+    runs = with_hourly_slices(where_present(messages, *DEVICE_TEST).select(*DEVICE_TEST, *RUN_ORDER, "result"))
     wait = seconds_between(F.col("ts"), F.col("next.ts"))
     in_time = wait <= within_hours * SECONDS_PER_HOUR
     return extract_failures(with_neighbours(runs, RUN_ORDER, [*RUN_ORDER, "result"], DEVICE_TEST)).select(
@@ -110,7 +110,3 @@ def failures_with_retests(messages: DataFrame, within_hours: int = RETEST_WITHIN
         F.when(in_time, F.col("next.result")).alias("retest_result"),
         F.when(in_time, wait).alias("wait_seconds"),
     )
-
-
-def _in_hourly_slices(runs: DataFrame) -> DataFrame:
-    return runs.withColumn(SLICE, period_number(F.col("ts"), SECONDS_PER_HOUR))

@@ -72,6 +72,8 @@ class FeedMerge(ABC):
 
     def _apply_recorded_messages(self) -> None:
         pending = self.messages.read(since=self.table.next_commit())
+        if pending.isEmpty():
+            return
         news = shared(self.summarize(pending, from_feed=True))
         stored = self.table.read().join(news, list(self.keys), "left_semi")
         self.table.upsert(self.combine(stored.unionByName(news)), self.messages.commits()[-1])

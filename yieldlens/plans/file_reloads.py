@@ -1,10 +1,10 @@
-"""A clean table that stays current when log files are sent again, completed or revised."""
+"""Log files that are sent again, completed or revised: keeping the clean table current, and what changed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yieldlens.operators.cleaning import STANDARD_RULES, CleaningRules, clean_logs
-from yieldlens.schema import CLEAN_LOG_SCHEMA, DELIVERY_COLUMNS, DELIVERY_SCHEMA
+from yieldlens.schema import CLEAN_LOG_SCHEMA, DELIVERY_COLUMNS, DELIVERY_SCHEMA, LOG_COLUMNS
 from yieldlens.sources.deliveries import inspect_files, parse_files
 from yieldlens.storage import files
 from yieldlens.storage.scratch import materialize
@@ -37,6 +37,8 @@ class CurrentFiles:
         applied = self.deliveries.read()
         unseen = inspect_files(increment.join(applied, "file_id", "left_anti"))
         arrivals = materialize(unseen.select(*DELIVERY_COLUMNS, "refusal"))
+        if arrivals.isEmpty():
+            return
 
         latest = (
             applied.unionByName(arrivals)
@@ -53,3 +55,32 @@ class CurrentFiles:
     def read(self) -> DataFrame:
         """The clean log with ``file_name`` and ``file_id``."""
         return self.records.read(before=self.deliveries.next_commit())
+
+
+def file_revisions(deliveries: DataFrame) -> DataFrame:
+    """What each accepted delivery changed against the one that it replaces, counted in raw records.
+
+    An edited record counts as one removed and one added. Only names that came more than once are parsed.
+    """
+    accepted = inspect_files(deliveries).where(F.col("refusal").isNull())
+    previous = F.lag("file_id").over(Window.partitionBy("file_name").orderBy("received_at", "file_id"))
+    linked = accepted.select("file_name", "file_id", previous.alias("previous_file_id"))
+    revisions = materialize(linked.where(F.col("previous_file_id").isNotNull()))
+
+    # A delivery in the middle of a chain has two roles: new in one revision and old in the next.
+    sides = revisions.withColumn("revision", F.col("file_id"))
+    roles = materialize(sides.unpivot("revision", ["file_id", "previous_file_id"], "role", "file_id"))
+    is_new, is_record = F.col("role") == "file_id", F.col("is_record")
+    kept = F.least("new", "old")
+    changes = (
+        parse_files(deliveries.join(roles, "file_id"))
+        .groupBy("revision", *LOG_COLUMNS)
+        .agg(F.count_if(is_record & is_new).alias("new"), F.count_if(is_record & ~is_new).alias("old"))
+        .groupBy(F.col("revision").alias("file_id"))
+        .agg(
+            F.sum(kept).alias("kept"),
+            F.sum(F.col("new") - kept).alias("added"),
+            F.sum(F.col("old") - kept).alias("removed"),
+        )
+    )
+    return revisions.join(changes, "file_id")

@@ -5,9 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from yieldlens.defaults import ERROR_TAXONOMY
+from yieldlens.frames import union_all
 from yieldlens.operators.cleaning import STANDARD_RULES, CleaningRules
 from yieldlens.operators.errors import Taxonomy
-from yieldlens.operators.reshaping import union_all
 from yieldlens.plans.analysis import Analysis, Tables
 from yieldlens.plans.dashboard import chart_datasets
 from yieldlens.plans.intake import process_log_files, total_counters

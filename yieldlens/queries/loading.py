@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldlens.operators.cleaning import COUNTERS
-from yieldlens.plans import intake
+from yieldlens.plans import file_reloads, intake
 from yieldlens.plans.feed_merges import DailyRates, DeviceStatus, FeedMerge
-from yieldlens.plans.file_reloads import CurrentFiles
 from yieldlens.plans.increments import split_by_arrival
 from yieldlens.queries.inputs import output_folder, raw_log
 from yieldlens.sources import deliveries
@@ -32,12 +31,17 @@ def reload_changed_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, increments: int = 2
 ) -> DataFrame:
     """Bring the stored clean records up to the latest accepted delivery of each file name."""
-    current = CurrentFiles(spark, output_folder(spark, output_dir))
+    current = file_reloads.CurrentFiles(spark, output_folder(spark, output_dir))
     for increment in split_by_arrival(read_table(spark, data_dir, "log_files"), increments):
         current.apply(increment)
     return current.read()
 
 
+def file_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the records that each file that was sent again kept, added and removed."""
+    return file_reloads.file_revisions(read_table(spark, data_dir, "log_files"))
+
+
 def daily_rate_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, increments: int = 2
 ) -> DataFrame:

@@ -37,6 +37,11 @@ def condition_adjusted_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.condition_adjusted_batches(binned_log(spark, data_dir))
 
 
+def batch_control_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each batch against control limits that are wider for small batches."""
+    return batches.batch_control_limits(clean_log(spark, data_dir))
+
+
 def iterative_batch_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag batches again and again without those already flagged, to find the milder outliers too."""
     return clipping.iterative_batch_screening(clean_log(spark, data_dir))
@@ -64,6 +69,11 @@ def error_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spikes.error_spikes(errors.extract_failures(clean_log(spark, data_dir)))
 
 
+def trailing_error_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each day's failures with the bound of the seven days before it, which it cannot raise itself."""
+    return spikes.error_spikes(errors.extract_failures(clean_log(spark, data_dir)), [7], include_current=False)
+
+
 def error_code_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days on which an error code far exceeds its own previous week."""
     return spikes.error_code_spikes(classified_failures(spark, data_dir))

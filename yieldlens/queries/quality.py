@@ -67,3 +67,13 @@ def reading_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs that were logged more than once, and whether their records agree."""
     return audits.repeated_run_audit(clean_log(spark, data_dir))
+
+
+def identifier_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find ids, test names and codes that are another spelling of a more common one."""
+    return audits.identifier_variants(clean_log(spark, data_dir))
+
+
+def logging_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the pauses of over six hours in which nothing was logged."""
+    return audits.logging_gaps(clean_log(spark, data_dir))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldlens.defaults import BIN_EDGES
+from yieldlens.frames import union_all
 from yieldlens.operators import anomalies, cleaning, errors, findings, rates, spikes
-from yieldlens.operators.reshaping import shared, union_all
+from yieldlens.operators.reshaping import shared
 from yieldlens.plans import analysis, dashboard, full_run, report
 from yieldlens.queries.inputs import binned_log, clean_log, output_folder, raw_log, stored_clean_log, taxonomy
 from yieldlens.schema import LOG_COLUMNS, READINGS

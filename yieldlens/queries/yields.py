@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yieldlens.operators import batches, devices
-from yieldlens.queries.inputs import clean_log
+from yieldlens.operators import batches, check_units, devices
+from yieldlens.queries.inputs import clean_log, stored_clean_log
+from yieldlens.schema import IDENTIFIERS
 
 
 def batch_yield(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +30,14 @@ def retest_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_to_first_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the share of devices that are still without a failure, by hours since their first run."""
     return devices.time_to_first_failure(clean_log(spark, data_dir))
+
+
+def error_code_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each error code whether the retest fails the same way, fails differently or passes."""
+    return devices.error_code_persistence(clean_log(spark, data_dir))
+
+
+def failure_rate_after_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each test's failure rate after a passed and after a failed run of a check unit."""
+    log = stored_clean_log(spark, data_dir, "ts", *IDENTIFIERS, "result")
+    return check_units.failure_rate_after_checks(log, check_units.check_units(log))

@@ -6,10 +6,11 @@ A path may name a file, a pattern or a folder, whose subfolders count too. Compr
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from yieldlens.frames import literal_frame, union_all
 from yieldlens.functions import csv_text
 from yieldlens.operators.joins import join_lookup
 from yieldlens.operators.ordering import SLICE, running_sums
-from yieldlens.operators.reshaping import computed_once, literal_frame, union_all
+from yieldlens.operators.reshaping import computed_once
 from yieldlens.schema import DELIVERY_COLUMNS
 from yieldlens.sources import deliveries
 from yieldlens.storage import files

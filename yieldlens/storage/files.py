@@ -17,10 +17,15 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
-def require_input(spark: SparkSession, pattern: str) -> None:
-    """Raise ``FileNotFoundError`` unless the path exists or something matches it as a pattern."""
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether the path exists, or something matches it as a pattern."""
     file_system, path = _locate(spark, pattern)
-    if not file_system.globStatus(path):
+    return bool(file_system.globStatus(path))
+
+
+def require_input(spark: SparkSession, pattern: str) -> None:
+    """Raise ``FileNotFoundError`` unless the input :func:`exists`."""
+    if not exists(spark, pattern):
         raise FileNotFoundError(f"the input does not exist: {pattern}")
 
 

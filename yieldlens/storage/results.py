@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlens.operators.reshaping import literal_frame, union_all
+from yieldlens.frames import literal_frame, union_all
 from yieldlens.storage import files
 
 T = TypeVar("T")
@@ -29,6 +29,7 @@ FORMAT_OPTIONS = {
     },
 }
 
+_SPARK_FILES = "{_SUCCESS,_temporary,part-*}"
 _CONCURRENT_JOBS = 8
 
 
@@ -42,15 +43,18 @@ def concurrently(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> di
 def write_table(df: DataFrame, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Store ``df`` as ``folder/name`` in place of an earlier table of that name, and return what is stored.
 
-    Nothing else in ``folder`` is touched.
+    Nothing else in ``folder`` is touched, and a folder of that name that Spark did not write is an error.
     """
     if file_format not in FORMAT_OPTIONS:
         raise ValueError(f"unknown format {file_format!r}; choose one of {', '.join(FORMAT_OPTIONS)}")
     if not name.isidentifier():
         raise ValueError(f"{name!r} is not a table name")
     path, options = files.join(folder, name), FORMAT_OPTIONS[file_format]
+    spark = df.sparkSession
+    if files.exists(spark, files.join(path, "*")) and not files.exists(spark, files.join(path, _SPARK_FILES)):
+        raise FileExistsError(f"{path} is not a table and will not be replaced")
     df.write.save(path, format=file_format, mode="overwrite", **options)
-    return df.sparkSession.read.load(path, format=file_format, schema=df.schema, **options)
+    return spark.read.load(path, format=file_format, schema=df.schema, **options)
 
 
 def write_tables(

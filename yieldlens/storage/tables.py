@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from yieldlens.operators.reshaping import literal_frame
+from yieldlens.frames import literal_frame
 from yieldlens.storage import files
 
 _FOLDER_NAME = re.compile(r"commit=(\d+)-(\d+)-(changes|snapshot)$")

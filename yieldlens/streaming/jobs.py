@@ -107,7 +107,11 @@ class FeedJob(StreamJob):
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need to hold only until then."""
-    added = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    settings = dict(STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Spark never merges small partitions of state, and its default of 200 is far too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    added = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
     for key, value in added.items():
         spark.conf.set(key, value)
     try:
