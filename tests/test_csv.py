@@ -107,13 +107,14 @@ def test_very_long_fields_are_read_whole(spark):
 
 def test_subfolders_odd_names_and_compressed_files_are_read(spark, tmp_path):
     (tmp_path / "bay 1").mkdir()
-    (tmp_path / "bay 1" / "a+b 100%.csv").write_text(csv_of([run(device_id="A")]))
+    (tmp_path / "bay 1" / "a+b 100% µ.csv").write_text(csv_of([run(device_id="A")]))
     (tmp_path / "old.csv.gz").write_bytes(gzip.compress(csv_of([run(device_id="B")]).encode()))
     found = rows(read_csv_logs(spark, str(tmp_path)), "file_name", "device_id")
-    assert found == [("a+b 100%.csv", "A"), ("old.csv.gz", "B")]
+    assert found == [("a+b 100% µ.csv", "A"), ("old.csv.gz", "B")]
     assert parse_csv_files(spark, str(tmp_path)).count() == 2
 
 
-def test_a_missing_path_is_an_error(spark, tmp_path):
+def test_a_missing_path_is_an_error_but_an_empty_folder_is_not(spark, tmp_path):
+    assert parse_csv_files(spark, str(tmp_path)).count() == 0
     with pytest.raises(FileNotFoundError):
         parse_csv_files(spark, str(tmp_path / "*.csv"))

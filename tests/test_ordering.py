@@ -11,6 +11,7 @@ from tests.support import assert_matches_sql, assert_same_rows, at, log_of, rows
 from yieldlens.frames import literal_frame
 from yieldlens.operators import distributions, ordering, sequences, trends
 from yieldlens.queries.inputs import clean_log
+from yieldlens.storage.scratch import materialize
 
 
 @pytest.fixture(autouse=True)
@@ -32,11 +33,12 @@ def test_numbering_spreads_a_large_group_of_copies(spark):
 
 def test_running_sums_and_neighbours_cross_slices(spark):
     keys = sorted(random.Random(2).sample(range(10_000), 300))
-    sliced = ordering.with_range_slices(literal_frame(spark, zip(reversed(keys)), "k bigint"), ["k"])
+    table = literal_frame(spark, zip(reversed(keys)), "k bigint")
+    sliced = materialize(ordering.with_range_slices(table, ["k"]))
     assert sliced.select(ordering.SLICE).distinct().count() == 8
     sums = ordering.running_sums(sliced, ["k"], {"so_far": F.col("k")})
     assert rows(sums) == [(k, so_far, sum(keys)) for k, so_far in zip(keys, accumulate(keys))]
-    neighbours = ordering.with_neighbours(sliced, ["k"], ["k"])
+    neighbours = ordering.with_neighbours(table, ["k"], ["k"])
     assert rows(neighbours, "k", "previous.k", "next.k") == list(zip(keys, [None, *keys], [*keys[1:], None]))
 
 
@@ -67,6 +69,7 @@ def test_streaks_bursts_and_retests_equal_a_walk_through_the_runs(spark, seed):
         for message_id, result in enumerate(rng.choices(["PASS", "FAIL"], [1, 2 + seed], k=3000))
     ]
     runs += [("dense", at(minutes=rng.randrange(150)), -i, rng.choice(["PASS", "FAIL"])) for i in range(1, 400)]
+    runs += [("stuck clock", at(), -i, "PASS" if i == 500 * seed else "FAIL") for i in range(400, 2000)]
     messages = literal_frame(spark, runs, "device_id string, ts timestamp_ntz, message_id bigint, result string")
     messages = messages.selectExpr("*", "'Scan' AS test_name", "device_id AS batch_id", "1D AS temperature")
 

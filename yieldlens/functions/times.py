@@ -20,6 +20,11 @@ def period_number(ts: Column, seconds: int) -> Column:
     return F.floor(seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), ts) / seconds)
 
 
+def hour_number(ts: Column) -> Column:
+    """Whole hours since 1970. Stored beside a time, it lets Spark skip Parquet files, which the time does not."""
+    return period_number(ts, SECONDS_PER_HOUR)
+
+
 def hour_start(ts: Column) -> Column:
     """The start of the clock hour."""
     return ts.cast("date").cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR") * F.hour(ts)

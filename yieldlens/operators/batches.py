@@ -9,7 +9,7 @@ from yieldlens.functions.outcomes import failure_fraction, failure_pct, first_re
 from yieldlens.operators.anomalies import BATCH_THRESHOLD, anomalous_batches, zscore
 from yieldlens.operators.errors import Taxonomy, classify_runs
 from yieldlens.operators.joins import broadcast_limit, join_lookup
-from yieldlens.operators.ordering import with_neighbours, with_range_slices
+from yieldlens.operators.ordering import with_neighbours
 from yieldlens.operators.rates import failure_by_batch, tally
 from yieldlens.operators.reshaping import shared, where_present, with_summary
 from yieldlens.schema import PASS
@@ -21,9 +21,8 @@ _ROW_OVERHEAD_BYTES = 64
 def batch_over_batch_change(runs: DataFrame) -> DataFrame:
     """Each batch's failure rate and its change, in percentage points, from the batch with the id before."""
     rates = failure_by_batch(runs)
-    sliced = with_range_slices(rates, ["batch_id"])
     change = hundredths(F.col("failure_rate_pct")) - hundredths(F.col("previous.failure_rate_pct"))
-    return with_neighbours(sliced, ["batch_id"], ["batch_id", "failure_rate_pct"]).select(
+    return with_neighbours(rates, ["batch_id"], ["batch_id", "failure_rate_pct"]).select(
         *rates.columns,
         F.col("previous.batch_id").alias("previous_batch_id"),
         (change / 100).alias("change_pct"),

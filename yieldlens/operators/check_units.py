@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldlens.functions.times import SECONDS_PER_HOUR, seconds_between
+from yieldlens.functions.times import SECONDS_PER_HOUR, hour_number, seconds_between
 from yieldlens.operators.joins import join_lookup
-from yieldlens.operators.ordering import running_max, with_hourly_slices
-from yieldlens.operators.rates import failure_rate_by
-from yieldlens.operators.reshaping import where_present
+from yieldlens.operators.ordering import SLICE, running_max
+from yieldlens.operators.rates import failure_rate_by, tally
+from yieldlens.operators.reshaping import shared, where_present
 from yieldlens.storage.scratch import materialize
 
 UNCHECKED = "NONE"
@@ -23,16 +23,19 @@ def failure_rate_after_checks(log: DataFrame, units: DataFrame, valid_hours: int
     """Each test's failure rate on product devices, by the result of the ``last_check`` of that test.
 
     If product fails more often after a failed check, suspect the tester. The last check is the latest run of one
-    of the ``units`` at or up to ``valid_hours`` before the run; at equal times a pass counts as the retest. The log
-    is read twice.
+    of the ``units`` at or up to ``valid_hours`` before the run; at equal times a pass counts as the retest. Runs are
+    counted per second before they are put in order, so the calendar bounds what is sorted.
     """
     marks = materialize(units.select("device_id", F.lit(True).alias("is_check")))
     runs = join_lookup(where_present(log, "test_name"), marks, ["device_id"], "left")
-    timeline = with_hourly_slices(runs.withColumn("check", F.when(F.col("is_check"), F.struct("ts", "result"))))
+    verdict = F.when(F.col("is_check"), F.col("result")).alias("verdict")
+    check = F.when(F.col("verdict").isNotNull(), F.struct("ts", "verdict"))
+    seconds = shared(tally(runs, "test_name", "ts", verdict))
+    timeline = seconds.withColumns({"check": check, SLICE: hour_number(F.col("ts"))})
     is_recent = seconds_between(F.col("check.ts"), F.col("ts")) <= valid_hours * SECONDS_PER_HOUR
     return (
         running_max(timeline, ["ts"], "check", by=["test_name"])
-        .where(F.col("is_check").isNull())
-        .withColumn("last_check", F.when(is_recent, F.col("check.result")).otherwise(UNCHECKED))
+        .where(F.col("verdict").isNull())
+        .withColumn("last_check", F.when(is_recent, F.col("check.verdict")).otherwise(UNCHECKED))
         .transform(failure_rate_by, "test_name", "last_check")
     )

@@ -1,7 +1,7 @@
 """What happens to devices over their runs.
 
 A check unit may hold a large part of the log. A device's runs are therefore reduced by aggregates that
-combine before the shuffle, or sorted an hour at a time, and never gathered.
+combine before the shuffle, or sorted a slice at a time, and never gathered.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,7 +13,7 @@ from yieldlens.functions.outcomes import first_result, is_failure, last_result
 from yieldlens.functions.times import SECONDS_PER_HOUR, seconds_between
 from yieldlens.operators.errors import Taxonomy, classify_runs, extract_failures
 from yieldlens.operators.joins import join_lookup
-from yieldlens.operators.ordering import with_hourly_slices, with_neighbours
+from yieldlens.operators.ordering import with_neighbours
 from yieldlens.operators.reshaping import where_present
 from yieldlens.schema import FAIL
 from yieldlens.storage.scratch import materialize
@@ -83,7 +83,7 @@ def error_code_persistence(log: DataFrame) -> DataFrame:
     distinct_runs = join_lookup(runs, failing, DEVICE_TEST, "left_semi").distinct()
     failed_again, same_code = F.col("next.result") == FAIL, F.col("next.error_code") == F.col("error_code")
     return (
-        with_neighbours(with_hourly_slices(distinct_runs), order, ["result", "error_code"], DEVICE_TEST)
+        with_neighbours(distinct_runs, order, ["result", "error_code"], DEVICE_TEST)
         .transform(extract_failures)
         .groupBy("error_code")
         .agg(

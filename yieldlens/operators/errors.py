@@ -11,6 +11,7 @@ from yieldlens.functions.outcomes import is_failure
 from yieldlens.operators.joins import join_lookup
 from yieldlens.operators.ordering import running_sums, top_places, with_range_slices
 from yieldlens.operators.reshaping import shared, with_summary
+from yieldlens.storage.scratch import materialize
 
 # Either a mapping from code to category, or a table of unique ``error_code`` and ``failure_category``.
 Taxonomy = Mapping[str, str] | DataFrame
@@ -96,7 +97,7 @@ def error_pareto(classified: DataFrame, major_pct: float = 80) -> DataFrame:
     order = [F.desc("failures"), "error_code"]
     amounts = {"place": F.lit(1), "covered": F.col("failures")}
     covered_earlier = F.col("covered") - F.col("failures")
-    return running_sums(with_range_slices(codes, order), order, amounts).select(
+    return running_sums(materialize(with_range_slices(codes, order)), order, amounts).select(
         *codes.columns,
         "place",
         percentage("covered", "covered_overall").alias("cumulative_pct"),

@@ -10,7 +10,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldlens.functions.times import SECONDS_PER_HOUR, period_number
 from yieldlens.storage.scratch import materialize
 
 SLICE = "_slice"
@@ -24,14 +23,9 @@ Order = Sequence[Column | str]
 def with_range_slices(df: DataFrame, order: Order) -> DataFrame:
     """Add ``SLICE`` for slices of about equal size.
 
-    Their borders come from a sample, so the result is stored to give every later step the same ones.
+    Their borders come from a sample and differ each time the plan runs. Store the result before using it twice.
     """
-    return materialize(df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
-
-
-def with_hourly_slices(runs: DataFrame) -> DataFrame:
-    """Add ``SLICE`` for any order that begins with ``ts``."""
-    return runs.withColumn(SLICE, period_number(F.col("ts"), SECONDS_PER_HOUR))
+    return df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
 def number_rows(df: DataFrame, order: Order, name: str = "row_no") -> DataFrame:
@@ -94,11 +88,12 @@ def running_max(df: DataFrame, order: Order, column: str, by: Sequence[str] = ()
 def with_neighbours(df: DataFrame, order: Order, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add the structs ``previous`` and ``next``, holding ``columns`` of the adjacent rows of the group.
 
-    ``df`` has ``SLICE``, which is dropped, and ``order`` has no ties within a group.
+    ``order`` must have no ties within a group.
     """
     row = F.struct(*columns)
     in_slice = Window.partitionBy(*by, SLICE).orderBy(*order)
-    near = df.withColumns({"previous": F.lag(row).over(in_slice), "next": F.lead(row).over(in_slice)})
+    sliced = with_range_slices(df, [*by, *order])
+    near = sliced.withColumns({"previous": F.lag(row).over(in_slice), "next": F.lead(row).over(in_slice)})
 
     # The first and last rows of a group's slices meet under a null slice. The others stay apart.
     is_inner = F.col("previous").isNotNull() & F.col("next").isNotNull()

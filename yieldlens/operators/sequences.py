@@ -1,7 +1,7 @@
 """Patterns in the order of clean messages: streaks, bursts and retests.
 
-Runs are ordered by ``ts`` and then by ``message_id``. A key's runs are sorted an hour at a time, and only
-the ends of each hour meet, so a check unit or a mixed lot never lands in a single task.
+Runs are ordered by ``ts`` and then by ``message_id``. A key's runs are sorted a slice at a time, and only
+the ends of the slices meet, so a check unit or a mixed lot never lands in a single task.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,7 +11,7 @@ from yieldlens.functions.outcomes import is_failure
 from yieldlens.functions.times import SECONDS_PER_HOUR, period_number, seconds_between
 from yieldlens.operators.devices import DEVICE_TEST
 from yieldlens.operators.errors import extract_failures
-from yieldlens.operators.ordering import SLICE, with_hourly_slices, with_neighbours
+from yieldlens.operators.ordering import SLICE, with_neighbours, with_range_slices
 from yieldlens.operators.reshaping import where_present
 
 RUN_ORDER = ("ts", "message_id")
@@ -28,9 +28,9 @@ def failure_streaks(messages: DataFrame, min_length: int = 3) -> DataFrame:
     in_slice = Window.partitionBy("device_id", SLICE)
     runs_so_far = in_slice.orderBy(*RUN_ORDER).rowsBetween(Window.unboundedPreceding, 0)
 
-    # Piece 0 of an hour is the failures before its first pass. Every pass begins another piece.
+    # Piece 0 of a slice is the failures before its first pass. Every pass begins another piece.
     pieces = (
-        with_hourly_slices(where_present(messages, "device_id"))
+        with_range_slices(where_present(messages, "device_id"), ["device_id", *RUN_ORDER])
         .withColumn("piece", F.count_if(~is_failure()).over(runs_so_far))
         .groupBy("device_id", SLICE, "piece")
         .agg(
@@ -43,9 +43,9 @@ def failure_streaks(messages: DataFrame, min_length: int = 3) -> DataFrame:
     )
 
     # An inner piece lies between two passes and is final. The others meet under a null slice to be joined.
-    pieces_so_far = in_slice.orderBy("last_ts", "piece").rowsBetween(Window.unboundedPreceding, 0)
+    pieces_so_far = in_slice.orderBy("own_slice", "piece").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        pieces.withColumn(SLICE, F.when(F.col("is_inner"), F.col(SLICE)))
+        pieces.withColumns({"own_slice": F.col(SLICE), SLICE: F.when(F.col("is_inner"), F.col(SLICE))})
         .withColumn("streak", F.count_if(F.col("piece") > 0).over(pieces_so_far))
         .withColumn("is_open", ~F.col("is_inner") & (F.col("streak") == F.max("streak").over(in_slice)))
         .groupBy("device_id", SLICE, "streak")
@@ -99,7 +99,7 @@ def failure_bursts(spans: DataFrame, gap_minutes: int = BURST_GAP_MINUTES, min_s
 
 def failures_with_retests(messages: DataFrame, within_hours: int = RETEST_WITHIN_HOURS) -> DataFrame:
     """Each failure with the next run of its device and test, or with nulls if none follows in time."""
-    runs = with_hourly_slices(where_present(messages, *DEVICE_TEST).select(*DEVICE_TEST, *RUN_ORDER, "result"))
+    runs = where_present(messages, *DEVICE_TEST)
     wait = seconds_between(F.col("ts"), F.col("next.ts"))
     in_time = wait <= within_hours * SECONDS_PER_HOUR
     return extract_failures(with_neighbours(runs, RUN_ORDER, [*RUN_ORDER, "result"], DEVICE_TEST)).select(

@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldlens.functions.outcomes import failure_rate_pct
+from yieldlens.functions.times import hour_number
 from yieldlens.operators.cleaning import STANDARD_RULES, CleaningRules, clean_logs
 from yieldlens.operators.devices import DEVICE_TEST, device_status, merge_device_status
 from yieldlens.operators.reshaping import shared
 from yieldlens.operators.trends import daily_failure_rate
-from yieldlens.plans.increments import time_span
-from yieldlens.schema import MESSAGE_SCHEMA
 from yieldlens.storage import files
 from yieldlens.storage.tables import AppendTable, KeyedTable
 
 _ARCHIVE_COMMIT = 0
-_RECORDED_SCHEMA = f"{MESSAGE_SCHEMA}, ts timestamp_ntz, device_id string, test_name string, result string"
+_RECORDED_SCHEMA = (
+    "message_id bigint, received_hour bigint, ts timestamp_ntz, device_id string, test_name string, result string"
+)
 
 
 class FeedMerge(ABC):
@@ -64,9 +65,11 @@ class FeedMerge(ABC):
         return self.table.read()
 
     def _record_new_messages(self, increment: DataFrame) -> None:
-        # Copies of a message share their received_at, so the rest of the history is skipped by its statistics.
-        known = self.messages.read().where(F.col("received_at").between(*time_span(increment, "received_at")))
-        unique = clean_logs(increment, self.rules).select(known.columns).distinct()
+        # Copies of a message share their received_at, so only the history of the same hours is read.
+        stamped = increment.withColumn("received_hour", hour_number(F.col("received_at")))
+        first, last = stamped.agg(F.min("received_hour"), F.max("received_hour")).first()
+        known = self.messages.read().where(F.col("received_hour").between(first, last))
+        unique = clean_logs(stamped, self.rules).select(known.columns).distinct()
         commit = max(self.messages.next_commit(), _ARCHIVE_COMMIT + 1)
         self.messages.append(unique.join(known, "message_id", "left_anti"), commit)
 

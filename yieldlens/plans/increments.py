@@ -1,4 +1,4 @@
-"""Selecting rows by time, with filters that reach the Parquet statistics."""
+"""Working off a backlog in the increments in which it arrived."""
 
 from datetime import datetime
 from itertools import pairwise
@@ -7,12 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def time_span(df: DataFrame, column: str) -> tuple[Column, Column]:
-    """The earliest and the latest time in a column, as literals; null if there are no rows."""
-    first, last = df.agg(F.min(column), F.max(column)).first()
-    return _literal(first), _literal(last)
-
-
 def split_by_arrival(backlog: DataFrame, parts: int) -> list[DataFrame]:
     """Cut a backlog into increments that cover equal stretches of ``received_at``, oldest first."""
     if parts < 1:
@@ -26,6 +20,6 @@ def split_by_arrival(backlog: DataFrame, parts: int) -> list[DataFrame]:
     return [*closed, backlog.where(arrival >= starts[-1])]
 
 
-def _literal(time: datetime | None) -> Column:
+def _literal(time: datetime) -> Column:
     # F.lit would read a datetime in the machine's zone.
-    return F.lit(time and time.isoformat()).cast("timestamp_ntz")
+    return F.lit(time.isoformat()).cast("timestamp_ntz")

@@ -47,7 +47,11 @@ def read_csv_logs(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_csv_files(spark: SparkSession, path: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """A stream of deliveries, one for each file that appears. A file must be complete when it does."""
+    """A stream of deliveries, one for each file that appears.
+
+    A file must be complete when it does. It becomes one row, so load exports of gigabytes with
+    :func:`parse_csv_files` instead.
+    """
     files.require_input(spark, path)
     reader = spark.readStream.option("maxFileAge", files.ANY_AGE)
     if max_bytes_per_batch:

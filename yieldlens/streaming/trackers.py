@@ -10,13 +10,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldlens.functions.times import hour_number
 from yieldlens.operators import sequences
 from yieldlens.operators.cleaning import clean_logs
 from yieldlens.operators.devices import DEVICE_TEST
 from yieldlens.operators.errors import extract_failures
 from yieldlens.operators.joins import join_lookup
 from yieldlens.operators.reshaping import where_present
-from yieldlens.plans.increments import time_span
 from yieldlens.storage.scratch import cached
 from yieldlens.streaming.jobs import FeedJob
 
@@ -106,25 +106,27 @@ class RetestTracker(FeedJob):
         super().__init__(spark, folder, **settings)
         self.within_hours = within_hours
         run = "message_id bigint, device_id string, test_name string, ts timestamp_ntz"
-        self.runs = self.append_table("retest_runs", f"{run}, result string")
+        self.runs = self.append_table("retest_runs", f"{run}, result string, hour bigint")
         self.retests = self.keyed_table(
             self.name, f"{run}, retest_message_id bigint, retest_result string, wait_seconds bigint", "message_id"
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         runs = where_present(clean_logs(stream, self.rules), *DEVICE_TEST)
-        return self.first_deliveries(runs, *DEVICE_TEST, "ts", "result")
+        return self.first_deliveries(runs, *DEVICE_TEST, "ts", "result").withColumn("hour", hour_number(F.col("ts")))
 
     def store(self, batch: DataFrame, commit: int) -> None:
         new_runs = self.runs.append(batch, commit)
+        first, last = new_runs.agg(F.min("hour"), F.max("hour")).first()
+        if first is None:
+            return
         # A new run can change only the failures in the wait before it, whose retests lie in the wait after it.
-        first, last = time_span(new_runs, "ts")
-        wait = F.expr("INTERVAL 1 HOUR") * self.within_hours
-        recent = self.runs.read(before=commit + 1).where(F.col("ts").between(first - wait, last + wait))
+        in_reach = F.col("hour").between(first - self.within_hours, last + self.within_hours)
+        recent = self.runs.read(before=commit + 1).where(in_reach)
         with _touched(extract_failures(recent).select(*DEVICE_TEST).distinct(), new_runs) as failing:
             runs = join_lookup(recent, failing, DEVICE_TEST, "left_semi")
             matched = sequences.failures_with_retests(runs, self.within_hours)
-            self.retests.upsert(matched.where(F.col("ts") <= last), commit)
+            self.retests.upsert(matched.where(hour_number(F.col("ts")) <= last), commit)
 
     def read(self) -> DataFrame:
         return self.retests.read()
