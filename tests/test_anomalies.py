@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, fail, log_of, rows, run, runs
 from yieldlens.frames import literal_frame
-from yieldlens.operators import anomalies, batches, devices, errors, findings, rates, spikes, trends
+from yieldlens.operators import anomalies, batches, check_units, devices, errors, findings, rates, spikes, trends
 from yieldlens.plans import report
 from yieldlens.plans.analysis import Analysis
 
@@ -165,3 +165,29 @@ def test_every_finding_can_trigger_or_not(spark):
     ]
     nothing = report.key_findings(Analysis(log_of(spark, [])))
     assert rows(nothing.where("message != ''"), "triggered", "subjects") == [(False, "")] * 4
+
+
+def test_control_limits_forgive_a_tiny_batch_that_the_z_score_flags(spark):
+    counts = [*[(f"B{i}", 1000, 100) for i in range(30)], ("tiny", 2, 1), ("bad", 1000, 200)]
+    tally = literal_frame(spark, counts, "batch_id string, total bigint, failures bigint")
+    assert rows(anomalies.anomalous_batches(tally, flagged_only=True), "batch_id") == [("tiny",)]
+    assert rows(batches.batch_control_limits(tally).where("is_out_of_control"), "batch_id") == [("bad",)]
+
+
+def test_a_code_persists_if_the_next_run_shows_it_again(spark):
+    history = [fail(), fail(), fail(ts=at(hours=1)), fail(ts=at(days=9), error_code="X"), run(ts=at(days=9))]
+    log = log_of(spark, [*history, fail(device_id="once"), fail(device_id=None)])
+    assert rows(devices.error_code_persistence(log)) == [("ERR_T01", 3, 2, 1, 1, 0, 50.0), ("X", 1, 1, 0, 0, 1, 0.0)]
+
+
+def test_runs_are_filed_under_the_last_check_of_their_test(spark):
+    checks = [fail(device_id="CHECK", ts=at(hours=1)), *runs(2, 1, device_id="CHECK", ts=at(days=3), batch_id="B2")]
+    hours = [0, 1, 25, 26, 72]
+    log = log_of(spark, checks + [run(ts=at(hours=h), device_id=None) for h in hours] + [fail(test_name="Other")])
+    units = check_units.check_units(log, min_batches=2)
+    assert rows(check_units.failure_rate_after_checks(log, units), "test_name", "last_check", "total") == [
+        ("Other", "NONE", 1),
+        ("Scan", "FAIL", 2),
+        ("Scan", "NONE", 2),
+        ("Scan", "PASS", 1),
+    ]

@@ -142,3 +142,18 @@ def test_repeated_runs_are_told_from_conflicting_ones(spark):
     log = log_of(spark, [*same, *conflicting, run(ts=at(hours=2)), *[run(device_id=None)] * 2])
     found = rows(audits.repeated_run_audit(log), "copies", "versions", "failures", "is_conflict")
     assert found == [(2, 1, 0, False), (3, 2, 2, True)]
+
+
+def test_variants_point_to_the_most_common_spelling(spark):
+    lots = ["LOT-1"] * 3 + ["lot-1", "LOT-1\xa0", "LOT-2", None]
+    log = log_of(spark, [run(batch_id=lot, device_id="lot-2") for lot in lots])
+    assert rows(audits.identifier_variants(log)) == [
+        ("batch_id", "LOT-1\xa0", 1, "LOT-1", 3),
+        ("batch_id", "lot-1", 1, "LOT-1", 3),
+    ]
+
+
+def test_a_gap_must_be_longer_than_the_limit(spark):
+    times = [at(hours=1), at(hours=7), at(hours=7), at(hours=13, seconds=36), at(hours=14)]
+    log = log_of(spark, [run(ts=ts) for ts in times])
+    assert rows(audits.logging_gaps(log)) == [(at(hours=7), at(hours=13, seconds=36), 6.01)]

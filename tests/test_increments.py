@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import HEADER, assert_matches_sql, at, csv_of, fail, feed_of, raw_log_of, rows, run
 from yieldlens.frames import literal_frame
 from yieldlens.plans.feed_merges import DailyRates, DeviceStatus
-from yieldlens.plans.file_reloads import CurrentFiles
+from yieldlens.plans.file_reloads import CurrentFiles, file_revisions
 from yieldlens.plans.increments import split_by_arrival
 from yieldlens.schema import FILES_SCHEMA
 from yieldlens.sources.parquet import read_table
@@ -75,3 +75,10 @@ def test_each_name_keeps_its_latest_accepted_delivery(spark, tmp_path, order):
         *[("tied", 13, "old")] * 2,
     ]
     assert current.deliveries.read().count() == 8
+
+
+def test_revisions_are_compared_with_the_last_accepted_delivery(spark):
+    texts = [csv_of([run(), run(), fail()]), "", csv_of([run(), fail(), fail(), run(batch_id=None)]), HEADER]
+    deliveries = literal_frame(spark, [(i, "a.csv", at(days=i), text) for i, text in enumerate(texts)], FILES_SCHEMA)
+    changes = rows(file_revisions(deliveries), "file_id", "previous_file_id", "kept", "added", "removed")
+    assert changes == [(2, 0, 2, 2, 1), (3, 2, 0, 0, 4)]

@@ -42,9 +42,14 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def quote_count(text: Column) -> Column:
-    """The number of double quotes in the text."""
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+def occurrences(text: Column, character: str) -> Column:
+    """How often an ASCII character occurs in the text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
+def field_count(record: Column) -> Column:
+    """The number of fields in a record."""
+    return F.when(record.contains('"'), F.size(split_fields(record))).otherwise(occurrences(record, ",") + 1)
 
 
 def has_record_wider_than(text: Column, width: Column) -> Column:

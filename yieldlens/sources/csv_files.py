@@ -3,18 +3,13 @@
 A path may name a file, a pattern or a folder, whose subfolders count too. Compressed files are unpacked.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlens.frames import literal_frame, union_all
-from yieldlens.functions import csv_text
-from yieldlens.operators.joins import join_lookup
-from yieldlens.operators.ordering import SLICE, running_sums
-from yieldlens.operators.reshaping import computed_once
-from yieldlens.schema import DELIVERY_COLUMNS
+from yieldlens.frames import literal_frame
 from yieldlens.sources import deliveries
+from yieldlens.sources.csv_lines import parse_lines
 from yieldlens.storage import files
-from yieldlens.storage.scratch import materialize
 
 # A file up to this size is read whole by one task. A larger one is read line by line by many.
 MAX_WHOLE_FILE_BYTES = 8 << 20
@@ -31,13 +26,21 @@ def parse_csv_files(
 ) -> DataFrame:
     """The rows that ``deliveries.parse_files`` gives, for files of any size."""
     files.require_input(spark, path)
-    size = F.col("_metadata.file_size")
-    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(size > max_whole_file_bytes)
-
-    small = texts.where(size <= max_whole_file_bytes).select(*_delivery(), F.col("value").alias("csv_text"))
-    parsed = deliveries.parse_files(small.unionByName(_empty_files(spark, path)), max_bytes_per_task=None)
-    return parsed if lines.isEmpty() else parsed.unionByName(_parse_lines(lines, max_record_bytes))
+    is_large = F.col("_metadata.file_size") > max_whole_file_bytes
+    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(~is_large)
+    small_files = texts.select(*_delivery(), F.col("value").alias("csv_text"))
+    parsed = deliveries.parse_files(small_files.unionByName(_empty_files(spark, path)), max_bytes_per_task=None)
+
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
+    if lines.isEmpty():
+        return parsed
+    numbered = lines.select(
+        *_delivery(),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("text"),
+    )
+    return parsed.unionByName(parse_lines(numbered, max_record_bytes))
 
 
 def read_csv_logs(spark: SparkSession, path: str) -> DataFrame:
@@ -83,80 +86,3 @@ def _empty_files(spark: SparkSession, path: str) -> DataFrame:
     seen = scanned.select(F.col("_metadata.file_path").alias("uri")).select(location)
     unseen = listed.join(seen, "location", "left_anti")
     return unseen.select(*_delivery_of(F.col("location"), F.lit(None)), F.lit("").alias("csv_text"))
-
-
-def _parse_lines(source: DataFrame, max_record_bytes: int) -> DataFrame:
-    """Parse large files. Their numbered lines are stored first, so that all steps agree on the numbers."""
-    lines = materialize(
-        source.select(
-            *_delivery(),
-            F.col("_metadata.file_block_start").alias(SLICE),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.col("value").alias("text"),
-            (csv_text.quote_count(F.col("value")) % 2).alias("odd_quotes"),
-        )
-    )
-    parts = csv_text.split_records(F.col("text"))
-    records = (
-        _join_wrapped_lines(lines, max_record_bytes)
-        .select("*", F.posexplode_outer(parts).alias("part", "record"))
-        .withColumn("place", F.when(F.col("record").isNotNull(), F.struct("place", "part")))
-    )
-    layouts = materialize(_layouts(records))
-    accepted = layouts.where(F.col("refusal").isNull()).select("file_id", "header_place", "positions")
-    body = (
-        join_lookup(records, accepted, ["file_id"])
-        .where(F.col("place") > F.col("header_place"))
-        .transform(computed_once, {"fields": csv_text.split_fields(F.col("record"))})
-        .select(*DELIVERY_COLUMNS, F.lit(True).alias("is_record"), "fields", "positions")
-    )
-    one_per_file = layouts.select(*DELIVERY_COLUMNS, "refusal", F.lit(False).alias("is_record"))
-    return one_per_file.unionByName(deliveries.with_log_columns(body), allowMissingColumns=True)
-
-
-def _join_wrapped_lines(lines: DataFrame, max_record_bytes: int) -> DataFrame:
-    """Join the lines that a quoted field runs over, giving ``text`` and its ``place`` in the file.
-
-    Such a field begins and ends in lines with an odd number of quotes. Only the files that have one are
-    shuffled. The text is null if it would be longer than ``max_record_bytes``.
-    """
-    odd = F.col("odd_quotes")
-    placed = lines.withColumn("place", F.struct(SLICE, "line_no"))
-    columns = [*DELIVERY_COLUMNS, "place", "text"]
-    wrapping = materialize(lines.where(odd == 1).select("file_id").distinct())
-    if wrapping.isEmpty():
-        return placed.select(columns)
-
-    suspect = join_lookup(placed, wrapping, ["file_id"], "left_semi")
-    counted = running_sums(suspect, ["line_no"], {"odd_lines": odd}, by=["file_id"])
-    is_wrapped = (odd == 1) | (F.col("odd_lines") % 2 == 1)
-    size = F.sum(F.octet_length("text") + 1).over(Window.partitionBy("file_id", "wrap"))
-    piece = F.when(F.col("size") <= max_record_bytes, F.struct("place", "text"))
-    text = F.array_join(F.sort_array(F.collect_list(piece))["text"], "\n")
-    joined = (
-        counted.where(is_wrapped)
-        .withColumn("wrap", F.ceil(F.col("odd_lines") / 2))
-        .withColumn("size", size)
-        .groupBy(*DELIVERY_COLUMNS, "wrap")
-        .agg(F.min("place").alias("place"), F.nullif(text, F.lit("")).alias("text"))
-    )
-    untouched = join_lookup(placed, wrapping, ["file_id"], "left_anti"), counted.where(~is_wrapped)
-    return union_all(part.select(columns) for part in [*untouched, joined])
-
-
-def _layouts(records: DataFrame) -> DataFrame:
-    """Each file's ``refusal``, the ``header_place`` and the ``positions`` of the log columns."""
-    record, header = csv_text.without_byte_order_mark(F.col("record")), F.col("header")
-    refusal = F.when(F.col("has_open_quote"), "a quoted field is never closed").otherwise(
-        deliveries.refusal(header, header.isNull(), F.col("width") > F.size(header))
-    )
-    return (
-        records.groupBy(*DELIVERY_COLUMNS)
-        .agg(
-            F.min("place").alias("header_place"),
-            deliveries.header_names(F.min_by(record, "place")).alias("header"),
-            F.max(F.size(csv_text.split_fields(record))).alias("width"),
-            F.some(F.col("text").isNull()).alias("has_open_quote"),
-        )
-        .withColumns({"refusal": refusal, "positions": deliveries.column_positions(header)})
-    )
