@@ -63,7 +63,7 @@ def test_shuffled_arrival_with_a_crash_and_a_restart(spark, data_root, tmp_path,
 
     def arrive(part: int):
         pq.write_table(table.take(parts[part]), landing / f"{part}.parquet")
-        return stream_table(spark, str(data_dir), source, schema, files_per_batch=1)
+        return stream_table(spark, str(data_dir), source, schema, max_bytes_per_batch=1)
 
     def new_job():
         inputs = [clean_log(spark, str(data_dir))] if name == "stream_batch_monitor" else []

@@ -123,13 +123,12 @@ def failure_by_condition(
     return rates if keep_empty else rates.where(F.col("total") > 0)
 
 
-def failure_patterns(runs: DataFrame, condition_rates: DataFrame) -> DataFrame:
-    """The rates by batch, by test and by range of each reading, as one table of ``dimension``, ``label``."""
-    cells = shared(tally(runs, "batch_id", "test_name"))
-    by_key = [
-        failure_rate_by(cells, key).withColumns({"dimension": F.lit(key), "label": F.col(key)})
-        for key in ("batch_id", "test_name")
-    ]
+def failure_patterns(
+    runs: DataFrame, condition_rates: DataFrame, keys: Sequence[str] = ("batch_id", "test_name")
+) -> DataFrame:
+    """The rates by each of ``keys`` and by range of each reading, in one table of ``dimension`` and ``label``."""
+    cells = shared(tally(runs, *keys))
+    by_key = [failure_rate_by(cells, key).withColumns({"dimension": F.lit(key), "label": F.col(key)}) for key in keys]
     by_range = condition_rates.withColumnsRenamed({"feature": "dimension", "bin_label": "label"})
     return union_all(rates.select("dimension", "label", *RATE_COLUMNS) for rates in [*by_key, by_range])
 

@@ -1,5 +1,6 @@
 """The whole analysis, from CSV files to stored tables, chart data and the report."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from yieldlens.plans.dashboard import chart_datasets
 from yieldlens.plans.intake import process_log_files, total_counters
 from yieldlens.plans.report import report_sections
 from yieldlens.storage import files
-from yieldlens.storage.results import row_counts, write_tables
+from yieldlens.storage.results import concurrently, row_counts, write_tables
 
 # The tables that a run lists. The other stored ones are extracts of these or accounts of the input.
 MAIN_TABLES = (
@@ -63,15 +64,21 @@ def run_full_analysis(
     tables_dir = files.join(output_dir, "tables")
     log, accounts = process_log_files(parsed, tables_dir, rules)
     analysis = Analysis(log, taxonomy)
+    results = analysis.tables()
 
-    sections = report_sections(analysis, total_counters(accounts))
-    report = write_tables(sections, files.join(output_dir, "report"), report_format)
-    charts = write_tables(chart_datasets(analysis), files.join(output_dir, "charts"))
-    results = {
-        **analysis.tables(),
-        "cleaning_report": report["cleaning_report"],
-        "key_findings": report["key_findings"],
-        "dashboard_datasets": union_all(charts.values()),
+    def store_charts() -> Tables:
+        return write_tables(chart_datasets(analysis), files.join(output_dir, "charts"))
+
+    def store_report() -> Tables:
+        sections = report_sections(analysis, total_counters(accounts))
+        return write_tables(sections, files.join(output_dir, "report"), report_format)
+
+    jobs = {"tables": partial(write_tables, results, tables_dir), "charts": store_charts, "report": store_report}
+    run = StoredRun(**concurrently(parsed.sparkSession, jobs))
+    overviews = {
+        "cleaning_report": run.report["cleaning_report"],
+        "key_findings": run.report["key_findings"],
+        "dashboard_datasets": union_all(run.charts.values()),
     }
-    tables = {"clean_logs": log, "file_accounts": accounts, **write_tables(results, tables_dir)}
-    return StoredRun(tables, charts, report)
+    run.tables.update(write_tables(overviews, tables_dir), clean_logs=log, file_accounts=accounts)
+    return run

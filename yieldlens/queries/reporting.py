@@ -81,9 +81,9 @@ def batch_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_vs_group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the batches and temperature ranges that fail over twice as often as the mean of their peers."""
-    counts = shared(rates.tally(binned_log(spark, data_dir), "batch_id", "test_name", "temperature_bin"))
+    counts = shared(rates.tally(binned_log(spark, data_dir), "batch_id", "temperature_bin"))
     ranges = rates.failure_by_condition(counts, _TEMPERATURE_EDGES)
-    return findings.rate_vs_group_mean(rates.failure_patterns(counts, ranges))
+    return findings.rate_vs_group_mean(rates.failure_patterns(counts, ranges, ["batch_id"]))
 
 
 def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,11 +13,11 @@ WITH correlations AS (
     SELECT
         *,
         asin(least(abs(r), 1)) AS angle,
-        least(pi() / 2 - angle, 9 / sqrt(n)) / 200000 AS step,
+        least(pi() / 2 - angle, 9 / sqrt(n), 40 / (n * tan(angle))) / 20000 AS step,
         2 * exp(lgamma((n - 1) / 2) - lgamma((n - 2) / 2)) / sqrt(pi()) AS scale
     FROM correlations
 ), integrated AS (
-    SELECT *, scale * step * list_sum([pow(cos(angle + (i + 0.5) * step), n - 3) FOR i IN range(200000)]) AS p
+    SELECT *, scale * step * list_sum([pow(cos(angle + (i + 0.5) * step), n - 3) FOR i IN range(20000)]) AS p
     FROM tails
 )
 SELECT

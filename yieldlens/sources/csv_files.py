@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from yieldlens.frames import literal_frame
 from yieldlens.sources import deliveries
 from yieldlens.sources.csv_lines import parse_lines
+from yieldlens.sources.file_streams import MAX_BYTES_PER_BATCH, file_stream_reader
 from yieldlens.storage import files
 
 # A file up to this size is read whole by one task. A larger one is read line by line by many.
@@ -49,17 +50,14 @@ def read_csv_logs(spark: SparkSession, path: str) -> DataFrame:
     return records.drop("file_id", "received_at", "refusal", "is_record")
 
 
-def stream_csv_files(spark: SparkSession, path: str, max_bytes_per_batch: int | None = None) -> DataFrame:
+def stream_csv_files(spark: SparkSession, path: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
     """A stream of deliveries, one for each file that appears.
 
     A file must be complete when it does. It becomes one row, so load exports of gigabytes with
     :func:`parse_csv_files` instead.
     """
     files.require_input(spark, path)
-    reader = spark.readStream.option("maxFileAge", files.ANY_AGE)
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    texts = reader.text(path, wholetext=True, recursiveFileLookup=True)
+    texts = file_stream_reader(spark, max_bytes_per_batch).text(path, wholetext=True, recursiveFileLookup=True)
     return texts.select(*_delivery(), F.col("value").alias("csv_text"))
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yieldlens.sources.file_streams import MAX_BYTES_PER_BATCH, file_stream_reader
 from yieldlens.storage import files
 
 
@@ -17,7 +18,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, schema: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """The table as a stream that takes up each of its files once, including those that arrive later."""
     path = files.join(data_dir, f"{name}.parquet")
@@ -25,7 +26,4 @@ def stream_table(
     if files.is_file(spark, path):
         # A file stream accepts folders and patterns only, so the file is named by a pattern.
         path = files.join(data_dir, f"{{{name}.parquet}}")
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("maxFileAge", files.ANY_AGE).parquet(path)
+    return file_stream_reader(spark, max_bytes_per_batch).schema(schema).parquet(path)

@@ -2,9 +2,6 @@
 
 from pyspark.sql import SparkSession
 
-# By default a file stream skips files dated over a week before the newest, as a restored backlog can be.
-ANY_AGE = "36500d"
-
 
 def join(folder: str, *names: str) -> str:
     """A path or URI below ``folder``."""
