@@ -58,6 +58,8 @@ def test_only_the_last_complete_attempt_of_a_commit_counts(spark, tmp_path):
     assert (rows(table.read()), table.next_commit()) == ([("a", 2)], 1)
     table.append(literal_frame(spark, [("b", 3)], SCHEMA), 1)
     assert rows(table.read()) == [("a", 2), ("b", 3)]
+    with pytest.raises(ValueError, match="past commit 0"):
+        table.append(literal_frame(spark, [], SCHEMA), 0)
 
 
 @pytest.mark.parametrize("max_changes", [2, 16])

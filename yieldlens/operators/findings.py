@@ -66,8 +66,9 @@ def rate_vs_group_mean(
 
 def temperature_correlation(correlations: DataFrame, elevated: DataFrame) -> DataFrame:
     """The temperature's correlation beside each elevated range, or once beside nulls if there is none."""
-    ranges = elevated.withColumn("feature", F.lit("temperature"))
-    return correlations.join(ranges, "feature", "left").transform(shared).where("feature = 'temperature'")
+    ranges = elevated.agg(F.collect_list(F.struct("*")).alias("ranges"))
+    temperature = correlations.where(F.col("feature") == "temperature")
+    return with_summary(temperature, ranges).select(*correlations.columns, F.inline_outer("ranges"))
 
 
 def key_findings(

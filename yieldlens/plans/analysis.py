@@ -12,13 +12,23 @@ from yieldlens.storage.scratch import materialize
 
 Tables = dict[str, DataFrame]
 
+# The properties of an Analysis on which both the dashboard and the report draw.
+SUMMARIES = (
+    "error_summary",
+    "category_summary",
+    "batch_test_counts",
+    "daily_test_counts",
+    "condition_rates",
+    "correlations",
+)
+
 
 class Analysis:
     """The error, pattern, anomaly and trend tables of a clean log.
 
-    The properties are the intermediate results that several tables, charts and report sections share. Each
-    is stored when it is first used. Most take one pass over a few columns of ``log``, which should therefore
-    be a stored table.
+    The properties are the intermediate results that several tables, charts and report sections share. Those that
+    take a pass over ``log`` are stored when they are first used. ``log`` itself should be a stored table, so that
+    each pass reads only the few columns that it needs.
     """
 
     def __init__(self, log: DataFrame, taxonomy: errors.Taxonomy = ERROR_TAXONOMY):
@@ -26,16 +36,7 @@ class Analysis:
         self.taxonomy = taxonomy
 
     def prepare(self, *names: str) -> "Analysis":
-        """Compute the named passes over the log side by side; by default all of them."""
-        names = names or (
-            "error_summary",
-            "category_summary",
-            "batch_test_counts",
-            "device_test_counts",
-            "daily_test_counts",
-            "condition_rates",
-            "correlations",
-        )
+        """Compute and store the named properties side by side, unless that has been done."""
         concurrently(self.log.sparkSession, {name: partial(getattr, self, name) for name in names})
         return self
 
@@ -56,8 +57,8 @@ class Analysis:
         return materialize(rates.tally(self.log, "batch_id", "test_name"))
 
     @cached_property
-    def device_test_counts(self) -> DataFrame:
-        return materialize(rates.tally(self.log, "device_id", "test_name"))
+    def device_scores(self) -> DataFrame:
+        return materialize(anomalies.outlier_devices(self.log))
 
     @cached_property
     def daily_test_counts(self) -> DataFrame:
@@ -83,10 +84,6 @@ class Analysis:
     def batch_comparison(self) -> DataFrame:
         return findings.batch_comparison(self.batch_test_counts)
 
-    @cached_property
-    def device_scores(self) -> DataFrame:
-        return materialize(anomalies.outlier_devices(self.device_test_counts))
-
     @cached_property
     def daily_trend(self) -> DataFrame:
         return trends.rolling_failure_rate(trends.daily_failure_rate(self.daily_test_counts))
@@ -149,7 +146,7 @@ class Analysis:
 
     def tables(self) -> Tables:
         """All four sets of tables."""
-        self.prepare()
+        self.prepare(*SUMMARIES, "device_scores")
         return {**self.error_tables(), **self.pattern_tables(), **self.anomaly_tables(), **self.trend_tables()}
 
 

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldlens.operators import distributions, errors, findings, rates
-from yieldlens.plans.analysis import Analysis, Tables
+from yieldlens.plans.analysis import SUMMARIES, Analysis, Tables
 
 
 def chart_datasets(analysis: Analysis) -> Tables:
     """One table per chart, with a row per plotted value: ``chart``, ``series``, ``label`` and ``value``."""
-    analysis.prepare()
+    analysis.prepare(*SUMMARIES)
     matrix = rates.failure_matrix(analysis.batch_test_counts)
     ranges = {f: analysis.condition_rates.where(F.col("feature") == f) for f in ("temperature", "voltage")}
     batches = findings.rate_vs_group_mean(analysis.patterns, ["batch_id"])
-    boxes = distributions.rate_distribution(analysis.device_test_counts)
+    boxes = distributions.rate_distribution(analysis.log)
     trend, week = analysis.daily_trend, analysis.spikes_at(7)
     charts = {
         "failure_heatmap": matrix.selectExpr("test_name series", "batch_id label", "failure_pct value"),

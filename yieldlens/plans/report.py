@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldlens.operators import anomalies, errors, findings, rates, spikes
-from yieldlens.plans.analysis import Analysis, Tables
+from yieldlens.plans.analysis import SUMMARIES, Analysis, Tables
 from yieldlens.storage.results import row_counts
 
 
 def report_sections(analysis: Analysis, cleaning_report: DataFrame) -> Tables:
     """One table per section, in reading order."""
-    analysis.prepare()
+    analysis.prepare(*SUMMARIES, "device_scores")
     ranges, correlations, batches = analysis.condition_rates, analysis.correlations, analysis.batch_scores
     elevated = findings.elevated_bins(ranges, rates.pooled_rate(analysis.daily_test_counts))
     return {

@@ -47,7 +47,7 @@ def with_log_columns(records: DataFrame) -> DataFrame:
     picked = {name: F.expr(f"get(fields, get(positions, {i}))") for i, name in enumerate(LOG_COLUMNS)}
     return (
         records.withColumns(picked)
-        .withColumns({name: csv_text.unquote(F.col(name)) for name in LOG_COLUMNS})
+        .transform(computed_once, {name: csv_text.unquote(F.col(name)) for name in LOG_COLUMNS})
         .withColumns({name: null_if_missing(name) for name in LOG_COLUMNS})
         .drop("fields", "positions")
     )

@@ -1,7 +1,7 @@
 """Parquet tables that change in numbered commits, for jobs that may stop and start again at any point.
 
 Every attempt at a commit writes a new folder, which counts once Spark has marked it complete. The latest
-complete attempt stands for its commit, so repeating a commit is harmless and readers never see half of one.
+complete attempt stands for its commit, so repeating the last is harmless and readers never see half of one.
 Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
@@ -53,6 +53,8 @@ class _CommittedTable:
         return [commit for commit in latest.values() if before is None or commit.number < before]
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> _Commit:
+        if number < self.next_commit() - 1:
+            raise ValueError(f"{self.path} is past commit {number}; has the checkpoint of its job been lost?")
         prefix = files.join(self.path, f"commit={number:010d}")
         earlier = [_Commit.at(folder).attempt for folder in files.glob(self.spark, f"{prefix}-*")]
         folder = f"{prefix}-{max(earlier, default=-1) + 1}-{kind}"
@@ -61,12 +63,11 @@ class _CommittedTable:
         return _Commit.at(folder)
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        """The rows of the commits, with a column ``commit`` that sorts in the order of the commits."""
+        """The rows of the commits, each with the number of its ``commit``."""
         schema = StructType(list(self._stored_schema)).add("commit", "string")
-        if not commits:
-            return literal_frame(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[commit.folder for commit in commits])
+        rows = reader.parquet(*[c.folder for c in commits]) if commits else literal_frame(self.spark, [], schema)
+        return rows.withColumn("commit", F.substring_index("commit", "-", 1).cast("bigint"))
 
 
 class AppendTable(_CommittedTable):
