@@ -4,8 +4,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from tests.support import duckdb_over
-from yieldlens.queries.sql import statement
+from tests.support import sql_result
 from yieldlens.session import LOCAL_SETTINGS, build_session
 
 
@@ -39,4 +38,4 @@ def data_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def archive(data_dir) -> pd.DataFrame:
     """The clean sample log as DuckDB computes it, for brute-force checks."""
-    return duckdb_over(data_dir).sql(statement("clean_logs")).df()
+    return sql_result("clean_logs", data_dir).df()

@@ -5,13 +5,14 @@ import io
 import math
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from functools import cache
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from yieldlens.frames import literal_frame
-from yieldlens.queries.sql import statement
+from yieldlens.queries.sql import steps
 from yieldlens.schema import CLEAN_LOG_SCHEMA, CSV_HEADERS, FEED_SCHEMA, FILES_SCHEMA, RAW_LOG_SCHEMA
 
 START = datetime(2025, 1, 1)
@@ -108,6 +109,7 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert not different, f"{len(different)} rows differ, such as {different[:3]}"
 
 
+@cache
 def duckdb_over(data_dir) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view of each table in the folder."""
     connection = duckdb.connect()
@@ -117,9 +119,17 @@ def duckdb_over(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_result(name: str, data_dir) -> duckdb.DuckDBPyRelation:
+    """What the SQL of that name gives for the folder. Its steps are kept for the next call."""
+    database = duckdb_over(data_dir)
+    for step, text in steps(name).items():
+        database.execute(f"CREATE TABLE IF NOT EXISTS {step} AS {text}")
+    return database.table(name)
+
+
 def assert_matches_sql(df: DataFrame, name: str, data_dir, allow_empty: bool = True) -> None:
     """The same columns, types and rows as the SQL of that name gives."""
-    expected = duckdb_over(data_dir).sql(statement(name))
+    expected = sql_result(name, data_dir)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert df.dtypes == list(zip(expected.columns, types))
     expected_rows = expected.fetchall()

@@ -5,13 +5,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, duckdb_over, fail, log_of, rows, run, runs
+from tests.support import assert_same_rows, at, fail, log_of, rows, run, runs, sql_result
 from yieldlens.models import clusters, forecast, odds, thresholds
 from yieldlens.models.categories import CategoryModel
 from yieldlens.models.risk import RiskModel
 from yieldlens.operators.errors import classify_failures
 from yieldlens.queries import learning
-from yieldlens.queries.sql import statement
 from yieldlens.schema import CONDITIONS
 
 
@@ -19,7 +18,7 @@ from yieldlens.schema import CONDITIONS
 def sample(request, data_root):
     """A data folder and its clean log as DuckDB computes it."""
     folder = str(data_root / request.param)
-    table = duckdb_over(folder).sql(statement("clean_logs")).df()
+    table = sql_result("clean_logs", folder).df()
     return folder, table.assign(failed=(table.result == "FAIL").astype(int))
 
 
@@ -57,7 +56,7 @@ def test_odds_model_with_separable_constant_and_extreme_readings(spark):
 def test_risk_beats_the_rate_of_each_test(spark, sample):
     folder, table = sample
     scored = learning.failure_risk_scores(spark, folder).toPandas()
-    assert sorted(scored.message_id) == sorted(duckdb_over(folder).sql(statement("clean_feed")).df().message_id)
+    assert sorted(scored.message_id) == sorted(sql_result("clean_feed", folder).df().message_id)
     assert scored.risk.between(0, 1).all()
     failed = scored.result == "FAIL"
     plain = scored.test_name.map(table.groupby("test_name").failed.mean()).fillna(table.failed.mean())
@@ -77,10 +76,10 @@ def test_risk_of_unknown_tests_and_without_failures(spark):
 
 
 def test_suggestions_beat_the_commonest_category_of_each_test(spark, sample):
-    database = duckdb_over(sample[0])
-    known = database.sql(statement("error_analysis")).df().query("failure_category != 'Unknown'")
-    live = database.sql(statement("stream_clean_logs")).df().query("result == 'FAIL'")
-    found = learning.suggest_failure_category(spark, sample[0]).toPandas()
+    folder, _ = sample
+    known = sql_result("error_analysis", folder).df().query("failure_category != 'Unknown'")
+    live = sql_result("stream_clean_logs", folder).df().query("result == 'FAIL'")
+    found = learning.suggest_failure_category(spark, folder).toPandas()
     assert len(found) == len(live) == len(matched := live.merge(found))
     listed = matched.query("failure_category != 'Unknown'")
     plain = listed.test_name.map(known.groupby("test_name").failure_category.agg(lambda c: c.mode()[0]))

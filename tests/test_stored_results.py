@@ -5,7 +5,7 @@ import shutil
 
 import pytest
 
-from tests.support import HEADER, assert_matches_sql, csv_of, deliveries_of, duckdb_over, rows, run
+from tests.support import HEADER, assert_matches_sql, csv_of, deliveries_of, duckdb_over, rows, run, sql_result
 from yieldlens.plans.full_run import MAIN_TABLES, run_full_analysis
 from yieldlens.queries import failures, loading, outliers, patterns, reporting, sql, timeline
 from yieldlens.queries.catalogue import all_jobs
@@ -15,7 +15,7 @@ from yieldlens.sources.deliveries import parse_files
 def test_the_full_run_stores_the_analyses_of_the_delivered_records(spark, data_dir, tmp_path):
     as_archive, output = tmp_path / "as_archive", tmp_path / "output"
     as_archive.mkdir()
-    records = duckdb_over(data_dir).sql(sql.statement("read_logs")).select("* EXCLUDE (file_id)")
+    records = sql_result("read_logs", data_dir).select("* EXCLUDE (file_id)")
     records.write_parquet(str(as_archive / "test_logs.parquet"))
     shutil.copy(f"{data_dir}/error_taxonomy.parquet", as_archive)
 
@@ -26,7 +26,7 @@ def test_the_full_run_stores_the_analyses_of_the_delivered_records(spark, data_d
         assert_matches_sql(stored, "finding_subjects" if name == "key_findings" else name, as_archive)
         assert stored.count() == row_count
     assert_matches_sql(spark.read.parquet(str(output / "charts/*")), "dashboard_datasets", as_archive)
-    for _, section, row_count in duckdb_over(as_archive).sql(sql.statement("write_report_tables")).fetchall():
+    for _, section, row_count in sql_result("write_report_tables", as_archive).fetchall():
         assert spark.read.parquet(str(output / "report" / section)).count() == row_count
 
 
@@ -66,13 +66,13 @@ def test_analyze_counts_the_rows_of_each_table(spark, data_dir):
     counts = dict(rows(reporting.analyze(spark, data_dir)))
     assert counts["flagged_batches"] + counts["flagged_devices"] + counts["spike_days"] == counts["anomaly_analysis"]
     for name in counts.keys() & sql.names():
-        assert counts[name] == len(duckdb_over(data_dir).sql(sql.statement(name)))
+        assert counts[name] == len(sql_result(name, data_dir))
 
 
 def test_refused_files_are_stored_with_their_missing_columns(spark, data_dir, tmp_path):
     loading.read_logs(spark, data_dir, str(tmp_path))
     refused = dict(rows(spark.read.parquet(str(tmp_path / "refused_files")), "file_id", "missing_columns"))
-    expected = duckdb_over(data_dir).sql(sql.statement("process_log_files")).filter("NOT accepted").df().file_id
+    expected = sql_result("process_log_files", data_dir).filter("NOT accepted").df().file_id
     assert set(refused) == set(expected)
     assert ["Frequency"] in refused.values()
 

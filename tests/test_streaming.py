@@ -8,9 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, at, duckdb_over, fail, feed_of, rows, run
+from tests.support import assert_matches_sql, at, fail, feed_of, rows, run, sql_result
 from yieldlens.queries.inputs import clean_log
-from yieldlens.queries.sql import statement
 from yieldlens.schema import FEED_SCHEMA, FILES_SCHEMA
 from yieldlens.sources.parquet import stream_table
 from yieldlens.streaming import ingest, monitors, trackers
@@ -82,13 +81,12 @@ def test_shuffled_arrival_with_a_crash_and_a_restart(spark, data_root, tmp_path,
     job = new_job()
     assert_matches_sql(job.catch_up(arrive(2)), name, data_dir, allow_empty=False)
 
-    database = duckdb_over(data_dir)
     if name == "stream_clean_logs":
-        rejected = database.sql(statement("checked_feed")).filter("reject_reason IS NOT NULL")
+        rejected = sql_result("checked_feed", data_dir).filter("reject_reason IS NOT NULL")
         expected = sorted(rejected.select("message_id, logged.temperature, reject_reason").fetchall())
         assert rows(job.quarantine.read(), "message_id", "temperature", "reject_reason") == expected
     if name == "stream_file_ingest":
-        kept = database.sql(statement("checked_files")).filter("reject_reason IS NULL")
+        kept = sql_result("checked_files", data_dir).filter("reject_reason IS NULL")
         assert rows(job.records.read(), "file_id", "ts") == sorted(kept.select("file_id, ts").fetchall())
 
 

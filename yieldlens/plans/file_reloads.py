@@ -1,9 +1,10 @@
 """Log files that are sent again, completed or revised: keeping the clean table current, and what changed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldlens.operators.cleaning import STANDARD_RULES, CleaningRules, clean_logs
+from yieldlens.operators.ordering import with_neighbours
 from yieldlens.schema import CLEAN_LOG_SCHEMA, DELIVERY_COLUMNS, DELIVERY_SCHEMA, LOG_COLUMNS
 from yieldlens.sources.deliveries import inspect_files, parse_files
 from yieldlens.storage import files
@@ -62,9 +63,9 @@ def file_revisions(deliveries: DataFrame) -> DataFrame:
 
     An edited record counts as one removed and one added. Only names that came more than once are parsed.
     """
-    accepted = inspect_files(deliveries).where(F.col("refusal").isNull())
-    previous = F.lag("file_id").over(Window.partitionBy("file_name").orderBy("received_at", "file_id"))
-    linked = accepted.select("file_name", "file_id", previous.alias("previous_file_id"))
+    accepted = materialize(inspect_files(deliveries).where(F.col("refusal").isNull()).select(*DELIVERY_COLUMNS))
+    in_order = with_neighbours(accepted, ["received_at", "file_id"], ["file_id"], by=["file_name"])
+    linked = in_order.select("file_name", "file_id", F.col("previous.file_id").alias("previous_file_id"))
     revisions = materialize(linked.where(F.col("previous_file_id").isNotNull()))
 
     # A delivery in the middle of a chain has two roles: new in one revision and old in the next.

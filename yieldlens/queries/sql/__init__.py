@@ -16,16 +16,16 @@ def names() -> list[str]:
     return sorted(entry.name.removesuffix(".sql") for entry in entries if entry.name.endswith(".sql"))
 
 
+def steps(name: str) -> dict[str, str]:
+    """The SQL of a result and of all that it builds on, each after those that it selects from."""
+    text = files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    ordered = {}
+    for source in sorted(set(_SOURCE.findall(text)).intersection(names())):
+        ordered |= steps(source)
+    return ordered | {name: text}
+
+
 def statement(name: str) -> str:
-    """One self-contained query, with the results that it builds on as common table expressions."""
-    known, steps = set(names()), {}
-
-    def add(step: str) -> None:
-        text = files(__package__).joinpath(f"{step}.sql").read_text(encoding="utf-8")
-        for source in _SOURCE.findall(text):
-            if source in known and source not in steps:
-                add(source)
-        steps[step] = f"{step} AS MATERIALIZED (\n{text})"
-
-    add(name)
-    return "WITH " + ",\n".join(steps.values()) + f"\nSELECT * FROM {name}"
+    """One self-contained query, with its :func:`steps` as common table expressions."""
+    tables = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps(name).items())
+    return f"WITH {tables}\nSELECT * FROM {name}"
