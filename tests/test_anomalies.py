@@ -93,6 +93,20 @@ def test_a_window_that_holds_the_day_needs_nine_days_to_flag(spark):
     assert trailing.where("upper_bound IS NULL").count() == 2
 
 
+def test_daily_series_can_be_kept_per_test(spark):
+    log = daily_log(spark, [1, 0, 3], test_name="A").union(daily_log(spark, [0, 2], test_name="B"))
+    log = log.union(daily_log(spark, [5], test_name=None)).union(log_of(spark, [run(test_name="A")]))
+    series = spikes.error_spikes(log, [2], by=["test_name"])
+    assert rows(series.select("test_name", F.day("date"), "moving_avg")) == [
+        ("A", 1, 1.0),
+        ("A", 2, 0.5),
+        ("A", 3, 1.5),
+        ("B", 2, 2.0),
+    ]
+    rolled = trends.rolling_failure_rate(trends.daily_failure_rate(log, ["test_name"]), [2], ["test_name"])
+    assert rows(rolled, "test_name", "rolling_2d_pct") == [("A", 50.0), ("A", 75.0), ("B", 100.0)]
+
+
 def test_daily_counts_in_the_billions_do_not_overflow(spark):
     counts = [4_000_000_000] * 13 + [4_000_000_001]
     days = [(at(days=day).date(), 10**11, n) for day, n in enumerate(counts)]

@@ -1,7 +1,11 @@
+from datetime import datetime
+
 import pytest
 
-from tests.support import at, csv_of, fail, rows, run
+from tests.support import at, csv_of, deliveries_of, fail, rows, run
 from yieldlens.cli import main
+from yieldlens.frames import literal_frame
+from yieldlens.storage.results import write_tables
 
 
 @pytest.fixture
@@ -31,6 +35,20 @@ def test_analyze_stores_everything_and_a_rerun_replaces_it(spark, landing, tmp_p
     assert (output / "report/comments.md").read_text() == "mine"
 
 
+def test_analyze_takes_deliveries_and_its_own_limits_taxonomy_and_time_pattern(spark, tmp_path):
+    tables = {
+        "deliveries": deliveries_of(spark, [csv_of([fail(ts="09.03.2025 02:30", voltage=3.3, error_code="E7")])]),
+        "limits": literal_frame(spark, [("voltage", 3.0, 3.6)], "feature string, lo double, hi double"),
+        "taxonomy": literal_frame(spark, [("E7", "Contact")], "error_code string, failure_category string"),
+    }
+    write_tables(tables, str(tmp_path))
+    options = [f"--{name}={tmp_path / name}" for name in ("limits", "taxonomy")]
+    options += ["--deliveries", "--timestamp-pattern=dd.MM.yyyy HH:mm"]
+    assert main(["analyze", str(tmp_path / "deliveries"), str(tmp_path / "out"), *options]) == 0
+    failures = spark.read.parquet(str(tmp_path / "out/tables/error_analysis"))
+    assert rows(failures, "ts", "voltage", "failure_category") == [(datetime(2025, 3, 9, 2, 30), 3.3, "Contact")]
+
+
 @pytest.mark.parametrize("command", [["analyze"], ["analyze", "--deliveries"], ["watch"], ["run", "clean_logs"]])
 def test_a_missing_input_gives_an_error_status(spark, tmp_path, capsys, command):
     assert main([*command, str(tmp_path / "nowhere"), str(tmp_path / "out")]) == 1

@@ -10,6 +10,7 @@ from yieldlens.frames import literal_frame
 from yieldlens.functions.bins import Bins
 from yieldlens.functions.stats import correlation_p_value
 from yieldlens.operators import correlation, errors, rates, segments, trends
+from yieldlens.schema import MissingColumnsError
 from yieldlens.sources.parquet import read_table
 
 
@@ -23,6 +24,11 @@ def test_a_tally_gives_the_same_rates_as_its_log(spark):
     assert rows(rates.failure_by_batch(rates.tally(log, "batch_id", "test_name"))) == rows(rates.failure_by_batch(log))
 
 
+def test_a_table_without_outcomes_or_counts_is_refused(spark):
+    with pytest.raises(MissingColumnsError, match="result"):
+        rates.failure_by_batch(log_of(spark, []).drop("result"))
+
+
 def test_bins_exclude_their_lower_edge_and_include_their_upper_edge(spark):
     readings = [(20.0, 0.7), (30.0, 0.8), (120.0, 1.0), (120.1, 1.501)]
     binned = rates.bin_readings(log_of(spark, [run(temperature=t, voltage=v) for t, v in readings]))

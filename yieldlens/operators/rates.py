@@ -16,7 +16,7 @@ from yieldlens.functions.bins import Bins
 from yieldlens.functions.numeric import exceeds, percentage
 from yieldlens.functions.outcomes import failure_pct, failure_rate_pct, is_failure
 from yieldlens.operators.reshaping import per_feature, shared, where_present, with_summary
-from yieldlens.schema import FAIL, PASS
+from yieldlens.schema import FAIL, PASS, MissingColumnsError
 
 Edges = Mapping[str, Sequence[float]]
 
@@ -38,8 +38,10 @@ def tally(runs: DataFrame, *keys: Column | str) -> DataFrame:
     """Count ``total`` and ``failures`` per key, null keys included, from a log or from a finer tally."""
     if "result" in runs.columns:
         total, failures = F.count("*"), F.count_if(is_failure())
-    else:
+    elif {"total", "failures"} <= set(runs.columns):
         total, failures = (F.coalesce(F.sum(name), F.lit(0)) for name in ("total", "failures"))
+    else:
+        raise MissingColumnsError(["result"])
     return runs.groupBy(*keys).agg(total.alias("total"), failures.alias("failures"))
 
 

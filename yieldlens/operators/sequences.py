@@ -21,7 +21,7 @@ RETEST_WITHIN_HOURS = 24
 
 
 def failure_streaks(messages: DataFrame, min_length: int = 3) -> DataFrame:
-    """Each device's longest stretches of at least ``min_length`` failures in a row, across all tests.
+    """Each whole streak of at least ``min_length`` failures in a row of one device, across all tests.
 
     A streak ``is_open`` while no later run of the device is known.
     """

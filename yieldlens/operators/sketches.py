@@ -12,7 +12,7 @@ from yieldlens.operators.reshaping import per_feature, shared, where_present, wi
 from yieldlens.operators.trends import with_date
 from yieldlens.schema import ALL, READINGS
 
-# 2^14 registers give a HyperLogLog sketch a standard error of 0.8%. Small counts come out exact.
+# 2^14 registers give a HyperLogLog sketch a standard error of 0.8%. Small counts are all but exact.
 LOG2_REGISTERS = 14
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}

@@ -42,54 +42,67 @@ class Analysis:
 
     @property
     def failures(self) -> DataFrame:
+        """The failed runs with their category."""
         return errors.classify_failures(errors.extract_failures(self.log), self.taxonomy)
 
     @cached_property
     def error_summary(self) -> DataFrame:
+        """The failures per error code and test."""
         return materialize(errors.error_summary(self.failures))
 
     @cached_property
     def category_summary(self) -> DataFrame:
+        """The failures per category."""
         return materialize(errors.category_summary(self.failures))
 
     @cached_property
     def batch_test_counts(self) -> DataFrame:
+        """The tally behind all rates by batch or test."""
         return materialize(rates.tally(self.log, "batch_id", "test_name"))
 
     @cached_property
     def device_scores(self) -> DataFrame:
+        """The z-score of every device with enough runs."""
         return materialize(anomalies.outlier_devices(self.log))
 
     @cached_property
     def daily_test_counts(self) -> DataFrame:
+        """The tally behind all daily and weekly series."""
         return materialize(rates.tally(trends.with_date(self.log), "date", "test_name"))
 
     @cached_property
     def condition_rates(self) -> DataFrame:
+        """The failure rate per range of each reading."""
         return materialize(rates.failure_by_condition(rates.bin_readings(self.log)))
 
     @cached_property
     def correlations(self) -> DataFrame:
+        """Each reading's correlation with failure."""
         return materialize(correlation.feature_correlations(self.log))
 
     @cached_property
     def patterns(self) -> DataFrame:
+        """The rates along all five dimensions."""
         return rates.failure_patterns(self.batch_test_counts, self.condition_rates)
 
     @cached_property
     def batch_scores(self) -> DataFrame:
+        """The z-score of every batch."""
         return anomalies.anomalous_batches(self.batch_test_counts)
 
     @cached_property
     def batch_comparison(self) -> DataFrame:
+        """Every batch against the pooled rate."""
         return findings.batch_comparison(self.batch_test_counts)
 
     @cached_property
     def daily_trend(self) -> DataFrame:
+        """The daily rates with their rolling means."""
         return trends.rolling_failure_rate(trends.daily_failure_rate(self.daily_test_counts))
 
     @cached_property
     def spike_series(self) -> DataFrame:
+        """The daily failures against their moving bounds, for every window length."""
         return spikes.error_spikes(self.daily_test_counts)
 
     def spikes_at(self, window_days: int = spikes.ALERT_WINDOW_DAYS) -> DataFrame:
