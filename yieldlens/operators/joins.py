@@ -1,5 +1,6 @@
 """Joining a large table, in which one key may hold much of the rows, to a table with one row per key."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = "spark.yieldlens.maxBroadcastBytes"
 
 _DEFAULT_BROADCAST_BYTES = 8 << 20
-_SALTS = 16
+# The most keys that ``approx_top_k`` reports.
+_MAX_HOT_KEYS = 100_000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -17,16 +19,47 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks this session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether ``df`` is known to be within the :func:`broadcast_limit`, which takes a stored or cached table."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= broadcast_limit(df.sparkSession)
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """One side of a join without hot keys: broadcast if it :func:`is_small`, and shuffled otherwise."""
+    return F.broadcast(df) if is_small(df) else df
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join that never sends all the rows of one key to one task.
+    """An inner, left, semi or anti join that never sends all the rows of a hot key to one task.
 
-    ``lookup`` is broadcast if it is known to be small, which takes a stored or cached table. Otherwise the
-    join is salted. That also frees adaptive execution to split a hot partition further, because no later
-    step can depend on the join's partitioning.
+    ``lookup`` is broadcast if it :func:`is_small`. Otherwise a pass over the keys of ``rows`` finds those that
+    hold more than one task's share. Each is salted over as many tasks as it fills, and only its lookup row is
+    copied. The salt also frees adaptive execution to split a partition further, because no later step can
+    depend on the join's partitioning.
     """
-    known_bytes = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if known_bytes <= broadcast_limit(lookup.sparkSession):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    if is_small(lookup) or rows.isStreaming:
+        return rows.join(broadcast_if_small(lookup), list(keys), how)
+    hot = [F.lit(number).cast("long") for entry in _tasks_per_hot_key(rows, keys).items() for number in entry]
+    salts = F.coalesce(F.try_element_at(F.create_map(*hot), _key_hash(rows, keys)), F.lit(1)) if hot else F.lit(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]):
+    """A hash of the key that is the same on both sides of the join, even if their types differ."""
+    return F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+
+
+def _tasks_per_hot_key(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """For the hash of each key that fills more than one task, how many it fills."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    wanted = min(tasks, _MAX_HOT_KEYS)
+    frequent = F.expr(f"approx_top_k(key_hash, {wanted}, {max(10 * wanted, 1000)})")
+    total, top = rows.select(_key_hash(rows, keys).alias("key_hash")).agg(F.count("*"), frequent).first()
+    return {key_hash: math.ceil(count * tasks / total) for key_hash, count in top if count * tasks > total}

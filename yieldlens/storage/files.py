@@ -1,5 +1,7 @@
 """The few file operations that Spark's API lacks, on any file system that Spark can reach."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -34,11 +36,22 @@ def is_file(spark: SparkSession, location: str) -> bool:
 
 def make_temporary_folder(spark: SparkSession, location: str) -> None:
     """Create a folder that did not exist before and have it removed when the application ends."""
+    file_system, path = _make_new_folder(spark, location)
+    file_system.deleteOnExit(path)
+
+
+def make_removable_folder(spark: SparkSession, location: str) -> Callable[[], object]:
+    """Create a folder that did not exist before and return the function that removes it."""
+    file_system, path = _make_new_folder(spark, location)
+    return lambda: file_system.delete(path, True)
+
+
+def _make_new_folder(spark: SparkSession, location: str):
     file_system, path = _locate(spark, location)
     if file_system.exists(path):
         raise FileExistsError(location)
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    return file_system, path
 
 
 def _locate(spark: SparkSession, location: str):

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -36,7 +37,8 @@ _CONCURRENT_JOBS = 8
 def concurrently(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
+        inherit = inheritable_thread_target(spark)
+        running = {name: pool.submit(copy_context().run, inherit(job)) for name, job in jobs.items()}
         return {name: future.result() for name, future in running.items()}
 
 

@@ -7,7 +7,8 @@ creates for itself and that is removed when the application ends.
 import tempfile
 import threading
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _own_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
+_open_scopes: ContextVar[tuple[ExitStack, ...]] = ContextVar("open_scopes", default=())
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -42,17 +44,28 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can read and write")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, outlive: bool = False) -> DataFrame:
     """Compute ``df`` now and return it as a written table.
 
     This cuts the lineage, and it tells the planner the true size: a join then broadcasts the table if it
-    is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
+    is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise. The table lasts as long as the
+    innermost :func:`temporary_tables` block; with ``outlive``, it is the result of that block and survives it.
     """
     path = scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
+    if scopes := _open_scopes.get()[: -1 if outlive else None]:
+        scopes[-1].callback(files.make_removable_folder(df.sparkSession, path))
+    df.write.parquet(path, mode="append")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables that :func:`materialize` writes inside this block when it ends."""
+    with ExitStack() as scope:
+        scope.callback(_open_scopes.reset, _open_scopes.set((*_open_scopes.get(), scope)))
+        yield
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors while several actions use it. Lost partitions are computed again."""
