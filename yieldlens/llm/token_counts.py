@@ -144,7 +144,7 @@ def _sum_common(batch: pa.RecordBatch, common: pa.Table, counter: PieceCounter)
     """
     parts, documents = pre_tokens_of(batch["text"]), batch.select(["id", "version"])
     place = pc.index_in(parts.spellings, common["pre_token"].combine_chunks())
-    pieces = np.array(common["pieces"].take(place).fill_null(0))
+    pieces = common["pieces"].take(place).fill_null(0).to_numpy().copy()
     is_long = pc.greater(pc.binary_length(parts.spellings), _MAX_SHARED_BYTES)
     if is_long.true_count:
         pieces[as_numpy(is_long)] = counter.pieces(parts.spellings.filter(is_long))
