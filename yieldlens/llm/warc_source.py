@@ -1,9 +1,11 @@
 """The data source ``warc``, for ``spark.read`` and ``df.write``, on any file system that PyArrow reaches.
 
 Reading gives one row per record: a column for each of ``HEADER_COLUMNS``, ``content_length``, the ``file``, all
-``headers`` by lower-case name, the ``http_head`` and the ``payload``. Filters on the header columns and the length
-are applied to a record's headers, before its block is touched. A broken file is an error that names it. Options:
+``headers`` by lower-case name, the ``http_head`` and the ``payload``. A broken file is an error that names it. Options:
 
+- ``pushFilters``: ``true`` applies filters on the header columns and the length to a record's headers, before its
+  block is touched. Spark 4.1 remembers one set of pushed filters per loaded DataFrame and applies it to later
+  queries too, so such a DataFrame must always be filtered alike. ``web_archive.read_warc`` sees to that.
 - ``payload``: ``false`` leaves out ``http_head`` and ``payload``, and no block is decoded.
 - ``headerColumns``: more columns, as in ``ip=WARC-IP-Address,page=WARC-Page-ID``.
 - ``partitionBytes``: how many bytes of files a task gets. A file is never split, because nothing tells the start
@@ -19,7 +21,7 @@ import io
 import operator
 import os
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -92,8 +94,13 @@ class WarcDataSource(DataSource):
         return StructType([StructField(name, kind) for name, kind in types.items()])
 
     def reader(self, schema: StructType) -> "WarcReader":
-        partition_bytes = int(self.options.get("partitionBytes", _PARTITION_BYTES))
-        return WarcReader(self.options["path"], to_arrow_schema(schema), self._header_columns(), partition_bytes)
+        return WarcReader(
+            self.options["path"],
+            to_arrow_schema(schema),
+            self._header_columns(),
+            int(self.options.get("partitionBytes", _PARTITION_BYTES)),
+            self.options.get("pushFilters", "false").lower() == "true",
+        )
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -106,15 +113,20 @@ class WarcDataSource(DataSource):
         return {column.strip(): header.strip().lower() for column, header in (HEADER_COLUMNS | extra).items()}
 
 
+@dataclass
 class WarcReader(DataSourceReader):
     """Packs files into partitions, and decodes the blocks of those records only that pass the pushed filters."""
 
-    def __init__(self, path: str, schema: pa.Schema, header_columns: dict[str, str], partition_bytes: int):
-        self.path, self.schema = path, schema
-        self.header_columns, self.partition_bytes = header_columns, partition_bytes
-        self.pushed: list[Filter] = []
+    path: str
+    schema: pa.Schema
+    header_columns: dict[str, str]
+    partition_bytes: int
+    takes_filters: bool
+    pushed: Sequence[Filter] = ()
 
     def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
+        if not self.takes_filters:
+            return filters
         self.pushed = [condition for condition in filters if self._test_for(condition)]
         return [condition for condition in filters if not self._test_for(condition)]
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from yieldlens.llm.warc_source import register_warc
 from yieldlens.operators.joins import broadcast_if_small, join_lookup
+from yieldlens.operators.reshaping import shared
 from yieldlens.storage.scratch import materialize, temporary_tables
 
 # An extension header with the id of the page that a record stores.
@@ -17,10 +18,14 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 
 
-def read_warc(spark: SparkSession, path: str, **options: str | int | bool) -> DataFrame:
-    """The records of a WARC file or a folder of them. :mod:`~yieldlens.llm.warc_source` lists columns and options."""
+def read_warc(spark: SparkSession, path: str, where: Column | str = "true", **options: str | int | bool) -> DataFrame:
+    """The records of a WARC file or a folder of them. :mod:`~yieldlens.llm.warc_source` lists columns and options.
+
+    Those parts of ``where`` that concern headers are pushed down, so that other records' payloads are not decoded.
+    Filters on the result are not, which makes it safe to use in any number of queries.
+    """
     register_warc(spark)
-    return spark.read.load(path, format="warc", **options)
+    return shared(spark.read.load(path, format="warc", pushFilters=True, **options).where(where))
 
 
 def archive_pages(
@@ -86,8 +91,8 @@ def restore_pages(spark: SparkSession, path: str, **from_payload: Column) -> Dat
     values = from_payload or {"payload": F.col("payload")}
 
     def records(record_type: str, payload: bool) -> DataFrame:
-        found = read_warc(spark, path, payload=payload, headerColumns=f"page_id={PAGE_ID_HEADER}")
-        return found.where(F.col("record_type") == record_type)
+        wanted_type = F.col("record_type") == record_type
+        return read_warc(spark, path, wanted_type, payload=payload, headerColumns=f"page_id={PAGE_ID_HEADER}")
 
     page = [F.col("page_id").try_cast("long").alias("page_id"), F.col("target_uri").alias("url"), "record_type"]
     derived = [value.alias(name) for name, value in values.items()]
