@@ -83,6 +83,12 @@ def deliveries_of(spark, texts) -> DataFrame:
     return literal_frame(spark, rows, FILES_SCHEMA)
 
 
+def stream_of(df: DataFrame, folder: Path) -> DataFrame:
+    """A stream of the rows, after any that earlier calls have put into the same folder."""
+    df.write.parquet(str(folder / "landing"), mode="append")
+    return df.sparkSession.readStream.schema(df.schema).parquet(str(folder / "landing"))
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     return in_order(map(tuple, df.select(*columns or ["*"]).collect()))

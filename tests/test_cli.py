@@ -29,7 +29,7 @@ def test_analyze_stores_everything_and_a_rerun_replaces_it(spark, landing, tmp_p
     (output / "report/comments.md").write_text("mine")
     (landing / "bay1.csv").write_text(csv_of([run(voltage="1043")]))
     assert main(["analyze", str(landing), str(output), "--standardize-units", "--report-format", "csv"]) == 0
-    assert rows(spark.read.parquet(str(output / "tables/clean_logs")), "voltage") == [(1.043,)]
+    assert rows(spark.read.parquet(str(output / "tables/records/part=clean_logs")), "voltage") == [(1.043,)]
     assert spark.read.parquet(str(output / "tables/error_summary")).count() == 0
     assert not list((output / "report").rglob("*.parquet"))
     assert (output / "report/comments.md").read_text() == "mine"

@@ -8,8 +8,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import HEADER, csv_of, deliveries_of, in_order, rows, run
+from tests.support import HEADER, csv_of, deliveries_of, fail, in_order, rows, run
 from yieldlens.defaults import MISSING_TOKENS
+from yieldlens.operators.anomalies import anomalous_batches
+from yieldlens.operators.cleaning import clean_logs
 from yieldlens.schema import CSV_HEADERS, LOG_COLUMNS
 from yieldlens.sources.csv_files import parse_csv_files, read_csv_logs
 from yieldlens.sources.deliveries import parse_files, read_logs, refused_files
@@ -44,20 +46,35 @@ def write_files(folder, texts) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("max_bytes_per_task", [None, 400])
-def test_deliveries_survive_a_round_trip(spark, max_bytes_per_task):
+def read_in_splits(spark, folder: str, max_whole_file_bytes: int, split_bytes: int) -> list[tuple]:
+    """The records of the files from :func:`write_files`, each after its file's number."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set("spark.sql.files.openCostInBytes", 0)
+    session.conf.set("spark.sql.files.maxPartitionNum", 8)
+    parsed = parse_csv_files(session, folder, max_whole_file_bytes).where("is_record")
+    return rows(parsed.select(F.substring_index("file_name", ".", 1).cast("int"), *LOG_COLUMNS))
+
+
+def read_by_python(texts) -> list[tuple]:
+    """What Python's own CSV reader finds in texts with the usual header."""
+    csv.field_size_limit(1 << 30)
+    return in_order(
+        (file_id, *[None if value in MISSING_TOKENS else value for value in (record + [""] * 10)[:10]])
+        for file_id, text in enumerate(texts)
+        for record in filter(None, list(csv.reader(io.StringIO(text, newline="")))[1:])
+    )
+
+
+def test_deliveries_survive_a_round_trip(spark):
     texts, expected = random_files(seed=1, count=150)
-    assert rows(read_logs(deliveries_of(spark, texts), max_bytes_per_task)) == expected
+    assert rows(read_logs(deliveries_of(spark, texts))) == expected
 
 
 @pytest.mark.parametrize("max_whole_file_bytes", [0, 400, 1 << 20])
 def test_files_survive_a_round_trip_however_they_are_split(spark, tmp_path, max_whole_file_bytes):
     texts, expected = random_files(seed=2, count=24)
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 250)
-    session.conf.set("spark.sql.files.openCostInBytes", 0)
-    parsed = parse_csv_files(session, write_files(tmp_path, texts), max_whole_file_bytes).where("is_record")
-    assert rows(parsed.select(F.substring_index("file_name", ".", 1).cast("int"), *LOG_COLUMNS)) == expected
+    assert read_in_splits(spark, write_files(tmp_path, texts), max_whole_file_bytes, split_bytes=250) == expected
 
 
 REFUSALS = {
@@ -75,7 +92,7 @@ def test_refused_deliveries_are_reported_and_give_no_records(spark):
     deliveries = deliveries_of(spark, REFUSALS)
     assert rows(parse_files(deliveries), "file_id", "refusal") == list(enumerate(REFUSALS.values()))
     assert rows(read_logs(deliveries), "file_id", "device_id") == [(5, "2")]
-    assert rows(refused_files(deliveries), "file_id", "missing_columns")[2] == (2, ["Voltage", "Result"])
+    assert rows(refused_files(parse_files(deliveries)), "file_id", "missing_columns")[2] == (2, ["Voltage", "Result"])
 
 
 @pytest.mark.parametrize("max_whole_file_bytes", [0, 1 << 20])
@@ -86,18 +103,39 @@ def test_files_are_refused_like_deliveries(spark, tmp_path, max_whole_file_bytes
     assert parsed.where("is_record").count() == 1
 
 
-def test_a_quote_inside_a_field_does_not_swallow_the_next_lines(spark, tmp_path):
-    text = f'{HEADER}\nt1,5" wafer\nt2,plain\nt3,6" wafer\n'
-    expected = [('5" wafer',), ('6" wafer',), ("plain",)]
-    assert rows(read_logs(deliveries_of(spark, [text])), "device_id") == expected
-    by_line = parse_csv_files(spark, write_files(tmp_path, [text]), max_whole_file_bytes=0)
-    assert rows(by_line.where("is_record"), "device_id") == expected
-
-
-def test_a_large_file_whose_quote_never_closes_is_refused(spark, tmp_path):
-    folder = write_files(tmp_path, [f'{HEADER}\nt1,"open\n' + "t2,plain\n" * 100])
-    parsed = parse_csv_files(spark, folder, max_whole_file_bytes=0, max_record_bytes=200)
-    assert rows(parsed, "refusal", "is_record") == [("a quoted field is never closed", False)]
+@pytest.mark.parametrize("max_whole_file_bytes", [0, 1 << 30], ids=["line by line", "whole"])
+def test_stray_quotes_and_a_huge_field_are_read_as_python_reads_them(spark, tmp_path, max_whole_file_bytes):
+    bodies = [
+        't1,5" wafer\n' + "t2,plain\n" * 100,
+        't1,5" wafer\nt2,plain\nt3,6" wafer\n',
+        't1,5" wafer\nt2,"two\nlines"\nt3,6" wafer,"again ""two""\r\n\r\nlines",8"\nt4,plain',
+        't1,"' + f'{"x" * 1000},""\n' * 18_000 + '",closed\nt2,plain\n',
+    ]
+    texts = [f"{HEADER}\n{body}" for body in bodies]
+    found = read_in_splits(spark, write_files(tmp_path, texts), max_whole_file_bytes, split_bytes=1 << 20)
+    assert found == read_by_python(texts)
+
+
+def test_any_jumble_of_quotes_gives_the_same_records_whole_and_line_by_line(spark, tmp_path):
+    rng = random.Random(3)
+    pieces = ['"', '"', ',"', '""', ",", "\n", "\n", "\n", "\r\n", "ab", "c" * 40]
+    texts = [f"{HEADER}{',' * 60}\n" + "".join(rng.choices(pieces, k=rng.randrange(90))) for _ in range(60)]
+    texts.append(f'{HEADER}\nt1,"never closed\n' + "t2,plain\n" * 100)
+    whole = rows(read_logs(deliveries_of(spark, texts)))
+    assert sum(file_id == 60 for file_id, *_ in whole) == 101
+    assert read_in_splits(spark, write_files(tmp_path, texts), 0, split_bytes=100) == whole
+
+
+@pytest.mark.parametrize("file_name, pack", [("bay.csv", bytes), ("bay.csv.gz", gzip.compress)])
+def test_an_extra_column_reaches_the_operators(spark, tmp_path, file_name, pack):
+    records = [*[run(batch_id=f"B{i}") for i in range(8)], fail(batch_id="bad")]
+    header, *lines = csv_of(records).splitlines()
+    with_sites = [f"Site,{header}", *[f"north,{line}" for line in lines], *[f'"south",{line}' for line in lines[1:]]]
+    (tmp_path / file_name).write_bytes(pack("\n".join(with_sites).encode()))
+    (tmp_path / "plain.csv").write_text(csv_of([run()]))
+    log = clean_logs(read_csv_logs(spark, str(tmp_path), extra_columns=["Site"]))
+    assert rows(log.groupBy("Site").count()) == [(None, 1), ("north", 9), ("south", 8)]
+    assert rows(anomalous_batches(log, flagged_only=True, by=["Site"]), "Site", "batch_id") == [("north", "bad")]
 
 
 def test_very_long_fields_are_read_whole(spark):
@@ -109,9 +147,10 @@ def test_subfolders_odd_names_and_compressed_files_are_read(spark, tmp_path):
     (tmp_path / "bay 1").mkdir()
     (tmp_path / "bay 1" / "a+b 100% µ.csv").write_text(csv_of([run(device_id="A")]))
     (tmp_path / "old.csv.gz").write_bytes(gzip.compress(csv_of([run(device_id="B")]).encode()))
+    (tmp_path / "void.csv.gz").write_bytes(gzip.compress(b""))
     found = rows(read_csv_logs(spark, str(tmp_path)), "file_name", "device_id")
     assert found == [("a+b 100% µ.csv", "A"), ("old.csv.gz", "B")]
-    assert parse_csv_files(spark, str(tmp_path)).count() == 2
+    assert rows(parse_csv_files(spark, str(tmp_path)), "refusal") == [(None,), (None,), ("the file is empty",)]
 
 
 def test_a_missing_path_is_an_error_but_an_empty_folder_is_not(spark, tmp_path):

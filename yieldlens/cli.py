@@ -16,11 +16,11 @@ from yieldlens.plans.full_run import run_full_analysis
 from yieldlens.queries.catalogue import all_jobs
 from yieldlens.schema import READINGS, MissingColumnsError
 from yieldlens.session import LOCAL_SETTINGS, build_session
-from yieldlens.sources.csv_files import parse_csv_files, stream_csv_files
+from yieldlens.sources.csv_files import parse_csv_files, stream_csv_lines
 from yieldlens.sources.deliveries import parse_files
 from yieldlens.sources.parquet import read_parquet
 from yieldlens.storage.results import FORMAT_OPTIONS, write_table
-from yieldlens.streaming.ingest import FileIngest
+from yieldlens.streaming.ingest import FolderIngest
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -50,8 +50,8 @@ def _analyze(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = FileIngest(spark, args.output, rules=_cleaning_rules(spark, args))
-    job.start(stream_csv_files(spark, args.input), args.every).awaitTermination()
+    job = FolderIngest(spark, args.output, rules=_cleaning_rules(spark, args))
+    job.start(stream_csv_lines(spark, args.input), args.every).awaitTermination()
     job.read().orderBy(F.desc("received_date")).show()
 
 

@@ -1,14 +1,17 @@
 """Splitting CSV text that is held in a column.
 
 Commas separate fields. A double quote at the start of a field encloses commas, line breaks and doubled
-quotes; anywhere else it is an ordinary character, and so is a backslash. Lines end in LF or CRLF. All
-patterns are possessive, so their time is linear and their stack depth constant however long the text is.
+quotes. Anywhere else, or if it is never closed, it is an ordinary character, and so is a backslash. Lines end in
+LF or CRLF. All patterns are possessive, so their time is linear and their stack depth constant however long the
+text is.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"(?<![^,\n]")(?:[^"]++|"")*+"'
+_UP_TO_CLOSING_QUOTE = r'(?:[^"]++|"")*+'
+_QUOTED = rf'"(?<![^,\n]"){_UP_TO_CLOSING_QUOTE}"'
+_UP_TO_UNCLOSED_QUOTE = rf'(?:[^"]++|{_QUOTED}|(?<=[^,\n])")*+'
 _RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|"|\r(?!\n|\z))++'
 _FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
 _LINES_WITH_COMMAS_UP_TO = r"\A(?:[^,\n]*+(?:,[^,\n]*+){0,%d}+(?:\n|\z))*+\z"
@@ -30,6 +33,20 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def quote_effects(line: Column) -> dict[str, Column]:
+    """What one line of a longer text does to the question whether a quoted field is open.
+
+    It ``opens`` one if it ends inside quotes when it begins outside, and ``keeps_open`` one if it does so when it
+    begins inside. ``can_close`` tells whether it has a quote that would close a field from an earlier line.
+    """
+    has_quote = line.contains('"')
+    return {
+        "opens": has_quote & line.rlike(rf'\A{_UP_TO_UNCLOSED_QUOTE}"'),
+        "keeps_open": ~has_quote | line.rlike(rf'\A{_UP_TO_CLOSING_QUOTE}(?:\z|"{_UP_TO_UNCLOSED_QUOTE}")'),
+        "can_close": has_quote & line.rlike(rf'\A{_UP_TO_CLOSING_QUOTE}"'),
+    }
+
+
 def split_fields(record: Column) -> Column:
     """An array of a record's fields, with their quotes still on."""
     quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)

@@ -3,14 +3,13 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldlens.functions.outcomes import is_failure
 from yieldlens.operators.cleaning import COUNTERS, STANDARD_RULES, CleaningRules, cleaning_counters, validate
 from yieldlens.schema import DELIVERY_COLUMNS, LOG_COLUMNS
 from yieldlens.storage.results import write_table
-from yieldlens.storage.scratch import cached
 
 logger = logging.getLogger(__name__)
 
@@ -19,7 +18,7 @@ _REFUSALS_LOGGED = 5
 
 def kept_records(validated: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """The clean log in the validated rows of parsed files, after the ``carried`` columns."""
-    return validated.where(F.col("is_record") & F.col("reject_reason").isNull()).select(*carried, *LOG_COLUMNS)
+    return validated.where(_is_clean()).select(*carried, *LOG_COLUMNS)
 
 
 def file_accounts(validated: DataFrame) -> DataFrame:
@@ -47,11 +46,20 @@ def warn_of_refusals(deliveries: DataFrame) -> None:
 
 
 def process_log_files(
-    parsed: DataFrame, output_dir: str, rules: CleaningRules = STANDARD_RULES
+    parsed: DataFrame, output_dir: str, rules: CleaningRules = STANDARD_RULES, carried: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    """Clean parsed files in one pass, and store and return the tables ``clean_logs`` and ``file_accounts``."""
-    with cached(validate(parsed, rules)) as validated:
-        log = write_table(kept_records(validated), output_dir, "clean_logs")
-        accounts = write_table(file_accounts(validated), output_dir, "file_accounts")
+    """Clean parsed files, and return the stored clean log, after any ``carried`` columns, and ``file_accounts``.
+
+    Every row is parsed once and written once, with the file that it came from, to the table ``records``. Its
+    partition ``part=clean_logs`` is the clean log and ``part=rejected`` has the rest. The accounts read only a few
+    narrow columns of it.
+    """
+    validated = validate(parsed, rules).withColumn("part", F.when(_is_clean(), "clean_logs").otherwise("rejected"))
+    records = write_table(validated, output_dir, "records", partition_by=["part"])
+    accounts = write_table(file_accounts(records), output_dir, "file_accounts")
     warn_of_refusals(accounts)
-    return log, accounts
+    return records.where(F.col("part") == "clean_logs").select(*carried, *LOG_COLUMNS), accounts
+
+
+def _is_clean() -> Column:
+    return F.col("is_record") & F.col("reject_reason").isNull()

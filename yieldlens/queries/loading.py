@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldlens.operators.cleaning import COUNTERS
+from yieldlens.operators.extras import failures_by_extra_value
 from yieldlens.plans import file_reloads, intake
 from yieldlens.plans.feed_merges import DailyRates, DeviceStatus, FeedMerge
 from yieldlens.plans.increments import split_by_arrival
@@ -14,10 +15,10 @@ from yieldlens.storage.results import write_table
 
 def read_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read all CSV deliveries into one raw log, and store and log which ones were refused and why."""
-    delivered = read_table(spark, data_dir, "log_files")
-    refused = write_table(deliveries.refused_files(delivered), output_folder(spark, output_dir), "refused_files")
-    intake.warn_of_refusals(refused)
-    return deliveries.read_logs(delivered)
+    folder = output_folder(spark, output_dir)
+    parsed = write_table(deliveries.parse_files(read_table(spark, data_dir, "log_files")), folder, "raw_records")
+    intake.warn_of_refusals(write_table(deliveries.refused_files(parsed), folder, "refused_files"))
+    return deliveries.raw_records(parsed, ["file_id"])
 
 
 def process_log_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -27,6 +28,13 @@ def process_log_files(spark: SparkSession, data_dir: str, output_dir: str | None
     return accounts.select("file_id", "file_name", "accepted", "rows_read", *COUNTERS)
 
 
+def extra_column_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the clean records with their files' extra columns, and analyze failures and batches per value."""
+    parsed = deliveries.parse_files(read_table(spark, data_dir, "log_files"), extras=True)
+    log, _ = intake.process_log_files(parsed, output_folder(spark, output_dir), carried=["extras"])
+    return failures_by_extra_value(log)
+
+
 def reload_changed_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, increments: int = 2
 ) -> DataFrame:

@@ -3,62 +3,57 @@
 A path may name a file, a pattern or a folder, whose subfolders count too. Compressed files are unpacked.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlens.frames import literal_frame
 from yieldlens.sources import deliveries
 from yieldlens.sources.csv_lines import parse_lines
 from yieldlens.sources.file_streams import MAX_BYTES_PER_BATCH, file_stream_reader
 from yieldlens.storage import files
+from yieldlens.storage.scratch import materialize
 
-# A file up to this size is read whole by one task. A larger one is read line by line by many.
+# A file up to this size is read whole by one task. A larger one is read line by line by many, with the same result.
 MAX_WHOLE_FILE_BYTES = 8 << 20
 
-# In a large file, a quoted field that runs on for longer than this is taken to lack its closing quote.
-MAX_RECORD_BYTES = 16 << 20
+# The endings of the files that Spark unpacks. Their size says little about that of their text.
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 
 def parse_csv_files(
-    spark: SparkSession,
-    path: str,
-    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
-    max_record_bytes: int = MAX_RECORD_BYTES,
+    spark: SparkSession, path: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES, extras: bool = False
 ) -> DataFrame:
     """The rows that ``deliveries.parse_files`` gives, for files of any size."""
     files.require_input(spark, path)
-    is_large = F.col("_metadata.file_size") > max_whole_file_bytes
-    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(~is_large)
-    small_files = texts.select(*_delivery(), F.col("value").alias("csv_text"))
-    parsed = deliveries.parse_files(small_files.unionByName(_empty_files(spark, path)), max_bytes_per_task=None)
-
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
-    if lines.isEmpty():
+    is_packed = F.col("_metadata.file_name").rlike(_COMPRESSED)
+    by_line = (F.col("_metadata.file_size") > max_whole_file_bytes) | is_packed
+    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+
+    small_files = texts.where(~by_line).select(*_delivery(), F.col("value").alias("csv_text"))
+    parsed = deliveries.parse_files(small_files.unionByName(_empty_files(path, lines, is_packed)), extras)
+    if lines.where(by_line).isEmpty():
         return parsed
-    numbered = lines.select(
-        *_delivery(),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("text"),
-    )
-    return parsed.unionByName(parse_lines(numbered, max_record_bytes))
-
+    return parsed.unionByName(parse_lines(_with_origin(lines.where(by_line)), extras))
 
-def read_csv_logs(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all accepted files as a raw log, with the ``file_name`` of each."""
-    records = parse_csv_files(spark, path).where("is_record")
-    return records.drop("file_id", "received_at", "refusal", "is_record")
 
+def read_csv_logs(spark: SparkSession, path: str, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """The records of all accepted files as a raw log, with their ``file_name`` and any ``extra_columns``."""
+    parsed = parse_csv_files(spark, path, extras=bool(extra_columns))
+    return deliveries.raw_records(parsed, ["file_name"], extra_columns)
 
-def stream_csv_files(spark: SparkSession, path: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
-    """A stream of deliveries, one for each file that appears.
 
-    A file must be complete when it does. It becomes one row, so load exports of gigabytes with
-    :func:`parse_csv_files` instead.
-    """
+def stream_csv_lines(spark: SparkSession, path: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
+    """The lines of each file that appears, for ``parse_lines``. A file must be complete when it does."""
     files.require_input(spark, path)
-    texts = file_stream_reader(spark, max_bytes_per_batch).text(path, wholetext=True, recursiveFileLookup=True)
-    return texts.select(*_delivery(), F.col("value").alias("csv_text"))
+    reader = file_stream_reader(spark, max_bytes_per_batch)
+    return _with_origin(reader.text(path, lineSep="\n", recursiveFileLookup=True))
+
+
+def _with_origin(lines: DataFrame) -> DataFrame:
+    split_start = F.col("_metadata.file_block_start").alias("split_start")
+    return lines.select(*_delivery(), split_start, F.col("value").alias("text"))
 
 
 def _delivery() -> list[Column]:
@@ -76,11 +71,11 @@ def _delivery_of(uri: Column, modified: Column) -> list[Column]:
     ]
 
 
-def _empty_files(spark: SparkSession, path: str) -> DataFrame:
-    """Deliveries for the files of zero bytes, which Spark lists but never scans."""
-    scanned = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+def _empty_files(path: str, lines: DataFrame, is_packed: Column) -> DataFrame:
+    """Deliveries for the files that give no row: those of zero bytes, which Spark skips, and packed empty texts."""
+    uri = F.col("_metadata.file_path").alias("uri")
+    with_bytes = lines.sparkSession.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    seen = with_bytes.where(~is_packed).select(uri).union(lines.where(is_packed).select(uri).distinct())
     location = F.regexp_replace("uri", r"\A\w+:/*", "").alias("location")
-    listed = literal_frame(spark, zip(scanned.inputFiles()), "uri string").select(location)
-    seen = scanned.select(F.col("_metadata.file_path").alias("uri")).select(location)
-    unseen = listed.join(seen, "location", "left_anti")
-    return unseen.select(*_delivery_of(F.col("location"), F.lit(None)), F.lit("").alias("csv_text"))
+    unseen = files.input_files(lines).select(location).join(seen.select(location), "location", "left_anti")
+    return materialize(unseen.select(*_delivery_of(F.col("location"), F.lit(None)), F.lit("").alias("csv_text")))

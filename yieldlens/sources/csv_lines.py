@@ -1,107 +1,153 @@
 """Parsing CSV files that are too large for one task, from their lines.
 
 Spark's own CSV reader binds columns by position and cannot split a file in which quoted fields hold line breaks.
-Here every step is spread over many tasks. A line is identified by its file, its ``block`` and a
-``line_no`` that rises within the block.
+Here every step is spread over many tasks, and the records are exactly those that ``csv_text.split_records`` finds
+in the whole text. A line is identified by its file, its ``block`` and a ``line_no`` that rises within the block.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from yieldlens.frames import union_all
 from yieldlens.functions import csv_text
 from yieldlens.operators.joins import join_lookup
-from yieldlens.operators.ordering import SLICE, running_sums
+from yieldlens.operators.ordering import SLICE, running_max
 from yieldlens.operators.reshaping import computed_once
 from yieldlens.schema import DELIVERY_COLUMNS
 from yieldlens.sources import deliveries
 from yieldlens.storage.scratch import materialize
 
 _PLACE = ("block", "line_no")
+# A compressed file is one split however long it is, so a split is cut into blocks of 2^20 lines.
+_LINE_BITS = 20
 
 
-def parse_lines(lines: DataFrame, max_record_bytes: int) -> DataFrame:
-    """The rows that ``deliveries.parse_files`` gives, from lines with their delivery, place and ``text``."""
+def parse_lines(lines: DataFrame, extras: bool = False) -> DataFrame:
+    """The rows that ``deliveries.parse_files`` gives, from the lines of a file scan in the order they are read.
+
+    A line has its delivery's columns, the ``split_start`` of its part of the file, and its ``text``.
+    """
+    numbered = lines.withColumn("line_no", F.monotonically_increasing_id())
+    block = F.struct("split_start", F.shiftright("line_no", _LINE_BITS).alias("part"))
     # Storing the lines makes all later steps agree on their numbers.
-    stored = materialize(lines.withColumn("odd_quotes", csv_text.occurrences(F.col("text"), '"') % 2))
-    records = _records(stored, max_record_bytes)
-    layouts = materialize(_layouts(records))
-    accepted = layouts.where(F.col("refusal").isNull()).select("file_id", "header_place", "positions")
+    stored = materialize(numbered.withColumns({"block": block, **csv_text.quote_effects(F.col("text"))}))
+    records = _records(stored)
+    layouts = materialize(_layouts(records, extras))
+    has_records = F.col("refusal").isNull() & (F.col("records") > 1)
+    accepted = layouts.where(has_records).drop("file_name", "received_at", "records")
     body = (
         join_lookup(records.where(F.col("record") != ""), accepted, ["file_id"])
         .where(F.struct(*_PLACE) > F.col("header_place"))
         .transform(computed_once, {"fields": csv_text.split_fields(F.col("record"))})
-        .select(*DELIVERY_COLUMNS, F.lit(True).alias("is_record"), "fields", "positions")
+        .withColumn("is_record", F.lit(True))
+        .drop(*_PLACE, "header_place", "record")
     )
-    one_per_file = layouts.select(*DELIVERY_COLUMNS, "refusal", F.lit(False).alias("is_record"))
-    return one_per_file.unionByName(deliveries.with_log_columns(body), allowMissingColumns=True)
+    without_records = layouts.where(~has_records).select(*DELIVERY_COLUMNS, "refusal", F.lit(False).alias("is_record"))
+    return without_records.unionByName(deliveries.with_log_columns(body, extras), allowMissingColumns=True)
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Each ``record`` with its place; an empty line gives an empty one.
+
+    Only the files in which some line could leave a field open are shuffled.
+    """
+    wrapping_files = materialize(lines.where("opens").select("file_id").distinct())
+    parts = [lines]
+    if not wrapping_files.isEmpty():
+        marked = materialize(_with_open_ends(join_lookup(lines, wrapping_files, ["file_id"], "left_semi")))
+        wraps = F.col("starts_open") | F.col("ends_open")
+        plain_files = join_lookup(lines, wrapping_files, ["file_id"], "left_anti")
+        parts = [plain_files, marked.where(~wraps), _joined(marked.where(wraps))]
+    text = F.col("text")
+    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return union_all(part.select(*DELIVERY_COLUMNS, *_PLACE, record.alias("record")) for part in parts)
 
 
-def _records(lines: DataFrame, max_record_bytes: int) -> DataFrame:
-    """Each ``record`` with its place. It is empty for an empty line, and null if its quote is never closed.
+def _with_open_ends(lines: DataFrame) -> DataFrame:
+    """Add whether each line ``starts_open`` and ``ends_open``, that is, inside a quoted field.
 
-    A record that runs over several lines begins and ends in lines with an odd number of quotes. Only the files
-    that have such lines are shuffled.
+    A block acts on that state just as a line does. So each block is first run from both possible states, and only
+    those two outcomes per block are carried through the file.
     """
-    odd = F.col("odd_quotes")
-    wrapping_files = materialize(lines.where(odd == 1).select("file_id").distinct())
-    if wrapping_files.isEmpty():
-        return _one_record_per_line(lines)
-
-    suspect = join_lookup(lines, wrapping_files, ["file_id"], "left_semi").withColumn(SLICE, F.col("block"))
-    counted = running_sums(suspect, ["line_no"], {"odd_lines": odd}, by=["file_id"])
-    wrap = F.when((odd == 1) | (F.col("odd_lines") % 2 == 1), F.ceil(F.col("odd_lines") / 2))
-    marked = materialize(counted.withColumn("wrap", wrap))
-    return union_all(
-        [
-            _one_record_per_line(join_lookup(lines, wrapping_files, ["file_id"], "left_anti")),
-            _one_record_per_line(marked.where(F.col("wrap").isNull())),
-            _records_of_wraps(marked.where(F.col("wrap").isNotNull()), max_record_bytes),
-        ]
+    in_block = Window.partitionBy("file_id", "block").orderBy("line_no")
+    in_file = Window.partitionBy("file_id").orderBy("block")
+    # The lines that cannot close a field change nothing, and one row stands for all of them.
+    telling = lines.withColumn("line_no", F.when(F.col("can_close"), F.col("line_no")).otherwise(-1))
+    outcomes = (
+        telling.select("file_id", *_PLACE, "opens", "keeps_open", "can_close")
+        .distinct()
+        .transform(_with_state, in_block, {"opens": F.lit(False), "keeps_open": F.lit(True)})
+        .groupBy("file_id", "block")
+        .agg(
+            *[F.max_by(name, "line_no").alias(name) for name in ("opens", "keeps_open")],
+            F.max(F.when(F.col("can_close"), F.struct(*_PLACE))).alias("last_closing"),
+        )
+    )
+    blocks = _with_state(outcomes, in_file, {"ends_open": F.lit(False)}).select(
+        "file_id",
+        "block",
+        F.lag("ends_open", default=False).over(in_file).alias("block_starts_open"),
+        F.max("last_closing").over(Window.partitionBy("file_id")).alias("last_closing"),
+    )
+    # A quote that nothing closes is an ordinary character, so no field is open after the last closing line.
+    place, last_closing, block_starts_open = F.struct(*_PLACE), F.col("last_closing"), F.col("block_starts_open")
+    return (
+        lines.join(blocks, ["file_id", "block"])
+        .transform(_with_state, in_block, {"ends_open": block_starts_open})
+        .withColumn("starts_open", F.coalesce(F.lag("ends_open").over(in_block), block_starts_open))
+        .withColumn("starts_open", F.col("starts_open") & (place <= last_closing))
+        .withColumn("ends_open", F.col("ends_open") & (place < last_closing))
     )
 
 
-def _one_record_per_line(lines: DataFrame) -> DataFrame:
-    text = F.col("text")
-    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.select(*DELIVERY_COLUMNS, *_PLACE, record.alias("record"))
+def _with_state(steps: DataFrame, order: WindowSpec, first_states: dict[str, Column]) -> DataFrame:
+    """For each named state before the first step, add whether a field is open after each step.
+
+    A step either sets the state whatever it was, or flips it, or leaves it. The state is therefore the last one
+    set, flipped as often as steps have flipped it since.
+    """
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    opens, keeps_open, flipped = F.col("opens"), F.col("keeps_open"), F.col("flipped")
+    return (
+        steps.withColumn("flipped", F.count_if(opens & ~keeps_open).over(so_far) % 2 == 1)
+        .withColumn("set", F.last(F.when(opens == keeps_open, opens != flipped), ignorenulls=True).over(so_far))
+        .withColumns({name: F.coalesce("set", first) != flipped for name, first in first_states.items()})
+        .drop("flipped", "set")
+    )
 
 
-def _records_of_wraps(lines: DataFrame, max_record_bytes: int) -> DataFrame:
-    """Join the lines of each ``wrap``. They hold several records if the odd quotes were ordinary characters."""
-    size = F.sum(F.octet_length("text") + 1).over(Window.partitionBy("file_id", "wrap"))
-    line = F.when(F.col("size") <= max_record_bytes, F.struct(*_PLACE, "text"))
-    text = F.array_join(F.sort_array(F.collect_list(line))["text"], "\n")
+def _joined(lines: DataFrame) -> DataFrame:
+    """The ``text`` and the place of each record that runs over several of the lines."""
+    start = F.when(~F.col("starts_open"), F.struct(*_PLACE))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct(*_PLACE, "text")))["text"], "\n")
     return (
-        lines.withColumn("size", size)
-        .groupBy(*DELIVERY_COLUMNS, "wrap")
-        .agg(F.min(F.struct(*_PLACE)).alias("start"), csv_text.split_records(text).alias("records"))
-        .select(*DELIVERY_COLUMNS, "start.*", F.posexplode_outer("records").alias("offset", "record"))
-        .withColumn("line_no", F.col("line_no") + F.col("offset"))
-        .drop("offset")
+        running_max(lines.withColumns({"start": start, SLICE: F.col("block")}), ["line_no"], "start", by=["file_id"])
+        .groupBy(*DELIVERY_COLUMNS, "start")
+        .agg(text.alias("text"))
+        .select("*", "start.*")
     )
 
 
-def _layouts(records: DataFrame) -> DataFrame:
-    """Each file's ``refusal``, its ``header_place`` and the ``positions`` of the log columns."""
-    record, header = csv_text.without_byte_order_mark(F.col("record")), F.col("header")
+def _layouts(records: DataFrame, extras: bool) -> DataFrame:
+    """Each file's ``refusal``, its number of ``records``, its ``header_place`` and the positions of its columns."""
+    record, header = F.col("record"), F.col("header")
     blocks = records.groupBy(*DELIVERY_COLUMNS, "block").agg(
         F.min(F.when(record != "", F.col("line_no"))).alias("line_no"),
-        F.max(csv_text.field_count(F.col("record"))).alias("width"),
-        F.some(F.col("record").isNull()).alias("has_open_quote"),
+        F.max(csv_text.field_count(record)).alias("width"),
+        F.count_if(record != "").alias("records"),
     )
     outlines = materialize(
         blocks.groupBy(*DELIVERY_COLUMNS).agg(
             F.min(F.when(F.col("line_no").isNotNull(), F.struct(*_PLACE))).alias("header_place"),
             F.max("width").alias("width"),
-            F.some("has_open_quote").alias("has_open_quote"),
+            F.sum("records").alias("records"),
         )
     )
     first_records = join_lookup(records, outlines.select("file_id", "header_place.*"), ["file_id", *_PLACE])
     headers = first_records.select("file_id", deliveries.header_names(record).alias("header"))
-    refusal = F.when(F.col("has_open_quote"), "a quoted field is never closed").otherwise(
-        deliveries.refusal(header, header.isNull(), F.col("width") > F.size(header))
-    )
-    return outlines.join(headers, "file_id", "left").withColumns(
-        {"refusal": refusal, "positions": deliveries.column_positions(header)}
+    refusal = deliveries.refusal(header, header.isNull(), F.col("width") > F.size(header))
+    return (
+        outlines.join(headers, "file_id", "left")
+        .withColumns({"refusal": refusal, **deliveries.column_positions(header, extras)})
+        .drop("width", "header")
     )

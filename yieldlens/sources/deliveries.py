@@ -1,30 +1,25 @@
 """CSV exports held in a table, one *delivery* per row: ``file_id``, ``file_name`` and the whole ``csv_text``.
 
-Each file is read by its own header. The ten log columns may stand in any order, other columns are dropped,
-and of repeated names the first counts. A file is *refused*, and gives no records, if it lacks one of the ten
-or has a record with more fields than its header.
+Each file is read by its own header. The ten log columns may stand in any order, and of repeated names the first
+counts. Other columns are dropped, unless they are asked for as the map ``extras``. A file is *refused*, and gives
+no records, if it lacks one of the ten or has a record with more fields than its header.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yieldlens.defaults import MISSING_TOKENS
 from yieldlens.functions import csv_text
 from yieldlens.functions.parsing import null_if_missing
 from yieldlens.operators.reshaping import computed_once
-from yieldlens.schema import CSV_HEADERS, LOG_COLUMNS, require_columns
-
-# The records of a longer text are dealt out to other tasks. Shorter texts are not shuffled.
-MAX_BYTES_PER_TASK = 16 << 20
-
-
-def missing_headers(header: Column) -> Column:
-    """The required names that an array of header names lacks."""
-    return F.array_except(F.lit(list(CSV_HEADERS)), header)
+from yieldlens.schema import CSV_HEADERS, DELIVERY_COLUMNS, LOG_COLUMNS, require_columns
 
 
 def refusal(header: Column, is_empty: Column, has_wide_record: Column) -> Column:
     """Why a file is refused, naming any missing column; null if it is accepted."""
-    missing = missing_headers(header)
+    missing = F.array_except(F.lit(list(CSV_HEADERS)), header)
     return (
         F.when(is_empty, "the file is empty")
         .when(F.size(missing) > 0, F.concat(F.lit("missing columns: "), F.array_join(missing, ", ")))
@@ -37,13 +32,23 @@ def header_names(record: Column) -> Column:
     return F.transform(csv_text.split_fields(record), csv_text.unquote)
 
 
-def column_positions(header: Column) -> Column:
-    """Where each of the ten log columns stands in the header, counted from 0."""
-    return F.transform(F.lit(list(CSV_HEADERS)), lambda name: F.array_position(header, name).cast("int") - 1)
+def column_positions(header: Column, extras: bool) -> dict[str, Column]:
+    """Where columns stand in the header, from 0: the ten as ``positions``, and others by name if asked for."""
+
+    def positions(names: Column) -> Column:
+        return F.transform(names, lambda name: F.array_position(header, name).cast("int") - 1)
 
+    others = F.array_except(header, F.lit([*CSV_HEADERS, ""]))
+    located = {"positions": positions(F.lit(list(CSV_HEADERS)))}
+    return located | {"extras": F.map_from_arrays(others, positions(others))} if extras else located
 
-def with_log_columns(records: DataFrame) -> DataFrame:
-    """Replace the arrays ``fields`` and ``positions`` with the ten text columns of a raw log."""
+
+def with_log_columns(records: DataFrame, extras: bool) -> DataFrame:
+    """Replace the array ``fields`` and the :func:`column_positions` with the text columns of a raw log."""
+    if extras:
+        values = F.transform_values("extras", lambda _, position: csv_text.unquote(F.get("fields", position)))
+        present = F.transform_values(values, lambda _, value: F.when(~value.isin(*MISSING_TOKENS), value))
+        records = records.withColumn("extras", present)
     picked = {name: F.expr(f"get(fields, get(positions, {i}))") for i, name in enumerate(LOG_COLUMNS)}
     return (
         records.withColumns(picked)
@@ -68,47 +73,41 @@ def inspect_files(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def refused_files(deliveries: DataFrame) -> DataFrame:
-    """The refused deliveries, without their text, with the ``refusal`` and the ``missing_columns``."""
-    refused = inspect_files(deliveries).where(F.col("refusal").isNotNull())
-    return refused.withColumn("missing_columns", missing_headers(F.col("header"))).drop("csv_text", "header")
-
-
-def parse_files(deliveries: DataFrame, max_bytes_per_task: int | None = MAX_BYTES_PER_TASK) -> DataFrame:
+def parse_files(deliveries: DataFrame, extras: bool = False) -> DataFrame:
     """One row per record, with its delivery's columns other than the text, and the ten raw log columns.
 
     So that every file can be accounted for, one without records gives a row in which ``is_record`` is false.
-    ``refusal`` tells a refused file from a bare header. If no text can be long, set ``max_bytes_per_task``
-    to None, which saves the scan that looks for long ones.
+    ``refusal`` tells a refused file from a bare header. ``extras`` adds a map from the file's other non-empty
+    header names to the record's values. The texts are scanned once and not shuffled.
     """
-    if max_bytes_per_task is None:
-        records = _split_into_records(deliveries)
-    else:
-        is_long = F.octet_length("csv_text") > max_bytes_per_task
-        dealt_out = _split_into_records(deliveries.where(is_long)).repartition("record_no")
-        records = _split_into_records(deliveries.where(~is_long)).unionByName(dealt_out)
+    records = F.when(F.col("refusal").isNull(), csv_text.split_records(F.col("csv_text")))
     return (
-        computed_once(records, {"fields": csv_text.split_fields(F.col("record"))})
-        .withColumn("is_record", F.col("record_no").isNotNull())
-        .drop("record_no", "record")
-        .transform(with_log_columns)
+        inspect_files(deliveries)
+        .transform(computed_once, {"records": records, **column_positions(F.col("header"), extras)})
+        .withColumn("record", F.explode_outer(F.slice("records", 2, F.size("records"))))
+        .drop("csv_text", "header", "records")
+        .transform(computed_once, {"fields": csv_text.split_fields(F.col("record"))})
+        .withColumn("is_record", F.col("record").isNotNull())
+        .drop("record")
+        .transform(with_log_columns, extras)
     )
 
 
-def read_logs(deliveries: DataFrame, max_bytes_per_task: int | None = MAX_BYTES_PER_TASK) -> DataFrame:
-    """The records of all accepted files as a raw log with ``file_id``.
+def raw_records(parsed: DataFrame, carried: Sequence[str], extra_columns: Sequence[str] = ()) -> DataFrame:
+    """The raw log in parsed files, between the ``carried`` columns and a column for each named extra."""
+    extras = [F.try_element_at("extras", F.lit(name)).alias(name) for name in extra_columns]
+    return parsed.where("is_record").select(*carried, *LOG_COLUMNS, *extras)
 
-    Missing tokens and absent trailing fields are null. All other text is unchanged.
-    """
-    return parse_files(deliveries, max_bytes_per_task).where("is_record").select("file_id", *LOG_COLUMNS)
 
+def refused_files(parsed: DataFrame) -> DataFrame:
+    """The refused deliveries among parsed files, with the ``refusal`` and the ``missing_columns`` that it names."""
+    missing = F.filter(F.lit(list(CSV_HEADERS)), lambda name: F.col("refusal").contains(name))
+    return parsed.dropna(subset="refusal").select(*DELIVERY_COLUMNS, "refusal", missing.alias("missing_columns"))
 
-def _split_into_records(deliveries: DataFrame) -> DataFrame:
-    records = F.when(F.col("refusal").isNull(), csv_text.split_records(F.col("csv_text")))
-    after_header = F.slice("records", 2, F.size("records"))
-    return (
-        inspect_files(deliveries)
-        .transform(computed_once, {"records": records, "positions": column_positions(F.col("header"))})
-        .select("*", F.posexplode_outer(after_header).alias("record_no", "record"))
-        .drop("csv_text", "header", "records")
-    )
+
+def read_logs(deliveries: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """The records of all accepted files as a raw log with ``file_id``, and with any ``extra_columns`` by header name.
+
+    Missing tokens, absent trailing fields and extra columns that a file lacks are null. Other text is unchanged.
+    """
+    return raw_records(parse_files(deliveries, bool(extra_columns)), ["file_id"], extra_columns)

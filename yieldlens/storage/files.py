@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -34,6 +34,20 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of all files at or below the path."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def input_files(df: DataFrame) -> DataFrame:
+    """The ``uri`` of every file in Spark's listing of a scan, which stays in the JVM however long it is."""
+    spark = df.sparkSession
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(df._jdf.inputFiles())
+    paths = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(paths.toDF(), spark).toDF("uri")
+
+
 def make_temporary_folder(spark: SparkSession, location: str) -> None:
     """Create a folder that did not exist before and have it removed when the application ends."""
     file_system, path = _make_new_folder(spark, location)

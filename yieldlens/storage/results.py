@@ -1,6 +1,6 @@
 """Writing sets of result tables, each to a folder of its name."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from functools import partial
@@ -42,7 +42,9 @@ def concurrently(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> di
         return {name: future.result() for name, future in running.items()}
 
 
-def write_table(df: DataFrame, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
+def write_table(
+    df: DataFrame, folder: str, name: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Store ``df`` as ``folder/name`` in place of an earlier table of that name, and return what is stored.
 
     Nothing else in ``folder`` is touched, and a folder of that name that Spark did not write is an error.
@@ -55,7 +57,7 @@ def write_table(df: DataFrame, folder: str, name: str, file_format: str = "parqu
     spark = df.sparkSession
     if files.exists(spark, files.join(path, "*")) and not files.exists(spark, files.join(path, _SPARK_FILES)):
         raise FileExistsError(f"{path} is not a table and will not be replaced")
-    df.write.save(path, format=file_format, mode="overwrite", **options)
+    df.write.save(path, format=file_format, mode="overwrite", partitionBy=list(partition_by) or None, **options)
     return spark.read.load(path, format=file_format, schema=df.schema, **options)
 
 

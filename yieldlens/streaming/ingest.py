@@ -8,8 +8,9 @@ from yieldlens.operators.cleaning import COUNTERS, clean_logs, rejected_rows, va
 from yieldlens.operators.errors import Taxonomy, classify_runs
 from yieldlens.plans.intake import file_accounts, kept_records
 from yieldlens.schema import CLEAN_LOG_SCHEMA, DELIVERY_SCHEMA, FEED_SCHEMA, LOG_COLUMNS, MESSAGE_SCHEMA
+from yieldlens.sources.csv_lines import parse_lines
 from yieldlens.sources.deliveries import parse_files
-from yieldlens.storage.scratch import cached
+from yieldlens.storage.scratch import cached, temporary_tables
 from yieldlens.streaming.jobs import FeedJob, StreamJob
 
 
@@ -41,6 +42,17 @@ class FileIngest(StreamJob):
         )
 
 
+class FolderIngest(FileIngest):
+    """A :class:`FileIngest` of files on disk, from ``stream_csv_lines``, so that no file has to fit into a row."""
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    @temporary_tables()
+    def store(self, batch: DataFrame, commit: int) -> None:
+        super().store(validate(parse_lines(batch), self.rules), commit)
+
+
 class MessageIngest(FeedJob):
     """Stores each live message once: cleaned and classified, or in ``quarantine`` with its reason."""
 
