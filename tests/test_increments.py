@@ -1,10 +1,13 @@
 """Stored tables come out the same however the increments are cut, ordered, repeated or interrupted."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import HEADER, assert_matches_sql, at, csv_of, fail, feed_of, raw_log_of, rows, run
+from tests.support import HEADER, assert_matches_sql, at, csv_of, fail, feed_of, raw_log_of, rows, run, setting
 from yieldlens.frames import literal_frame
+from yieldlens.operators.joins import MAX_BROADCAST_BYTES
 from yieldlens.plans.feed_merges import DailyRates, DeviceStatus
 from yieldlens.plans.file_reloads import CurrentFiles, file_revisions
 from yieldlens.plans.increments import split_by_arrival
@@ -47,6 +50,18 @@ def test_a_late_record_changes_the_counts_but_not_the_status(spark, tmp_path):
     assert rows(status.read()) == [("D1", "Scan", 4, 1, at(days=5), "PASS")]
 
 
+def test_an_increment_is_merged_without_reading_the_stored_table(spark, tmp_path):
+    status = DeviceStatus(spark, str(tmp_path))
+    status.load_archive(raw_log_of(spark, [run(device_id=f"D{i}") for i in range(3)]))
+    with patch.object(status.table, "_scan", wraps=status.table._scan) as scans:
+        status.merge(feed_of(spark, [(1, at(days=9), fail(ts=at(days=9)))]))
+    assert "snapshot" not in str(scans.call_args_list)
+    expected = [("D0", 1, "PASS"), ("D1", 2, "FAIL"), ("D2", 1, "PASS")]
+    assert rows(status.read(), "device_id", "total", "last_result") == expected
+    with setting(spark, MAX_BROADCAST_BYTES, "0"):
+        assert rows(status.read(), "device_id", "total", "last_result") == expected
+
+
 @pytest.mark.parametrize("order", [(0, 1), (1, 0)])
 def test_each_name_keeps_its_latest_accepted_delivery(spark, tmp_path, order):
     old, new = csv_of([run(device_id="old")] * 2), csv_of([run(device_id="new")])

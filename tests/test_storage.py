@@ -5,8 +5,8 @@ import pytest
 
 from tests.support import at, log_of, rows, run
 from yieldlens.frames import literal_frame
-from yieldlens.storage import scratch
-from yieldlens.storage.results import FORMAT_OPTIONS, row_counts, write_table, write_tables
+from yieldlens.storage import files, scratch
+from yieldlens.storage.results import FORMAT_OPTIONS, concurrently, row_counts, write_table, write_tables
 from yieldlens.storage.tables import AppendTable, KeyedTable
 
 SCHEMA = "key string, value int"
@@ -40,6 +40,19 @@ def test_intermediate_data_goes_to_the_configured_folder(spark):
     assert all(spark.conf.get(scratch.CHECKPOINT_DIR) in path for path in stored.inputFiles())
 
 
+def test_temporary_tables_go_with_their_block_and_its_result_with_the_next(spark):
+    def is_stored(df) -> bool:
+        return files.exists(spark, df.inputFiles()[0])
+
+    earlier = scratch.materialize(spark.range(1))
+    with scratch.temporary_tables():
+        with scratch.temporary_tables():
+            (step,) = concurrently(spark, {"step": lambda: scratch.materialize(earlier)}).values()
+            result = scratch.materialize(step, outlive=True)
+        assert [is_stored(df) for df in (earlier, step, result)] == [True, False, True]
+    assert [is_stored(df) for df in (earlier, result)] == [True, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR):
@@ -77,3 +90,12 @@ def test_commits_replace_and_clear_keys(spark, tmp_path, max_changes):
         assert rows(table.upsert(literal_frame(spark, changes, SCHEMA), number, keys)) == changes
         assert rows(table.read()) == expected
     assert rows(table.read(before=2)) == commits[1][2]
+
+
+def test_a_large_table_is_not_rewritten_for_small_changes_and_a_reader_sees_new_commits(spark, tmp_path):
+    writer, reader = (KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_changes=1) for _ in range(2))
+    writer.upsert(spark.range(5000).selectExpr("md5(string(id)) AS key", "0 AS value"), 0)
+    for number in (9, 10, 250):
+        writer.upsert(literal_frame(spark, [("a", number)], SCHEMA), number)
+        assert rows(reader.read().where("value > 0")) == [("a", number)]
+    assert len(list(tmp_path.glob("*snapshot"))) == 1

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order of arrival, and across stops and restarts."""
 
+import itertools
 import random
 import shutil
 
@@ -7,8 +8,9 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
-from tests.support import assert_matches_sql, at, fail, feed_of, rows, run, sql_result
+from tests.support import assert_matches_sql, at, fail, feed_of, rows, run, sql_result, stream_of
 from yieldlens.queries.inputs import clean_log
 from yieldlens.schema import FEED_SCHEMA, FILES_SCHEMA
 from yieldlens.sources.parquet import stream_table
@@ -90,15 +92,46 @@ def test_shuffled_arrival_with_a_crash_and_a_restart(spark, data_root, tmp_path,
         assert rows(job.records.read(), "file_id", "ts") == sorted(kept.select("file_id, ts").fetchall())
 
 
-@pytest.mark.parametrize("kind", [monitors.DailyRateMonitor, monitors.CategoryMonitor])
-def test_a_delivery_horizon_bounds_the_state_and_still_counts_old_records(spark, tmp_path, kind):
-    batches = [range(0, 100), range(90, 200), range(190, 300)]
-    job = kind(spark, str(tmp_path), delivery_horizon="1 day")
-    for hours in batches:
-        messages = feed_of(spark, [(hour, at(days=60, hours=hour), fail()) for hour in hours])
-        messages.write.parquet(str(tmp_path / "log_feed.parquet"), mode="append")
-        query = job.start(stream_table(spark, str(tmp_path), "log_feed", FEED_SCHEMA))
-        query.awaitTermination()
-    assert set(rows(job.read(), "failures")) == {(300,)}
-    assert max(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"]) < 60
+@pytest.mark.parametrize("name", ["stream_device_alerts", "stream_failure_bursts", "stream_retest_tracking"])
+def test_a_micro_batch_with_very_late_rows_reads_no_more_as_the_history_grows(spark, tmp_path, monkeypatch, name):
+    rng, message_ids, rows_read = random.Random(1), itertools.count(), []
+    job = JOBS[name](spark, str(tmp_path / "output"))
+    read_parquet = DataFrameReader.parquet
+
+    def counting_reader(reader, *paths):
+        stored = read_parquet(reader, *paths)
+        own_files = [uri for uri in stored.inputFiles() if job.folder in uri]
+        rows_read[-1] += sum(pq.read_metadata(uri).num_rows for uri in own_files)
+        return stored
+
+    def runs_of(day: int) -> list[dict]:
+        """Made up: eight runs of the day's own device, and eight of a unit that is tested every day."""
+        return [
+            outcome(device_id=device, ts=at(days=day, minutes=rng.randrange(240)))
+            for device in ("CHECK", f"D{day}")
+            for outcome in [run, *[fail] * 7]
+        ]
+
+    monkeypatch.setattr(DataFrameReader, "parquet", counting_reader)
+    for batch in range(4):
+        records = [record for day in range(8 * batch, 8 * batch + 8) for record in runs_of(day)] + runs_of(2)[::4]
+        feed = feed_of(spark, [(next(message_ids), at(days=99), record) for record in records])
+        feed.coalesce(1).write.parquet(str(tmp_path / "log_feed.parquet"), mode="append")
+        rows_read.append(0)
+        job.start(stream_table(spark, str(tmp_path), "log_feed", FEED_SCHEMA)).awaitTermination()
+    assert 0 < rows_read[3] <= 1.1 * rows_read[1]
+    assert_matches_sql(job.read(), name, tmp_path, allow_empty=False)
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
+
+
+def test_a_streak_over_many_days_is_extended_closed_split_and_withdrawn(spark, tmp_path):
+    job = trackers.DeviceAlerts(spark, str(tmp_path))
+    steps = [
+        ([(0, run), (10, fail), (30, fail)], []),
+        ([(20, fail), (30, fail), (40, fail)], [(10, 4, True)]),
+        ([(90, run), (15, run)], [(20, 3, False)]),
+        ([(35, run)], []),
+    ]
+    for arrivals, alerts in steps:
+        feed = feed_of(spark, [(day, at(days=99), outcome(ts=at(days=day))) for day, outcome in arrivals])
+        assert rows(job.catch_up(stream_of(feed, tmp_path)), "first_message_id", "failures", "is_open") == alerts

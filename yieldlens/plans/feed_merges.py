@@ -13,7 +13,6 @@ from yieldlens.functions.outcomes import failure_rate_pct
 from yieldlens.functions.times import hour_number
 from yieldlens.operators.cleaning import STANDARD_RULES, CleaningRules, clean_logs
 from yieldlens.operators.devices import DEVICE_TEST, device_status, merge_device_status
-from yieldlens.operators.reshaping import shared
 from yieldlens.operators.trends import daily_failure_rate
 from yieldlens.storage import files
 from yieldlens.storage.tables import AppendTable, KeyedTable
@@ -28,7 +27,8 @@ class FeedMerge(ABC):
     """A stored summary of the archive and the feed. Subclasses say how records are summed up.
 
     The new messages of an increment are first committed to ``messages``. The summary then takes in every
-    commit that it lacks, under the number of the last, so a stop between the two steps loses nothing.
+    commit that it lacks, under the number of the last, so a stop between the two steps loses nothing. Only the
+    increment moves: its summary is stored by key, and is combined with the earlier rows of its keys when read.
     """
 
     name: str
@@ -37,7 +37,7 @@ class FeedMerge(ABC):
 
     def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = STANDARD_RULES):
         self.rules = rules
-        self.table = KeyedTable(spark, files.join(folder, self.name), self.schema, self.keys)
+        self.table = KeyedTable(spark, files.join(folder, self.name), self.schema, self.keys, combine=self.combine)
         self.messages = AppendTable(spark, files.join(folder, f"{self.name}_messages"), _RECORDED_SCHEMA)
 
     @abstractmethod
@@ -75,11 +75,7 @@ class FeedMerge(ABC):
 
     def _apply_recorded_messages(self) -> None:
         pending = self.messages.read(since=self.table.next_commit())
-        if pending.isEmpty():
-            return
-        news = shared(self.summarize(pending, from_feed=True))
-        stored = self.table.read().join(news, list(self.keys), "left_semi")
-        self.table.upsert(self.combine(stored.unionByName(news)), self.messages.commits()[-1])
+        self.table.upsert(self.summarize(pending, from_feed=True), self.messages.commits()[-1])
 
 
 class DailyRates(FeedMerge):

@@ -6,7 +6,8 @@ Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yieldlens.frames import literal_frame
+from yieldlens.operators.joins import is_small, join_lookup
 from yieldlens.storage import files
 
 _FOLDER_NAME = re.compile(r"commit=(\d+)-(\d+)-(changes|snapshot)$")
@@ -37,6 +39,7 @@ class _CommittedTable:
         self.spark = spark
         self.path = path
         self._stored_schema = StructType.fromDDL(schema)
+        self._known: dict[int, _Commit] = {}
 
     def commits(self) -> list[int]:
         """The numbers of the complete commits, ascending."""
@@ -47,65 +50,91 @@ class _CommittedTable:
         return max(self.commits(), default=-1) + 1
 
     def _complete(self, before: int | None = None) -> list[_Commit]:
-        markers = files.glob(self.spark, files.join(self.path, f"commit=*{_COMPLETE}"))
+        # Only the last commit can be repeated, so earlier ones that are known are not looked up again.
+        pattern = f"commit={_numbers_from(max(self._known, default=0))}*{_COMPLETE}"
+        markers = files.glob(self.spark, files.join(self.path, pattern))
         attempts = sorted(_Commit.at(marker.removesuffix(_COMPLETE)) for marker in markers)
-        latest = {attempt.number: attempt for attempt in attempts}
-        return [commit for commit in latest.values() if before is None or commit.number < before]
+        self._known = self._known | {attempt.number: attempt for attempt in attempts}
+        return [commit for commit in self._known.values() if before is None or commit.number < before]
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> _Commit:
+    def _write(self, rows: DataFrame, number: int, kind: str, partition_by: str | None = None) -> _Commit:
         if number < self.next_commit() - 1:
             raise ValueError(f"{self.path} is past commit {number}; has the checkpoint of its job been lost?")
         prefix = files.join(self.path, f"commit={number:010d}")
         earlier = [_Commit.at(folder).attempt for folder in files.glob(self.spark, f"{prefix}-*")]
         folder = f"{prefix}-{max(earlier, default=-1) + 1}-{kind}"
         writer = rows.select(*self._stored_schema.names).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(folder, partitionBy=partition_by)
         return _Commit.at(folder)
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        """The rows of the commits, each with the number of its ``commit``."""
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in folders of the table, each with the number of its ``commit``."""
         schema = StructType(list(self._stored_schema)).add("commit", "string")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*[c.folder for c in commits]) if commits else literal_frame(self.spark, [], schema)
+        rows = reader.parquet(*folders) if folders else literal_frame(self.spark, [], schema)
         return rows.withColumn("commit", F.substring_index("commit", "-", 1).cast("bigint"))
 
 
 class AppendTable(_CommittedTable):
-    """A table to which each commit adds rows."""
+    """A table to which each commit adds rows, in a folder for each value of ``partition_by`` if that is given."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
+        super().__init__(spark, path, schema)
+        self.partition_by = partition_by
+        self._partition_folders = cache(lambda commit: files.glob(spark, files.join(commit.folder, "*=*")))
 
     def append(self, rows: DataFrame, commit: int) -> DataFrame:
         """Store ``rows`` as the given commit and return them as stored."""
-        return self._scan([self._write(rows, commit, "changes")]).drop("commit")
+        return self._scan([self._write(rows, commit, "changes", self.partition_by).folder]).drop("commit")
 
-    def read(self, since: int = 0, before: int | None = None) -> DataFrame:
-        """The rows of all commits, or of those from ``since`` up to but excluding ``before``."""
-        return self._scan([c for c in self._complete(before) if c.number >= since]).drop("commit")
+    def read(self, since: int = 0, before: int | None = None, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows of the commits from ``since`` up to but excluding ``before``, in all or some ``partitions``."""
+        commits = [commit for commit in self._complete(before) if commit.number >= since]
+        folders = [commit.folder for commit in commits]
+        if self.partition_by:
+            folders = [folder for commit in commits for folder in self._partition_folders(commit)]
+        if partitions is not None:
+            folders = [folder for folder in folders if int(folder.rpartition("=")[2]) in partitions]
+        return self._scan(folders).drop("commit")
 
 
 class KeyedTable(_CommittedTable):
-    """A table in which each commit replaces the rows of some keys. Keys are never null.
+    """A table in which each commit replaces the rows of some keys, or adds to them. Keys are never null.
 
-    A commit writes only the keys that change, and reading takes every key from the last commit that has
-    it. After ``max_changes`` such commits the whole table is written anew, which keeps reading cheap.
+    A commit writes only the keys that change and reads nothing. Reading takes every key from the last commit that
+    has it or, given ``combine``, applies that to its rows from all commits. The whole table is written anew once
+    at least ``max_changes`` commits together are as large as the last such snapshot, so that the rewriting stays
+    in proportion to the changes.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_changes: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        max_changes: int = 16,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ):
         super().__init__(spark, path, f"{schema}, is_tombstone boolean")
         self.keys = list(keys)
         self.columns = self._stored_schema.names[:-1]
         self.max_changes = max_changes
+        self.combine = combine
+        self._size = cache(partial(files.size, spark))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a commit."""
         return self._resolve(self._live(before))
 
     def upsert(self, rows: DataFrame, commit: int, cleared: DataFrame | None = None) -> DataFrame:
-        """Put ``rows`` in place of the stored rows with the same keys, and return them as stored.
+        """Put ``rows`` in place of the stored rows with the same keys, or combine them, and return them as stored.
 
         The keys in ``cleared`` lose their stored rows even if ``rows`` has none for them.
         """
+        if self.combine and cleared is not None:
+            raise ValueError("a table that combines its commits cannot clear keys")
         changes = rows.select(*self.columns, F.lit(False).alias("is_tombstone"))
         earlier = self._live(commit)
         if earlier and cleared is not None:
@@ -113,8 +142,10 @@ class KeyedTable(_CommittedTable):
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         written = self._write(changes, commit, "changes" if earlier else "snapshot")
         if len(earlier) >= self.max_changes:
-            whole = self._resolve([*earlier, written])
-            self._write(whole.withColumn("is_tombstone", F.lit(False)), commit, "snapshot")
+            snapshot_size, *change_sizes = (self._size(live.folder) for live in [*earlier, written])
+            if sum(change_sizes) >= snapshot_size:
+                whole = self._resolve([*earlier, written])
+                self._write(whole.withColumn("is_tombstone", F.lit(False)), commit, "snapshot")
         return self._resolve([written])
 
     def _live(self, before: int | None) -> list[_Commit]:
@@ -123,9 +154,22 @@ class KeyedTable(_CommittedTable):
         return commits[max((i for i, commit in enumerate(commits) if commit.is_snapshot), default=0) :]
 
     def _resolve(self, live: Sequence[_Commit]) -> DataFrame:
-        rows = self._scan(live).where(~F.col("is_tombstone"))
-        if len(live) > 1:
-            changed = self._scan(live[1:]).groupBy(*self.keys).agg(F.max("commit").alias("last_commit"))
+        folders = [commit.folder for commit in live]
+        rows = self._scan(folders).where(~F.col("is_tombstone"))
+        if len(live) <= 1:
+            return rows.select(*self.columns)
+        changed = self._scan(folders[1:]).groupBy(*self.keys).agg(F.max("commit").alias("last_commit"))
+        if not self.combine:
             is_current = F.col("last_commit").isNull() | (F.col("commit") == F.col("last_commit"))
-            rows = rows.join(changed, self.keys, "left").where(is_current)
-        return rows.select(*self.columns)
+            return join_lookup(rows, changed, self.keys, "left").where(is_current).select(*self.columns)
+        if not is_small(changed):
+            return self.combine(rows).select(*self.columns)
+        untouched, touched = (join_lookup(rows, changed, self.keys, how) for how in ("left_anti", "left_semi"))
+        return untouched.select(*self.columns).union(self.combine(touched).select(*self.columns))
+
+
+def _numbers_from(first: int) -> str:
+    """A glob for the beginnings of the ten-digit numbers from ``first`` on."""
+    digits = f"{first:010d}"
+    larger = [f"{digits[:place]}[{int(digit) + 1}-9]" for place, digit in enumerate(digits) if digit != "9"]
+    return "{" + ",".join([digits, *larger]) + "}"

@@ -5,10 +5,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yieldlens.functions.times import period_number
 from yieldlens.operators.cleaning import STANDARD_RULES, CleaningRules
 from yieldlens.storage import files
 from yieldlens.storage.tables import AppendTable, KeyedTable
@@ -78,30 +76,12 @@ class StreamJob(ABC):
 class FeedJob(StreamJob):
     """A job on the live feed, which delivers each message at least once.
 
-    By default every message id is remembered, so the result is exact in any order of arrival. If the
-    collector guarantees that no message reaches the stream more than some time after a newer one, pass that
-    as ``delivery_horizon``, like ``"3 days"``: older ids are then forgotten, which bounds the state. Either
-    way a record counts however late its own ``ts`` is.
+    The result is exact in any order of arrival, and a record counts however late it is.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        rules: CleaningRules = STANDARD_RULES,
-        delivery_horizon: str | None = None,
-    ):
-        super().__init__(spark, folder, rules)
-        self.delivery_horizon = delivery_horizon
-
     def first_deliveries(self, messages: DataFrame, *columns: str) -> DataFrame:
-        """Each message once, as ``message_id`` and the given columns; only these are shuffled."""
-        if self.delivery_horizon is None:
-            return messages.select("message_id", *columns).dropDuplicates(["message_id"])
-        # A watermark needs a time with a zone. UTC has no skipped or repeated hours.
-        arrival = F.timestamp_seconds(period_number(F.col("received_at"), 1)).alias("_arrival")
-        marked = messages.select("message_id", *columns, arrival).withWatermark("_arrival", self.delivery_horizon)
-        return marked.dropDuplicatesWithinWatermark(["message_id"]).drop("_arrival")
+        """Each message once, as ``message_id`` and the given columns. The stream remembers every id, on disk."""
+        return messages.select("message_id", *columns).dropDuplicates(["message_id"])
 
 
 @contextmanager

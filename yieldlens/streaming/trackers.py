@@ -1,63 +1,91 @@
 """Live results that depend on the order of runs, which a late record can change after the fact.
 
 The history is kept in a table and not in one state value per key, which a check unit or a mixed lot would
-outgrow. Each micro-batch works out the result again for the keys that it touches and replaces their rows.
+outgrow. Each micro-batch reads only the days around its own runs, and replaces only the rows that change.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlens.functions.times import hour_number
+from yieldlens.functions.outcomes import is_failure
 from yieldlens.operators import sequences
 from yieldlens.operators.cleaning import clean_logs
 from yieldlens.operators.devices import DEVICE_TEST
 from yieldlens.operators.errors import extract_failures
 from yieldlens.operators.joins import join_lookup
 from yieldlens.operators.reshaping import where_present
-from yieldlens.storage.scratch import cached
+from yieldlens.storage import files
+from yieldlens.storage.scratch import materialize, temporary_tables
+from yieldlens.streaming.history import RunHistory, day_number
 from yieldlens.streaming.jobs import FeedJob
 
 
 class DeviceAlerts(FeedJob):
-    """Alerts on devices that fail several runs in a row. A late pass can split or withdraw an alert."""
+    """Alerts on devices that fail several runs in a row. A late pass can split or withdraw an alert.
+
+    The stream's state holds each device's number of failures, the days on which it ran, and those on which it
+    passed. A new run can change only the streaks between the last day with a pass before it and the first after
+    it, so only those days are read, and only for devices with enough failures.
+    """
 
     name = "device_alerts"
 
     def __init__(self, spark: SparkSession, folder: str, min_length: int = 3, **settings):
         super().__init__(spark, folder, **settings)
         self.min_length = min_length
-        self.runs = self.append_table(
-            "device_alert_runs", "message_id bigint, device_id string, ts timestamp_ntz, result string"
-        )
+        run = "message_id bigint, device_id string, ts timestamp_ntz, result string"
+        self.runs = RunHistory(spark, files.join(folder, "device_alert_runs"), run, ["device_id"])
         self.alerts = self.keyed_table(
             self.name,
             "device_id string, first_message_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, "
             "failures bigint, is_open boolean",
-            "device_id",
+            "first_message_id",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         runs = where_present(clean_logs(stream, self.rules), "device_id")
-        return self.first_deliveries(runs, "device_id", "ts", "result")
+        # Redeliveries may raise the count, which only rules devices out. They are dropped when runs are looked up.
+        devices = runs.groupBy("device_id").agg(
+            F.count_if(is_failure()).alias("failures"),
+            F.collect_set(day_number()).alias("days"),
+            F.collect_set(F.when(~is_failure(), day_number())).alias("pass_days"),
+        )
+        suspects = devices.where(F.col("failures") >= self.min_length)
+        return runs.select("message_id", "device_id", "ts", "result").unionByName(suspects, allowMissingColumns=True)
 
+    @temporary_tables()
     def store(self, batch: DataFrame, commit: int) -> None:
-        new_runs = self.runs.append(batch, commit)
-        history = self.runs.read(before=commit + 1)
-        # Most devices have too few failures ever to have had an alert, and their runs need no sorting.
-        failures = extract_failures(history).groupBy("device_id").count()
-        with _touched(failures.where(F.col("count") >= self.min_length).drop("count"), new_runs) as suspects:
-            runs = join_lookup(history, suspects, ["device_id"], "left_semi")
-            self.alerts.upsert(sequences.failure_streaks(runs, self.min_length), commit, cleared=suspects)
+        rows = materialize(batch)
+        suspects = rows.where(F.col("message_id").isNull()).select("device_id", "days", "pass_days")
+        stored = self.runs.append(where_present(rows, "message_id"), commit)
+        new_runs = join_lookup(stored, suspects.select("device_id"), ["device_id"], "left_semi")
+        if commit == 0:
+            self.alerts.upsert(self._streaks(new_runs), commit)
+            return
+
+        touched = new_runs.select("device_id", "day").distinct().join(suspects, "device_id")
+        in_reach = touched.select("device_id", F.explode(_days_between_passes()).alias("day")).distinct()
+        old_runs = materialize(self.runs.lookup(materialize(in_reach), before=commit))
+        # Streaks that the ends of these days cut off come out the same both times, and so count as unchanged.
+        now, before = self._streaks(old_runs.unionByName(new_runs)), self._streaks(old_runs)
+        signed = now.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+        changes = materialize(signed.groupBy(now.columns).agg(F.sum("sign").alias("sign")))
+        self.alerts.upsert(changes.where("sign > 0"), commit, cleared=changes.where("sign < 0"))
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
+    def _streaks(self, runs: DataFrame) -> DataFrame:
+        return sequences.failure_streaks(runs.distinct(), self.min_length)
+
 
 class FailureBursts(FeedJob):
-    """Bursts of a batch's failures that follow each other closely. A late failure can join two bursts."""
+    """Bursts of a batch's failures that follow each other closely. A late failure can join two bursts.
+
+    The stream keeps one row per batch and period current, without reading any. Reading joins them into bursts.
+    """
 
     name = "failure_bursts"
 
@@ -73,11 +101,10 @@ class FailureBursts(FeedJob):
         self.gap_minutes = gap_minutes
         self.min_size = min_size
         schema = (
-            "batch_id string, first_ts timestamp_ntz, last_ts timestamp_ntz, failures bigint, "
+            "batch_id string, period bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, failures bigint, "
             "max_temperature double"
         )
-        self.spans = self.keyed_table("failure_spans", f"{schema}, period bigint", "batch_id", "period")
-        self.bursts = self.keyed_table(self.name, schema, "batch_id")
+        self.spans = self.keyed_table("failure_spans", schema, "batch_id", "period")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         failures = extract_failures(clean_logs(stream, self.rules))
@@ -85,14 +112,10 @@ class FailureBursts(FeedJob):
         return sequences.failure_spans(unique, self.gap_minutes)
 
     def store(self, batch: DataFrame, commit: int) -> None:
-        touched = self.spans.upsert(batch, commit).select("batch_id").distinct()
-        spans = self.spans.read(before=commit + 1).join(touched, "batch_id", "left_semi")
-        bursts = sequences.failure_bursts(spans, self.gap_minutes, self.min_size)
-        # Bursts only grow, so a batch that had some still has, and no key needs clearing.
-        self.bursts.upsert(bursts, commit)
+        self.spans.upsert(batch, commit)
 
     def read(self) -> DataFrame:
-        return self.bursts.read()
+        return sequences.failure_bursts(self.spans.read(), self.gap_minutes, self.min_size)
 
 
 class RetestTracker(FeedJob):
@@ -106,35 +129,40 @@ class RetestTracker(FeedJob):
         super().__init__(spark, folder, **settings)
         self.within_hours = within_hours
         run = "message_id bigint, device_id string, test_name string, ts timestamp_ntz"
-        self.runs = self.append_table("retest_runs", f"{run}, result string, hour bigint")
+        self.runs = RunHistory(spark, files.join(folder, "retest_runs"), f"{run}, result string", DEVICE_TEST)
         self.retests = self.keyed_table(
             self.name, f"{run}, retest_message_id bigint, retest_result string, wait_seconds bigint", "message_id"
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        runs = where_present(clean_logs(stream, self.rules), *DEVICE_TEST)
-        return self.first_deliveries(runs, *DEVICE_TEST, "ts", "result").withColumn("hour", hour_number(F.col("ts")))
+        # Redeliveries are dropped when runs are looked up, so the stream itself keeps no state.
+        return where_present(clean_logs(stream, self.rules), *DEVICE_TEST)
 
+    @temporary_tables()
     def store(self, batch: DataFrame, commit: int) -> None:
-        new_runs = self.runs.append(batch, commit)
-        first, last = new_runs.agg(F.min("hour"), F.max("hour")).first()
-        if first is None:
-            return
         # A new run can change only the failures in the wait before it, whose retests lie in the wait after it.
-        in_reach = F.col("hour").between(first - self.within_hours, last + self.within_hours)
-        recent = self.runs.read(before=commit + 1).where(in_reach)
-        with _touched(extract_failures(recent).select(*DEVICE_TEST).distinct(), new_runs) as failing:
-            runs = join_lookup(recent, failing, DEVICE_TEST, "left_semi")
-            matched = sequences.failures_with_retests(runs, self.within_hours)
-            self.retests.upsert(matched.where(hour_number(F.col("ts")) <= last), commit)
+        wait_days = math.ceil(self.within_hours / 24)
+        key_days = materialize(
+            self.runs.append(batch, commit)
+            .withColumn("offset", F.explode(F.sequence(F.lit(-wait_days), F.lit(wait_days))))
+            .groupBy(*DEVICE_TEST, (F.col("day") + F.col("offset")).alias("day"))
+            .agg((F.min("offset") <= 0).alias("may_change"))
+        )
+        nearby = materialize(self.runs.lookup(key_days, before=commit + 1))
+        failing = materialize(extract_failures(nearby).select(*DEVICE_TEST).distinct())
+        runs = join_lookup(nearby, failing, DEVICE_TEST, "left_semi").distinct()
+        matched = sequences.failures_with_retests(runs, self.within_hours).withColumn("day", day_number())
+        self.retests.upsert(matched.join(key_days.where("may_change"), [*DEVICE_TEST, "day"], "left_semi"), commit)
 
     def read(self) -> DataFrame:
         return self.retests.read()
 
 
-@contextmanager
-def _touched(keys: DataFrame, new_runs: DataFrame) -> Iterator[DataFrame]:
-    """Those of the distinct ``keys`` that have new runs, computed at once so that their size is known."""
-    with cached(keys.join(new_runs.select(keys.columns).distinct(), keys.columns, "left_semi")) as touched:
-        touched.count()
-        yield touched
+def _days_between_passes() -> Column:
+    """Those of a device's ``days`` from the last of its ``pass_days`` before ``day`` to the first after it."""
+    first = F.array_max(F.filter("pass_days", lambda passed: passed < F.col("day")))
+    last = F.array_min(F.filter("pass_days", lambda passed: passed > F.col("day")))
+    days = F.sort_array("days")
+    start = F.coalesce(F.array_position(days, first), F.lit(1)).cast("int")
+    end = F.coalesce(F.array_position(days, last), F.size(days)).cast("int")
+    return F.slice(days, start, end - start + 1)
