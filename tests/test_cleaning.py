@@ -108,9 +108,9 @@ def test_cleaning_a_clean_log_changes_nothing(spark):
 @pytest.mark.parametrize(
     "column, rescued, still_invalid",
     [
-        ("voltage", {"1.045V": 1.045, "950 mV": 0.95, "1043": 1.043}, ["9999", "2.001", "1,07", "1 MV", "3 V"]),
+        ("voltage", {"1.045V": 1.045, "999 mV": 0.999, "1043": 1.043}, ["999", "9999", "2.001", "1,07", "1 MV", "3 V"]),
         ("temperature", {"65.5°C": 65.5, "149°F": 65, "423.15 K": 150}, ["300", "1.2f", "-273.1", "°C"]),
-        ("frequency", {"2.6 GHz": 2.6, "2600": 2.6, "2.4e9Hz": 2.4}, ["0", "5.01", "2.6 V", "inf"]),
+        ("frequency", {"2.6 GHz": 2.6, "2600": 2.6, "2.4e9Hz": 2.4}, ["0", "999", "5.01", "2.6 V", "inf"]),
         ("execution_time", {"120.5ms": 120.5, "1.5 s": 1500}, ["65535", "1.5d", "1 min", None]),
     ],
 )

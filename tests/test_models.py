@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, at, fail, log_of, rows, run, runs, sql_result
 from yieldlens.models import clusters, forecast, odds, thresholds
 from yieldlens.models.categories import CategoryModel
+from yieldlens.models.logistic import fit_logistic
 from yieldlens.models.risk import RiskModel
 from yieldlens.operators.errors import classify_failures
 from yieldlens.queries import learning
@@ -180,3 +181,11 @@ def test_the_forecast_ignores_incidents_and_the_held_out_days(spark):
     assert_same_rows(forecast.failure_rate_forecast(spoiled).drop("failures"), found.drop("failures"))
     ahead = forecast.failure_rate_forecast(log, horizon_days=2, held_out_days=0)
     assert rows(ahead, "date", "total") == [(at(days=30).date(), 0), (at(days=31).date(), 0)]
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit_logistic(np.ones((1, 1)), np.array([100]), np.array([1]), np.zeros(1), np.zeros(1), max_steps=2)
+    failures = log_of(spark, [fail(temperature=float(degrees)) for degrees in range(100)])
+    with pytest.raises(RuntimeError, match="did not converge"):
+        clusters.failure_mode_clusters(failures, max_iterations=1)

@@ -16,12 +16,11 @@ from yieldlens.storage.scratch import materialize
 
 # Fitting stops when no centre moves by more than this many standard deviations.
 _TOLERANCE = 0.005
-_MAX_ITERATIONS = 200
 _MAX_ATTEMPTS = 20
 
 
 def failure_mode_clusters(
-    log: DataFrame, k: int = 4, features: Sequence[str] = CONDITIONS, seed: int = 0
+    log: DataFrame, k: int = 4, features: Sequence[str] = CONDITIONS, seed: int = 0, max_iterations: int = 200
 ) -> DataFrame:
     """Group the failures by k-means on their standardised conditions, largest cluster first.
 
@@ -31,7 +30,7 @@ def failure_mode_clusters(
     failures = materialize(extract_failures(log).select(*features))
     clusters = _few_points(failures, k)
     if clusters is None:
-        clusters = _k_means(failures, k, seed)
+        clusters = _k_means(failures, k, seed, max_iterations)
     by_size = sorted(clusters, key=lambda cluster: (-cluster[-1], *cluster))
     schema = f"cluster_no int, {', '.join(f'{name} double' for name in features)}, failures bigint"
     return literal_frame(log.sparkSession, [(no, *cluster) for no, cluster in enumerate(by_size, 1)], schema)
@@ -45,7 +44,7 @@ def _few_points(failures: DataFrame, k: int) -> list[tuple] | None:
     return points if len(points) <= k else None
 
 
-def _k_means(failures: DataFrame, k: int, seed: int) -> list[tuple]:
+def _k_means(failures: DataFrame, k: int, seed: int, max_iterations: int) -> list[tuple]:
     """``k`` rows of a centre and its number of members, none of which is zero."""
     features = failures.columns
     mean, scale = failures.agg(
@@ -56,8 +55,10 @@ def _k_means(failures: DataFrame, k: int, seed: int) -> list[tuple]:
 
     # k-means can leave a cluster empty. Another start mends that.
     for attempt in range(_MAX_ATTEMPTS):
-        learner = KMeans(k=k, seed=seed + attempt, initSteps=2 + attempt, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS)
+        learner = KMeans(k=k, seed=seed + attempt, initSteps=2 + attempt, tol=_TOLERANCE, maxIter=max_iterations)
         model = learner.fit(points)
+        if model.summary.numIter >= max_iterations:
+            raise RuntimeError(f"k-means did not converge in {max_iterations} iterations")
         sizes = model.summary.clusterSizes
         if len(model.clusterCenters()) == k and all(sizes):
             centres = np.array(model.clusterCenters()) * scale + mean

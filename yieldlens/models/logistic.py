@@ -2,12 +2,16 @@
 
 import numpy as np
 
-_MAX_STEPS = 200
 _TOLERANCE = 1e-8
 
 
 def fit_logistic(
-    design: np.ndarray, total: np.ndarray, failures: np.ndarray, penalty: np.ndarray, prior: np.ndarray
+    design: np.ndarray,
+    total: np.ndarray,
+    failures: np.ndarray,
+    penalty: np.ndarray,
+    prior: np.ndarray,
+    max_steps: int = 200,
 ) -> np.ndarray:
     """The coefficients that minimise the log loss plus ``sum(penalty * (coefficients - prior)^2) / 2``.
 
@@ -20,7 +24,7 @@ def fit_logistic(
         return total @ np.logaddexp(0, log_odds) - failures @ log_odds + penalty @ (coefficients - prior) ** 2 / 2
 
     fitted = np.array(prior, dtype=float)
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         risk = np.exp(-np.logaddexp(0, -design @ fitted))
         gradient = design.T @ (total * risk - failures) + penalty * (fitted - prior)
         hessian = (design.T * (total * risk * (1 - risk))) @ design + np.diag(penalty)
@@ -29,5 +33,5 @@ def fit_logistic(
             step /= 2
         fitted -= step
         if np.abs(step).max() <= _TOLERANCE:
-            break
-    return fitted
+            return fitted
+    raise RuntimeError(f"the logistic fit did not converge in {max_steps} steps")

@@ -1,6 +1,7 @@
 """How temperature, voltage and frequency together change the odds of failure, test by test."""
 
 from collections.abc import Iterator, Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
@@ -105,7 +106,7 @@ def _loss_and_derivatives(runs: DataFrame, features: Sequence[str]) -> DataFrame
         .agg(
             F.sum(loss).alias("loss"),
             F.array(*[F.sum(residual * x) for x in design]).alias("gradient"),
-            F.array(*[F.sum(weight * (x * y)) for x in design for y in design]).alias("hessian"),
+            F.array(*[F.sum(weight * (x * y)) for x, y in combinations_with_replacement(design, 2)]).alias("upper"),
         )
     )
 
@@ -114,6 +115,8 @@ def _next_trial(test, penalty: np.ndarray) -> tuple:
     loss = test.loss + penalty @ test.trial**2 / 2
     if loss > test.best_loss:
         return test.test_name, (test.trial + test.best) / 2, test.best, test.best_loss, False
-    hessian = test.hessian.reshape(len(penalty), -1) + np.diag(penalty)
+    upper = np.zeros((len(penalty), len(penalty)))
+    upper[np.triu_indices_from(upper)] = test.upper
+    hessian = upper + np.triu(upper, 1).T + np.diag(penalty)
     step = np.linalg.solve(hessian, test.gradient + penalty * test.trial)
     return test.test_name, test.trial - step, test.trial, loss, np.abs(step).max() < _FINAL_STEP

@@ -1,6 +1,6 @@
 """Rescuing readings that a tester logged in another unit or with the unit written out."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +35,9 @@ UNITS = {
 # 300 may be kelvins or Fahrenheit, and none for duration, where 65535 is more likely a counter overflow.
 IMPLIED_UNITS = {"voltage": "mV", "frequency": "MHz"}
 
+# Bare numbers that testers write for a failed measurement: all nines, and the ends of common converter ranges.
+FAULT_VALUES = (999, 999.9, 999.99, 999.999, 4095, 9999, 32767, 65535)
+
 _NUMBER_WITH_UNIT = rf"\A\s*+({DECIMAL})\s*+(\S++)\s*+\z"
 
 # Enough for any sensor, and few enough to remove the noise that would push 423.15 K past 150 °C.
@@ -46,17 +49,18 @@ def standardize_units(
     limits: Limits = READING_LIMITS,
     units: Mapping[str, Mapping[str, Unit]] = UNITS,
     implied_units: Mapping[str, str] = IMPLIED_UNITS,
+    fault_values: Collection[float] = FAULT_VALUES,
 ) -> DataFrame:
     """Rewrite raw readings such as ``1045 mV``, ``149°F`` or a frequency of ``2600`` in the standard unit.
 
-    The result is still a raw log, to be cleaned as usual. Valid readings and unknown suffixes are left
-    alone. The added column ``converted`` notes each change, like ``voltage from mV``, and is null if there
-    is none.
+    The result is still a raw log, to be cleaned as usual. Valid readings, unknown suffixes and bare
+    ``fault_values`` are left alone. The added column ``converted`` notes each change, like ``voltage from mV``,
+    and is null if there is none.
     """
     require_columns(raw, READINGS)
     records, notes = raw, []
     for name, known in units.items():
-        records = _with_number_and_unit(records, name, known, implied_units.get(name), limits.get(name))
+        records = _with_number_and_unit(records, name, known, implied_units.get(name), limits.get(name), fault_values)
         number, unit = F.col(f"_{name}_number"), F.col(f"_{name}_unit")
         value = F.coalesce(*[F.when(unit == text, _convert(number, u)) for text, u in known.items()])
         is_known = unit.isin(*known)
@@ -72,13 +76,15 @@ def _with_number_and_unit(
     known: Mapping[str, Unit],
     implied: str | None,
     limits: tuple[float, float] | None,
+    fault_values: Collection[float],
 ) -> DataFrame:
     text, bare = F.col(name), F.col(f"_{name}_number")
     records = computed_once(records, {f"_{name}_number": parse_number(text)})
     number = F.coalesce(bare, parse_number(F.regexp_extract(text, _NUMBER_WITH_UNIT, 1)))
     unit = F.when(bare.isNull(), F.regexp_extract(text, _NUMBER_WITH_UNIT, 2))
     if implied and limits:
-        unit = unit.when(~bare.between(*limits) & _convert(bare, known[implied]).between(*limits), implied)
+        fits_implied = ~bare.between(*limits) & _convert(bare, known[implied]).between(*limits)
+        unit = unit.when(fits_implied & ~bare.isin(list(fault_values)), implied)
     return computed_once(records, {f"_{name}_number": number, f"_{name}_unit": unit})
 
 
