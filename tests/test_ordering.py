@@ -23,9 +23,9 @@ def many_slices(spark):
 
 def test_numbering_spreads_a_large_group_of_copies(spark):
     rng = random.Random(1)
-    others = [run(ts=at(seconds=rng.randrange(100)), device_id=rng.choice([None, "a", "B"])) for _ in range(900)]
-    records = rng.sample(others + [run(ts=at(seconds=50))] * 900, 1800)
-    numbered = trends.chronological_log(log_of(spark, records))
+    others = [run(ts=at(minutes=rng.randrange(999)), device_id=rng.choice([None, "a", "B"])) for _ in range(900)]
+    records = rng.sample(others + [run(ts=at(hours=5)), run(ts=at(hours=9))] * 450, 1800)
+    numbered = trends.chronological_log(log_of(spark, records), max_rows_per_task=200)
     expected = sorted(((r["ts"], r["device_id"]) for r in records), key=lambda r: (r[0], r[1] or ""))
     assert rows(numbered, "row_no", "ts", "device_id") == [(i, *row) for i, row in enumerate(expected)]
     assert max(spark.read.parquet(part).count() for part in numbered.inputFiles()) < 450

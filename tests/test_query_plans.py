@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, rows, setting
+from yieldlens.operators import rates
 from yieldlens.operators.joins import MAX_BROADCAST_BYTES, join_lookup
 from yieldlens.queries.catalogue import all_jobs
+from yieldlens.sources.deliveries import parse_files
+from yieldlens.sources.parquet import read_table
 from yieldlens.storage.scratch import materialize
 
 JOBS = all_jobs()
@@ -88,7 +91,62 @@ def test_only_a_small_lookup_is_broadcast_and_a_large_one_spreads_the_hot_key(sp
         with setting(spark, MAX_BROADCAST_BYTES, "0"), setting(spark, "spark.sql.adaptive.enabled", "false"):
             salted = join_lookup(runs, lookup, ["key"], "left")
             assert rows(salted) == rows(broadcast)
-            assert salted.where("key = 0").select(F.spark_partition_id()).distinct().count() > 4
+            assert salted.where("key = 0").select(F.spark_partition_id()).distinct().count() > 2
+            (copying,) = [node for node in executed_nodes(salted) if node.nodeName() == "Generate"]
+            # The hot key has 60% of the rows, which fill five of eight tasks. The other three are not copied.
+            assert copying.metrics().apply("numOutputRows").value() == 5 + 3
+
+
+def test_the_salts_of_a_hot_key_follow_the_number_of_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(MAX_BROADCAST_BYTES, 0)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 64)
+    runs = session.range(6400, numPartitions=64).selectExpr("int(id < 0) AS key")
+    salted = join_lookup(runs, materialize(session.range(2).toDF("key")), ["key"])
+    per_task = rows(salted.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(per_task) > 30 and sum(count for (count,) in per_task) == 6400
+
+
+def test_the_matrix_spreads_its_batches_without_broadcasts_or_adaptive_execution(spark, monkeypatch):
+    counts = spark.range(200).selectExpr("string(id) batch_id", "string(id % 5) test_name", "2L total", "1L failures")
+    expected = sorted((str(t), str(b), 50.0 if b % 5 == t else None) for t in range(5) for b in range(200))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with setting(spark, "spark.sql.adaptive.enabled", "false"):
+            matrix = rates.failure_matrix(counts)
+            assert matrix.select(F.spark_partition_id()).distinct().count() >= 4
+            assert rows(matrix, "test_name", "batch_id", "failure_pct") == expected
+    monkeypatch.setattr(rates, "_TESTS_PER_BLOCK", 2)
+    assert rows(rates.failure_matrix(counts), "test_name", "batch_id", "failure_pct") == expected
+
+
+def test_delivered_texts_are_scanned_once_and_not_shuffled(spark, data_dir):
+    names = [node.nodeName() for node in executed_nodes(parse_files(read_table(spark, data_dir, "log_files")))]
+    assert [name.split()[0] for name in names if re.search("Scan|Exchange", name)] == ["Scan"]
+
+
+@pytest.mark.parametrize(
+    "name, table, copies",
+    [
+        ("key_findings", "test_logs", 0),
+        ("pattern_analysis", "test_logs", 0),
+        ("chronological_log", "test_logs", 1),
+        ("write_report_tables", "test_logs", 1),
+        ("process_log_files", "log_files", 1),
+        ("read_logs", "log_files", 1),
+    ],
+)
+def test_jobs_that_store_tables_read_their_input_once_and_copy_it_at_most_once(
+    spark, data_dir, monkeypatch, name, table, copies
+):
+    written, frame = [], type(spark.range(0))
+    writer_of = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda df: written.append(df) or writer_of(df)))
+    monkeypatch.setattr(frame, "persist", None)
+    result = JOBS[name](spark, data_dir)
+    assert sum(any(table in uri for uri in df.inputFiles()) for df in [*written, result]) == 1
+    assert sum("temperature" in df.columns for df in written) == copies
 
 
 @pytest.mark.parametrize(

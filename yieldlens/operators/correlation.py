@@ -28,18 +28,28 @@ def feature_correlations(
     A reading with fewer than ``min_rows`` values is left out. If the reading or the outcome is constant,
     the correlation is null, not significant and Weak.
     """
+    coefficients = where_present(log, *by).groupBy(*by).agg(correlation_coefficients(features))
+    return describe_correlations(coefficients, by, min_rows, alpha)
+
+
+def correlation_coefficients(features: Sequence[str] = READINGS) -> Column:
+    """Aggregate: the array ``coefficients``, with each reading's number of values and its r with failure."""
     outcome = is_failure().cast("double")
 
     def figures(feature: str) -> dict[str, Column]:
         return {"n": F.count(feature), "r": pearson(F.col(feature), outcome)}
 
+    return per_feature(features, figures).alias("coefficients")
+
+
+def describe_correlations(
+    coefficients: DataFrame, by: Sequence[str] = (), min_rows: int = 10, alpha: float = 0.05
+) -> DataFrame:
+    """The rows of :func:`feature_correlations` from those of :func:`correlation_coefficients`."""
     r = F.col("r")
     strength = F.when(F.abs(r) > STRONG_ABOVE, "Strong").when(F.abs(r) > MODERATE_ABOVE, "Moderate")
     return (
-        where_present(log, *by)
-        .groupBy(*by)
-        .agg(per_feature(features, figures).alias("features"))
-        .select(*by, F.inline_outer("features"))
+        coefficients.select(*by, F.inline_outer("coefficients"))
         .where(F.col("n") >= min_rows)
         .withColumn("p_value", correlation_p_value(r, F.col("n")))
         .select(

@@ -82,30 +82,38 @@ def key_findings(
     """The four findings of the report, each with its subjects and a recommendation or an all-clear."""
     risky_ranges = _ranges_above_pooled(condition_rates, pooled, "temperature", temperature_factor)
     strong = correlations.where(F.col("strength") == "Strong")
+    names, lots = F.array_join("names", ", "), F.size("names")
     findings = [
         _finding(
             "test",
-            _subjects(worst_test, "test_name"),
-            found="%s fails more often than any other test; start the root cause analysis there.",
+            worst_test.agg(_names("test_name"), F.max("failure_rate_pct").alias("rate")),
+            found=F.format_string(
+                "%s fails more often than any other test, in %.2f%% of its runs; start the root cause analysis there.",
+                names,
+                "rate",
+            ),
             clear="There are no runs of any named test to rank.",
         ),
         _finding(
             "temperature",
-            _subjects(risky_ranges, "bin_label", order=F.col("bin_index")),
-            found=f"Runs at %s °C fail over {temperature_factor:g} times as often as usual; "
-            "review the thermal control in these ranges.",
+            risky_ranges.agg(_names("bin_label", order=F.col("bin_index"))),
+            found=F.format_string(
+                f"Runs at %s °C fail over {temperature_factor:g} times as often as usual; "
+                "review the thermal control in these ranges.",
+                names,
+            ),
             clear="No temperature range fails markedly more often than the log as a whole.",
         ),
         _finding(
             "batch",
-            _subjects(batch_scores.where("is_anomaly"), "batch_id"),
-            found="The failure rate is unusual for %s; look into how these lots were made and tested.",
+            batch_scores.where("is_anomaly").agg(_names("batch_id")),
+            found=F.format_string("The failure rate is unusual in %d of the lots; look into their production.", lots),
             clear="No batch has a failure rate that stands out from the others.",
         ),
         _finding(
             "correlation",
-            _subjects(strong, "feature", order=F.array_position(F.lit(list(READINGS)), F.col("feature"))),
-            found="Failure goes strongly with %s; watch these readings first.",
+            strong.agg(_names("feature", order=F.array_position(F.lit(list(READINGS)), F.col("feature")))),
+            found=F.format_string("Failure goes strongly with %s; watch these readings first.", names),
             clear="No reading goes strongly with failure.",
         ),
     ]
@@ -120,17 +128,17 @@ def _ranges_above_pooled(rates: DataFrame, pooled: DataFrame, feature: str, fact
     return with_summary(rates.where(F.col("feature") == feature), pooled).where(_is_above_pooled(factor))
 
 
-def _subjects(rows: DataFrame, name: str, order: Column | None = None) -> DataFrame:
-    """One row with the array ``names``, sorted by ``order`` and then by name."""
+def _names(name: str, order: Column | None = None) -> Column:
+    """Aggregate: the array ``names``, sorted by ``order`` and then by name."""
     entry = F.struct(F.lit(0) if order is None else order, F.col(name).alias("name"))
-    return rows.agg(F.sort_array(F.collect_list(entry))["name"].alias("names"))
+    return F.sort_array(F.collect_list(entry))["name"].alias("names")
 
 
-def _finding(topic: str, subjects: DataFrame, found: str, clear: str) -> DataFrame:
-    triggered, joined = F.size("names") > 0, F.array_join("names", ", ")
+def _finding(topic: str, subjects: DataFrame, found: Column, clear: str) -> DataFrame:
+    triggered = F.size("names") > 0
     return subjects.select(
         F.lit(topic).alias("topic"),
         triggered.alias("triggered"),
-        joined.alias("subjects"),
-        F.when(triggered, F.format_string(found, joined)).otherwise(clear).alias("message"),
+        F.array_join("names", ", ").alias("subjects"),
+        F.when(triggered, found).otherwise(clear).alias("message"),
     )

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yieldlens.operators.joins import broadcast_if_small, join_lookup
 from yieldlens.storage.scratch import materialize
 
 SLICE = "_slice"
@@ -28,18 +29,37 @@ def with_range_slices(df: DataFrame, order: Order) -> DataFrame:
     return df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
-def number_rows(df: DataFrame, order: Order, name: str = "row_no") -> DataFrame:
-    """Number the rows from 0, without gaps, in the given order. Tied rows take consecutive numbers."""
+def number_rows(df: DataFrame, order: Order, max_rows_per_task: int, name: str = "row_no") -> DataFrame:
+    """Number the rows from 0, without gaps, in the given order. Tied rows take consecutive numbers.
+
+    ``df`` has ``SLICE``, which is dropped, and should be stored. Its rows are counted per slice and then numbered
+    within their slice. Only slices of over ``max_rows_per_task`` rows are cut further, at sampled borders.
+    """
+    columns = [column for column in df.columns if column != SLICE]
+    is_crowded = F.col("rows_within") > max_rows_per_task
+    sparse_rows = F.sum(F.when(is_crowded, 0).otherwise(F.col("rows_within"))).over(Window.orderBy(SLICE))
+    offsets = materialize(slice_offsets(df, {"rows": F.lit(1)}).withColumn("sparse_before", sparse_rows))
+    in_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order)) - 1
+    numbered = df.join(broadcast_if_small(offsets.where(~is_crowded)), SLICE).select(
+        (F.col("rows_before") + in_slice).alias(name), *columns
+    )
+    if offsets.where(is_crowded).isEmpty():
+        return numbered
+    crowded = _with_sorted_position(join_lookup(df, offsets.where(is_crowded), [SLICE]), order)
+    return numbered.union(crowded.select((F.col("sparse_before") + F.col("position")).alias(name), *columns))
+
+
+def _with_sorted_position(df: DataFrame, order: Order) -> DataFrame:
     # A row's place in the stored input spreads a large group of ties over several slices. Unlike its place
     # in the output of a shuffle, it is the same when a lost task is repeated.
     placed = materialize(df).withColumn("_id", F.col("_metadata.row_index"))
     ordered = placed.repartitionByRange(*order, "_id").sortWithinPartitions(*order)
     stored = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()))
     sliced = stored.withColumn(SLICE, F.shiftright("_id", _POSITION_BITS))
-    starts = slice_offsets(sliced, {"rows": F.lit(1)})
-    position = F.col("rows_before") + F.col("_id") % (1 << _POSITION_BITS)
+    starts = slice_offsets(sliced, {"sorted": F.lit(1)})
+    position = F.col("sorted_before") + F.col("_id") % (1 << _POSITION_BITS)
     # There is one start per shuffle partition, whatever the number of rows.
-    return sliced.join(F.broadcast(starts), SLICE).select(position.alias(name), *df.columns)
+    return sliced.join(F.broadcast(starts), SLICE).withColumn("position", position)
 
 
 def slice_offsets(df: DataFrame, amounts: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
@@ -85,6 +105,27 @@ def running_max(df: DataFrame, order: Order, column: str, by: Sequence[str] = ()
     return df.join(carried, [*by, SLICE]).withColumn(column, F.greatest("_peak", so_far)).drop(SLICE, "_peak")
 
 
+def with_nearest_marks(df: DataFrame, order: Sequence[str], mark: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``previous`` and ``next``, the nearest ``mark`` in the group at or before and at or after each row.
+
+    A mark is null in most rows, and rises with the order where it is not. ``df`` has ``SLICE``, which is dropped,
+    and no nulls in ``by``. It is read twice.
+    """
+    group, in_slice = Window.partitionBy(*by), Window.partitionBy(*by, SLICE)
+    others = (Window.unboundedPreceding, -1)
+    carried = (
+        df.groupBy(*by, SLICE)
+        .agg(F.max(mark).alias("previous"), F.min(mark).alias("next"))
+        .withColumn("previous", F.max("previous").over(group.orderBy(SLICE).rowsBetween(*others)))
+        .withColumn("next", F.min("next").over(group.orderBy(F.desc(SLICE)).rowsBetween(*others)))
+    )
+    nearest = {
+        "previous": F.greatest("previous", F.max(mark).over(in_slice.orderBy(*order))),
+        "next": F.least("next", F.min(mark).over(in_slice.orderBy(*map(F.desc, order)))),
+    }
+    return df.join(carried, [*by, SLICE]).withColumns(nearest).drop(SLICE)
+
+
 def with_neighbours(df: DataFrame, order: Order, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add the structs ``previous`` and ``next``, holding ``columns`` of the adjacent rows of the group.
 

@@ -15,6 +15,7 @@ from yieldlens.frames import union_all
 from yieldlens.functions.bins import Bins
 from yieldlens.functions.numeric import exceeds, percentage
 from yieldlens.functions.outcomes import failure_pct, failure_rate_pct, is_failure
+from yieldlens.operators.joins import shuffle_partitions
 from yieldlens.operators.reshaping import per_feature, shared, where_present, with_summary
 from yieldlens.schema import FAIL, PASS, MissingColumnsError
 
@@ -136,26 +137,34 @@ def failure_patterns(
 
 
 def failure_matrix(runs: DataFrame) -> DataFrame:
-    """The unrounded failure percentage of every test in every batch. A pair never seen has null, not 0."""
-    keys = ["test_name", "batch_id"]
-    cells = shared(where_present(tally(runs, *keys), *keys))
-    tests, batches = (cells.select(key).distinct() for key in keys)
+    """The unrounded failure percentage of every test in every batch. A pair never seen has null, not 0.
 
-    # The test names reach the batches in blocks of bounded size; usually one block holds them all.
+    Each batch gathers its counts in a map and looks up every test name in it. The names come in blocks of bounded
+    size, usually one. A copy of each block goes to every *lane*, a hash of the batch, which spreads the batches.
+    """
+    keys, lanes = ["test_name", "batch_id"], shuffle_partitions(runs.sparkSession)
+    cells = shared(where_present(tally(runs, *keys), *keys))
+    tests = cells.select("test_name").distinct()
     blocks = tests.agg(F.ceil(F.count("*") / _TESTS_PER_BLOCK).alias("blocks"))
-    test_blocks = (
+    own_block = F.pmod(F.xxhash64("test_name"), "blocks")
+    names = (
         with_summary(tests, blocks)
-        .groupBy(F.pmod(F.xxhash64("test_name"), "blocks").alias("block"))
+        .groupBy(own_block.alias("block"))
         .agg(F.collect_list("test_name").alias("tests"))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     )
-    pairs = (
-        with_summary(batches, blocks)
-        .select("batch_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-        .join(test_blocks, "block")
-        .select(F.explode("tests").alias("test_name"), "batch_id")
+    entry = F.when(F.col("block") == own_block, F.struct("test_name", F.struct("total", "failures")))
+    found = F.try_element_at("counts", F.col("test_name"))
+    return (
+        with_summary(cells, blocks)
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .groupBy("batch_id", "block", F.pmod(F.hash("batch_id"), F.lit(lanes)).alias("lane"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("counts"))
+        .join(names, ["block", "lane"])
+        .withColumn("test_name", F.explode("tests"))
+        .select(*keys, *[F.coalesce(found[name], F.lit(0)).alias(name) for name in ("total", "failures")])
+        .withColumn("failure_pct", failure_pct())
     )
-    filled = pairs.join(cells, keys, "left").fillna(0, ["total", "failures"])
-    return filled.withColumn("failure_pct", failure_pct())
 
 
 def failure_heatmap(runs: DataFrame, batches: Sequence[str]) -> DataFrame:

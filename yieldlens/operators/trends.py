@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldlens.functions.numeric import exact, hundredths, round_half_even
-from yieldlens.functions.times import iso_year
-from yieldlens.operators.ordering import number_rows
+from yieldlens.functions.times import SECONDS_PER_HOUR, iso_year, period_number
+from yieldlens.operators.ordering import SLICE, number_rows
 from yieldlens.operators.rates import failure_rate_by, tally
 from yieldlens.operators.reshaping import per_feature, where_present
 from yieldlens.schema import ALL, READINGS
+from yieldlens.storage.scratch import materialize
 
 # Time first. The other columns make the order of simultaneous runs repeatable.
 CHRONOLOGICAL_ORDER = (
@@ -29,6 +30,8 @@ CHRONOLOGICAL_ORDER = (
     "execution_time",
 )
 
+_SECONDS_PER_YEAR = 365 * 24 * SECONDS_PER_HOUR
+
 
 def with_date(runs: DataFrame) -> DataFrame:
     """Add the calendar ``date`` of each run to a log. A tally by date is returned as it is."""
@@ -40,9 +43,16 @@ def with_week(runs: DataFrame) -> DataFrame:
     return with_date(runs).withColumns({"year": iso_year(F.col("date")), "week": F.weekofyear("date")})
 
 
-def chronological_log(log: DataFrame) -> DataFrame:
-    """The whole log with ``row_no``, its place in time order, counted from 0."""
-    return number_rows(log, CHRONOLOGICAL_ORDER)
+def chronological_log(log: DataFrame, max_rows_per_task: int = 20_000_000) -> DataFrame:
+    """The whole log with ``row_no``, its place in time order, counted from 0.
+
+    The log is stored once and numbered in slices of time. They last an hour, or less in a log so large that an
+    hour of a year's runs would take up over a tenth of ``max_rows_per_task``.
+    """
+    stored = materialize(log)
+    fitting_seconds = _SECONDS_PER_YEAR * max_rows_per_task // (10 * max(stored.count(), 1))
+    time_slice = period_number(F.col("ts"), min(max(fitting_seconds, 1), SECONDS_PER_HOUR))
+    return number_rows(stored.withColumn(SLICE, time_slice), CHRONOLOGICAL_ORDER, max_rows_per_task)
 
 
 def earliest_runs(log: DataFrame, n: int = 10) -> DataFrame:

@@ -1,5 +1,6 @@
 """The result tables of one clean log, derived from a few tallies that are each computed once."""
 
+import threading
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from yieldlens.defaults import BIN_EDGES, ERROR_TAXONOMY
 from yieldlens.operators import anomalies, correlation, errors, findings, rates, spikes, trends
+from yieldlens.plans.overview import overview
 from yieldlens.storage.results import concurrently
 from yieldlens.storage.scratch import materialize
 
@@ -27,13 +29,16 @@ class Analysis:
     """The error, pattern, anomaly and trend tables of a clean log.
 
     The properties are the intermediate results that several tables, charts and report sections share. Those that
-    take a pass over ``log`` are stored when they are first used. ``log`` itself should be a stored table, so that
-    each pass reads only the few columns that it needs.
+    take a pass over ``log`` are stored when they are first used, and the tallies and correlations share one. The
+    pattern and trend tables and the key findings need no other. For the rest ``log`` should be a stored table, so
+    that each pass reads only the few columns that it needs.
     """
 
     def __init__(self, log: DataFrame, taxonomy: errors.Taxonomy = ERROR_TAXONOMY):
         self.log = log
         self.taxonomy = taxonomy
+        self._overview: Tables = {}
+        self._overview_lock = threading.Lock()
 
     def prepare(self, *names: str) -> "Analysis":
         """Compute and store the named properties side by side, unless that has been done."""
@@ -58,7 +63,7 @@ class Analysis:
     @cached_property
     def batch_test_counts(self) -> DataFrame:
         """The tally behind all rates by batch or test."""
-        return materialize(rates.tally(self.log, "batch_id", "test_name"))
+        return self._from_overview("batches")
 
     @cached_property
     def device_scores(self) -> DataFrame:
@@ -68,17 +73,17 @@ class Analysis:
     @cached_property
     def daily_test_counts(self) -> DataFrame:
         """The tally behind all daily and weekly series."""
-        return materialize(rates.tally(trends.with_date(self.log), "date", "test_name"))
+        return self._from_overview("days")
 
     @cached_property
     def condition_rates(self) -> DataFrame:
         """The failure rate per range of each reading."""
-        return materialize(rates.failure_by_condition(rates.bin_readings(self.log)))
+        return materialize(rates.failure_by_condition(self._from_overview("ranges")))
 
     @cached_property
     def correlations(self) -> DataFrame:
         """Each reading's correlation with failure."""
-        return materialize(correlation.feature_correlations(self.log))
+        return materialize(correlation.describe_correlations(self._from_overview("coefficients")))
 
     @cached_property
     def patterns(self) -> DataFrame:
@@ -162,6 +167,11 @@ class Analysis:
         self.prepare(*SUMMARIES, "device_scores")
         return {**self.error_tables(), **self.pattern_tables(), **self.anomaly_tables(), **self.trend_tables()}
 
+    def _from_overview(self, name: str) -> DataFrame:
+        with self._overview_lock:
+            self._overview = self._overview or overview(self.log)
+        return self._overview[name]
+
 
 def analyze(log: DataFrame, taxonomy: errors.Taxonomy = ERROR_TAXONOMY) -> Tables:
     """Every result table of a clean log, by name. The log is computed only once."""

@@ -1,5 +1,7 @@
 """A stored report as plain text for a terminal or a message. The tables themselves remain the full report."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,18 +16,28 @@ _READING_ORDER = {
     "batch_comparison": ("failure_rate_pct", False),
 }
 
-_MAX_CELL_WIDTH = 160
-
 
 def digest(sections: Tables, rows_per_section: int = 10) -> str:
-    """The leading rows of every section under its title, saying where a table has more."""
-    return "\n\n".join(_section(name, table, rows_per_section) for name, table in sections.items())
+    """The time, the leading rows of every section under its title, saying where there are more, and all findings."""
+    parts = [f"Report of {datetime.now().astimezone():%Y-%m-%d %H:%M:%S %Z}"]
+    for name, table in sections.items():
+        body = _findings(table) if name == "key_findings" else _leading_rows(name, table, rows_per_section)
+        parts.append(f"{name.replace('_', ' ').upper()}\n{body}")
+    return "\n\n".join(parts)
 
 
-def _section(name: str, table: DataFrame, max_rows: int) -> str:
+def _leading_rows(name: str, table: DataFrame, max_rows: int) -> str:
     column, ascending = _READING_ORDER.get(name, (table.columns[0], True))
     leading = table.orderBy(F.asc(column) if ascending else F.desc(column), table.columns[0])
-    shown = leading.drop("subjects").limit(max_rows + 1).toPandas()
-    body = shown[:max_rows].to_string(index=False, max_colwidth=_MAX_CELL_WIDTH) if len(shown) else "none"
-    more = f"\n... continued in the table {name}" if len(shown) > max_rows else ""
-    return f"{name.replace('_', ' ').upper()}\n{body}{more}"
+    shown = leading.limit(max_rows + 1).toPandas()
+    body = shown[:max_rows].to_string(index=False) if len(shown) else "none"
+    return f"{body}\n... continued in the table {name}" if len(shown) > max_rows else body
+
+
+def _findings(table: DataFrame) -> str:
+    lines = []
+    for finding in table.orderBy("finding_no").collect():
+        lines.append(f"{finding.finding_no}. {finding.message}")
+        if finding.triggered and finding.subjects not in finding.message:
+            lines.append(f"   {finding.subjects}")
+    return "\n".join(lines)

@@ -15,6 +15,7 @@ from yieldlens.plans.intake import process_log_files, total_counters
 from yieldlens.plans.report import report_sections
 from yieldlens.storage import files
 from yieldlens.storage.results import concurrently, row_counts, write_tables
+from yieldlens.storage.scratch import temporary_tables
 
 # The tables that a run lists. The other stored ones are extracts of these or accounts of the input.
 MAIN_TABLES = (
@@ -49,6 +50,7 @@ class StoredRun(NamedTuple):
         return row_counts({name: self.tables[name] for name in MAIN_TABLES})
 
 
+@temporary_tables()
 def run_full_analysis(
     parsed: DataFrame,
     output_dir: str,

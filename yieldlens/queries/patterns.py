@@ -6,17 +6,19 @@ from pyspark.sql import functions as F
 from yieldlens.defaults import BIN_EDGES
 from yieldlens.operators import correlation, distributions, rates, segments
 from yieldlens.plans.analysis import Analysis
-from yieldlens.queries.inputs import binned_log, clean_log, output_folder, stored_clean_log
+from yieldlens.queries.inputs import binned_log, clean_log, output_folder
 from yieldlens.schema import READINGS
 from yieldlens.sources.parquet import read_table
 from yieldlens.storage.results import write_tables
+from yieldlens.storage.scratch import temporary_tables
 
 QUANTITY_EDGES = (0, 10, 20, 30, 40, 50)
 
 
+@temporary_tables()
 def pattern_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the failure rates along five dimensions and the correlations, and return the rates."""
-    log = stored_clean_log(spark, data_dir, "batch_id", "test_name", "result", *READINGS)
+    log = clean_log(spark, data_dir).select("batch_id", "test_name", "result", *READINGS)
     return write_tables(Analysis(log).pattern_tables(), output_folder(spark, output_dir))["pattern_analysis"]
 
 

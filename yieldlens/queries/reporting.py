@@ -13,7 +13,7 @@ from yieldlens.schema import LOG_COLUMNS, READINGS
 from yieldlens.sources.deliveries import parse_files
 from yieldlens.sources.parquet import read_table
 from yieldlens.storage.results import row_counts, write_tables
-from yieldlens.storage.scratch import materialize
+from yieldlens.storage.scratch import materialize, temporary_tables
 
 _TEMPERATURE_EDGES = {"temperature": BIN_EDGES["temperature"]}
 
@@ -25,17 +25,21 @@ def full_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None
     return run.inventory()
 
 
+@temporary_tables()
 def analyze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the archive's error, pattern, anomaly and trend tables, and count the rows of each."""
-    return row_counts(analysis.analyze(clean_log(spark, data_dir), taxonomy(spark, data_dir)))
+    tables = analysis.analyze(clean_log(spark, data_dir), taxonomy(spark, data_dir))
+    return materialize(row_counts(tables), outlive=True)
 
 
+@temporary_tables()
 def dashboard_datasets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one dataset for each of the ten charts, and return all their values."""
     results = analysis.Analysis(stored_clean_log(spark, data_dir, *LOG_COLUMNS), taxonomy(spark, data_dir))
     return union_all(write_tables(dashboard.chart_datasets(results), output_folder(spark, output_dir)).values())
 
 
+@temporary_tables()
 def write_report_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the twelve sections of the report in place of the last one, and return their sizes."""
     validated = materialize(cleaning.validate(raw_log(spark, data_dir)))
@@ -86,7 +90,8 @@ def rate_vs_group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.rate_vs_group_mean(rates.failure_patterns(counts, ranges, ["batch_id"]))
 
 
+@temporary_tables()
 def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """State what the log says about tests, temperature, batches and correlations, and what to do."""
-    log = stored_clean_log(spark, data_dir, "batch_id", "test_name", "result", *READINGS)
-    return report.key_findings(analysis.Analysis(log))
+    log = clean_log(spark, data_dir).select("batch_id", "test_name", "result", *READINGS)
+    return materialize(report.key_findings(analysis.Analysis(log)), outlive=True)

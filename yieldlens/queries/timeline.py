@@ -2,17 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yieldlens.operators import changepoints, rates, trends
+from yieldlens.operators import changepoints, trends
 from yieldlens.plans.analysis import Analysis
 from yieldlens.queries.inputs import clean_log, output_folder
 from yieldlens.storage.results import write_tables
-from yieldlens.storage.scratch import materialize
+from yieldlens.storage.scratch import temporary_tables
 
 
+@temporary_tables()
 def trend_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the daily, weekly and batch rates, and return the daily ones with their rolling means."""
-    counts = rates.tally(trends.with_date(clean_log(spark, data_dir)), "date", "batch_id", "test_name")
-    tables = Analysis(materialize(counts)).trend_tables()
+    tables = Analysis(clean_log(spark, data_dir).select("ts", "batch_id", "test_name", "result")).trend_tables()
     return write_tables(tables, output_folder(spark, output_dir))["trend_analysis"]
 
 
