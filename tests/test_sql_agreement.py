@@ -17,4 +17,24 @@ def test_job_agrees_with_its_sql(spark, data_dir, name):
 def test_key_findings_name_the_right_subjects(spark, data_dir):
     findings = reporting.key_findings(spark, data_dir)
     assert_matches_sql(findings.drop("message"), "finding_subjects", data_dir)
-    assert all(row.message and row.subjects in row.message for row in findings.collect())
+    assert all(row.message and (row.subjects in row.message) != (row.topic == "batch") for row in findings.collect())
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "clean_logs",
+        "device_status_upsert",
+        "extra_column_analysis",
+        "failure_matrix",
+        "pattern_analysis",
+        "similar_batches",
+        "stop_on_fail_savings",
+        "stream_device_alerts",
+        "tester_fault_recall",
+    ],
+)
+def test_job_agrees_with_its_sql_on_the_sample_with_nulls_and_repeats(spark, data_root, name):
+    if not (data_root / "odd").exists():
+        pytest.skip("the sample data has no folder 'odd'")
+    assert_matches_sql(JOBS[name](spark, str(data_root / "odd")), name, data_root / "odd", allow_empty=False)

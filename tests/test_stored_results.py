@@ -87,7 +87,7 @@ def test_standardizing_units_only_adds_rescued_records(spark, data_dir):
 @pytest.fixture(scope="module")
 def empty_data_dir(data_dir, tmp_path_factory):
     folder, database = tmp_path_factory.mktemp("empty"), duckdb_over(data_dir)
-    for name in ("test_logs", "log_files", "log_feed", "error_taxonomy", "reading_limits", "lineitem"):
+    for name in ("test_logs", "log_files", "log_feed", "error_taxonomy", "reading_limits", "tester_logs", "lineitem"):
         database.view(name).limit(0).write_parquet(str(folder / f"{name}.parquet"))
     return str(folder)
 

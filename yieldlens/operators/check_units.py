@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldlens.functions.times import SECONDS_PER_HOUR, hour_number, seconds_between
+from yieldlens.operators.devices import DEVICE_TEST
 from yieldlens.operators.joins import join_lookup
-from yieldlens.operators.ordering import SLICE, running_max
+from yieldlens.operators.ordering import SLICE, running_max, with_nearest_marks
 from yieldlens.operators.rates import failure_rate_by, tally
 from yieldlens.operators.reshaping import shared, where_present
+from yieldlens.schema import FAIL
 from yieldlens.storage.scratch import materialize
 
 UNCHECKED = "NONE"
@@ -39,3 +41,32 @@ def failure_rate_after_checks(log: DataFrame, units: DataFrame, valid_hours: int
         .withColumn("last_check", F.when(is_recent, F.col("check.verdict")).otherwise(UNCHECKED))
         .transform(failure_rate_by, "test_name", "last_check")
     )
+
+
+def runs_to_recall(log: DataFrame, units: DataFrame) -> DataFrame:
+    """Each product device's last run of a test, if the tester's check before or after it failed.
+
+    ``log`` is a stored clean log with ``run_id``, which orders runs of equal time, and ``tester_id``. A check is a
+    run of one of the ``units``, in any test and however long ago. ``check_run_id`` is the failed check, the earlier
+    if both failed. A later run on a sound tester, or on an unknown one, clears the device for that test.
+    """
+    order = ["ts", "run_id"]
+    marks = materialize(units.select("device_id"))
+    last_runs = (
+        join_lookup(where_present(log, *DEVICE_TEST), marks, ["device_id"], "left_anti")
+        .groupBy(*DEVICE_TEST)
+        .agg(F.max(F.struct(*order, "tester_id", "batch_id", "result")).alias("run"))
+        .select(*DEVICE_TEST, "run.*")
+    )
+    checks = join_lookup(log, marks, ["device_id"], "left_semi").select(
+        *order, "tester_id", F.struct(*order, "result").alias("check")
+    )
+    timeline = where_present(last_runs.unionByName(checks, allowMissingColumns=True), "tester_id")
+    sliced = materialize(timeline.withColumn(SLICE, hour_number(F.col("ts"))))
+    failed = [F.when(F.col(f"{side}.result") == FAIL, F.col(f"{side}.run_id")) for side in ("previous", "next")]
+    return (
+        with_nearest_marks(sliced, order, "check", by=["tester_id"])
+        .withColumn("check_run_id", F.coalesce(*failed))
+        .where(F.col("check").isNull() & F.col("check_run_id").isNotNull())
+        .select(*DEVICE_TEST, "batch_id", "run_id", "tester_id", "ts", "result", "check_run_id")
+    )

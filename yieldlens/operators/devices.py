@@ -15,7 +15,7 @@ from yieldlens.operators.errors import Taxonomy, classify_runs, extract_failures
 from yieldlens.operators.joins import join_lookup
 from yieldlens.operators.ordering import with_neighbours
 from yieldlens.operators.reshaping import where_present
-from yieldlens.schema import FAIL
+from yieldlens.schema import FAIL, IDENTIFIERS, LOG_COLUMNS
 from yieldlens.storage.scratch import materialize
 
 DEVICE_TEST = ("device_id", "test_name")
@@ -97,6 +97,38 @@ def error_code_persistence(log: DataFrame) -> DataFrame:
     )
 
 
+def stop_on_fail_savings(log: DataFrame) -> DataFrame:
+    """Per test, the time saved if a device's testing in a batch stopped at its first failure, and what is lost.
+
+    A run is skipped if it is strictly later than that failure. ``unseen_devices`` counts the devices whose failures
+    of the test would all be skipped. Records that agree in all ten columns are one run.
+    """
+    device = ["batch_id", "device_id"]
+    distinct = where_present(log, *IDENTIFIERS).select(*LOG_COLUMNS).distinct()
+    runs = materialize(distinct.select(*IDENTIFIERS, "ts", "result", "execution_time"))
+    stops = materialize(extract_failures(runs).groupBy(*device).agg(F.min("ts").alias("stopped_at")))
+    is_skipped = (F.col("ts") > F.col("stopped_at")).eqNullSafe(True)
+    sums = ("runs", "skipped_runs", "total_time", "saved_time")
+    return (
+        join_lookup(runs, stops, device, "left")
+        # Only failures need to be told apart by device, so the passes add up before the shuffle.
+        .groupBy("test_name", F.when(is_failure(), F.struct(*device)).alias("failing_device"))
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if(is_skipped).alias("skipped_runs"),
+            F.sum("execution_time").alias("total_time"),
+            F.sum(F.when(is_skipped, F.col("execution_time")).otherwise(0.0)).alias("saved_time"),
+            F.every(is_skipped & is_failure()).alias("is_unseen"),
+        )
+        .groupBy("test_name")
+        .agg(
+            *[F.sum(name).alias(name) for name in sums],
+            percentage(F.sum("saved_time"), F.sum("total_time")).alias("saved_pct"),
+            F.count_if("is_unseen").alias("unseen_devices"),
+        )
+    )
+
+
 def time_to_first_failure(log: DataFrame) -> DataFrame:
     """The Kaplan-Meier curve of the whole hours from a device's first run to its first failure.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yieldlens.operators import anomalies, batches, clipping, devices, distributions, errors, spikes
+from yieldlens.operators import anomalies, batches, clipping, devices, distributions, errors, rates, similarity, spikes
 from yieldlens.plans.analysis import Analysis
 from yieldlens.queries.inputs import (
     binned_log,
@@ -14,8 +14,10 @@ from yieldlens.queries.inputs import (
 )
 from yieldlens.schema import IDENTIFIERS
 from yieldlens.storage.results import write_tables
+from yieldlens.storage.scratch import materialize, temporary_tables
 
 
+@temporary_tables()
 def anomaly_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the results of the batch, device and spike detectors, and return all that they flag."""
     log = stored_clean_log(spark, data_dir, "ts", *IDENTIFIERS, "result")
@@ -32,6 +34,14 @@ def anomalous_batch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.anomalous_batch_causes(clean_log(spark, data_dir), taxonomy(spark, data_dir))
 
 
+@temporary_tables()
+def similar_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name for each anomalous batch the five batches whose failures are most like its own."""
+    counts = materialize(rates.tally(clean_log(spark, data_dir), "batch_id", "test_name", "error_code"))
+    flagged = anomalies.anomalous_batches(counts, flagged_only=True)
+    return materialize(similarity.similar_batches(counts, flagged), outlive=True)
+
+
 def condition_adjusted_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the batches after allowing for the tests and conditions that each one ran."""
     return batches.condition_adjusted_batches(binned_log(spark, data_dir))

@@ -1,7 +1,7 @@
 """The jobs' results stated in plain DuckDB SQL, as an independent check on the Spark code.
 
 ``<name>.sql`` computes what the job of that name returns. It may select from the input tables and from
-other files by their name.
+other files by their name. A ``checked_*.sql`` selects raw records, which ``checked_records.template`` then cleans.
 """
 
 import re
@@ -18,7 +18,9 @@ def names() -> list[str]:
 
 def steps(name: str) -> dict[str, str]:
     """The SQL of a result and of all that it builds on, each after those that it selects from."""
-    text = files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    text = _read(f"{name}.sql")
+    if name.startswith("checked_"):
+        text = _read("checked_records.template").replace("$records", text)
     ordered = {}
     for source in sorted(set(_SOURCE.findall(text)).intersection(names())):
         ordered |= steps(source)
@@ -29,3 +31,7 @@ def statement(name: str) -> str:
     """One self-contained query, with its :func:`steps` as common table expressions."""
     tables = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps(name).items())
     return f"WITH {tables}\nSELECT * FROM {name}"
+
+
+def _read(file_name: str) -> str:
+    return files(__package__).joinpath(file_name).read_text(encoding="utf-8")

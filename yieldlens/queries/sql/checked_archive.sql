@@ -1,39 +1,2 @@
--- Every archive record, as logged and typed, with its reason for rejection.
-WITH parsed AS (
-    SELECT
-        *,
-        logged,
-        (SELECT tokens FROM missing_tokens) AS tokens,
-        try_strptime(ts, '%Y-%m-%d %H:%M:%S') AS time,
-        [
-            try_cast(regexp_extract(
-                text, '(?i)^[\t-\r ]*([+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity))[\t-\r ]*$', 1
-            ) AS DOUBLE)
-            FOR text IN [voltage, temperature, frequency, execution_time]
-        ] AS readings
-    FROM test_logs AS logged
-), typed AS (
-    SELECT * EXCLUDE (tokens, time, readings) REPLACE (
-        if(strftime(time, '%Y-%m-%d %H:%M:%S') = ts AND ts >= '0001', time, NULL) AS ts,
-        if(list_contains(tokens, device_id), NULL, device_id) AS device_id,
-        if(list_contains(tokens, batch_id), NULL, batch_id) AS batch_id,
-        if(list_contains(tokens, test_name), NULL, test_name) AS test_name,
-        readings[1] AS voltage,
-        readings[2] AS temperature,
-        readings[3] AS frequency,
-        readings[4] AS execution_time,
-        upper(regexp_replace(result, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')) AS result,
-        if(NOT list_contains(tokens, error_code), error_code, '') AS error_code
-    )
-    FROM parsed
-)
-SELECT
-    *,
-    CASE
-        WHEN voltage + temperature + frequency + execution_time IS NULL THEN 'missing_values'
-        WHEN NOT (voltage BETWEEN 0.5 AND 2 AND temperature BETWEEN -40 AND 150
-            AND frequency BETWEEN 0.5 AND 5 AND execution_time BETWEEN 0 AND 10000) THEN 'out_of_range'
-        WHEN ts IS NULL THEN 'bad_timestamp'
-        WHEN result IS NULL OR result NOT IN ('PASS', 'FAIL') THEN 'invalid_result'
-    END AS reject_reason
-FROM typed
+-- Every archive record, to be typed and given its reason for rejection.
+SELECT * FROM test_logs

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldlens.operators import batches, check_units, devices
+from yieldlens.operators.cleaning import clean_logs
 from yieldlens.queries.inputs import clean_log, stored_clean_log
 from yieldlens.schema import IDENTIFIERS
+from yieldlens.sources.parquet import read_table
+from yieldlens.storage.scratch import materialize, temporary_tables
 
 
 def batch_yield(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +44,17 @@ def failure_rate_after_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each test's failure rate after a passed and after a failed run of a check unit."""
     log = stored_clean_log(spark, data_dir, "ts", *IDENTIFIERS, "result")
     return check_units.failure_rate_after_checks(log, check_units.check_units(log))
+
+
+@temporary_tables()
+def tester_fault_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the tests to run again because their last result comes from a tester whose check before or after failed."""
+    runs = clean_logs(read_table(spark, data_dir, "tester_logs"))
+    log = materialize(runs.select("run_id", "tester_id", "ts", *IDENTIFIERS, "result"))
+    return materialize(check_units.runs_to_recall(log, check_units.check_units(log)), outlive=True)
+
+
+@temporary_tables()
+def stop_on_fail_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each test how much time stopping at a device's first failure would save, and what it would miss."""
+    return materialize(devices.stop_on_fail_savings(clean_log(spark, data_dir)), outlive=True)
