@@ -2,7 +2,7 @@
 
 A filter is a direction, and a vector passes it if their cosine exceeds the caps' height. The directions of a code
 are all concatenations of one short codeword per part of the space. So there are millions of them, yet the few that
-a vector passes are listed from a few hundred short dot products.
+a vector passes are listed from a few thousand short dot products at most.
 """
 
 import math
@@ -12,12 +12,14 @@ import numpy as np
 
 from yieldlens.llm.vectors import norms
 
-_PART_DIMENSIONS = 24
-_MAX_CODEWORDS = 128
-# A code has this many filters per vector, so that a vector seldom meets a stranger in one.
-_FILTERS_PER_VECTOR = 200
-_MAX_CODES = 64
-_TRIAL_PAIRS = 4000
+# The fewer parts a code has, the less its directions overlap and the shorter are the vectors' lists.
+_MAX_CODEWORDS = 1024
+_PART_DIMENSIONS = (16, 32)
+# A code has this many filters per vector, and this share of the vectors pass any. So strangers seldom meet.
+_FILTERS_PER_VECTOR = 10
+_PASSING_SHARE = 0.2
+_MAX_CODES = 300
+_TRIAL_PAIRS = 6000
 
 
 @dataclass(frozen=True)
@@ -31,9 +33,10 @@ class ProductCode:
     def random(cls, dimensions: int, n_filters: float, rng: np.random.Generator) -> "ProductCode":
         """A code with at least ``n_filters`` directions for vectors of that many dimensions."""
         parts = max(2, math.ceil(math.log(n_filters, _MAX_CODEWORDS)))
-        space = parts * _PART_DIMENSIONS
+        part_dimensions = int(np.clip(dimensions // parts, *_PART_DIMENSIONS))
+        space = parts * part_dimensions
         rotation = np.linalg.qr(rng.standard_normal((max(dimensions, space), min(dimensions, space))))[0]
-        books = rng.standard_normal((parts, _PART_DIMENSIONS, math.ceil(n_filters ** (1 / parts))))
+        books = rng.standard_normal((parts, part_dimensions, math.ceil(n_filters ** (1 / parts))))
         books /= np.linalg.norm(books, axis=1, keepdims=True) * math.sqrt(parts)
         return cls((rotation if dimensions >= space else rotation.T).astype(np.float32), books.astype(np.float32))
 
@@ -73,17 +76,17 @@ class CapFilters:
     def design(cls, dimensions: int, n_vectors: int, cosine: float, recall: float, seed: int) -> "CapFilters":
         """Filters of which a share ``recall`` of the pairs with that ``cosine`` pass one together.
 
-        The height is set so that half of all vectors pass some filter of a code. The codes are rotated at random,
+        The height is set so that a fifth of all vectors pass some filter of a code. The codes are rotated at random,
         so how often one of them catches a pair does not depend on the data, and is measured on made-up pairs.
         If that calls for too many codes, as it does for a low cosine, the caps are made wider.
         """
         rng, n_filters = np.random.default_rng(seed), _FILTERS_PER_VECTOR * max(n_vectors, 1000)
         while True:
-            height, catch_rate = _trial(max(dimensions, 4 * _PART_DIMENSIONS), n_filters, cosine, rng)
+            height, catch_rate = _trial(max(dimensions, 2 * _PART_DIMENSIONS[0]), n_filters, cosine, rng)
             n_codes = math.ceil(math.log1p(-recall) / math.log1p(-max(catch_rate, 1 / _TRIAL_PAIRS)))
-            if n_codes <= _MAX_CODES or n_filters <= 4:
+            if n_codes <= _MAX_CODES or n_filters <= 8:
                 return cls([ProductCode.random(dimensions, n_filters, rng) for _ in range(n_codes)], height)
-            n_filters /= 4
+            n_filters /= 8
 
     def passed(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the filters that the vectors pass, one vector after another, and how many each has."""
@@ -102,9 +105,9 @@ def pairs_at(cosine: float, count: int, dimensions: int, rng: np.random.Generato
 
 
 def _trial(dimensions: int, n_filters: float, cosine: float, rng: np.random.Generator) -> tuple[float, float]:
-    """The median of the best cosine with a code's directions, and the share of pairs caught at that height."""
+    """The height at which ``_PASSING_SHARE`` of the vectors pass a code, and the share of pairs that it catches."""
     code = ProductCode.random(dimensions, n_filters, rng)
     first, second = pairs_at(cosine, _TRIAL_PAIRS, dimensions, rng)
-    height = float(np.median(code.scores(first).max(axis=2).sum(axis=0)))
+    height = float(np.quantile(code.scores(first).max(axis=2).sum(axis=0), 1 - _PASSING_SHARE))
     passes = [set(zip(*code.decode(side, height))) for side in (first, second)]
     return height, len({row for row, _ in passes[0] & passes[1]}) / _TRIAL_PAIRS

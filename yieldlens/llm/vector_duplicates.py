@@ -15,7 +15,7 @@ from yieldlens.llm.vectors import as_matrix, checked_vectors, norms, usual_shape
 from yieldlens.operators.joins import broadcast_if_small, join_lookup
 from yieldlens.storage.scratch import materialize, temporary_tables
 
-_DECODED_AT_ONCE = 2048
+_DECODED_AT_ONCE = 256
 
 
 def vector_near_duplicates(
