@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Sequence
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The session setting for the largest table that is broadcast, in bytes as stored.
@@ -46,12 +47,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         return rows.join(broadcast_if_small(lookup), list(keys), how)
     hot = [F.lit(number).cast("long") for entry in _tasks_per_hot_key(rows, keys).items() for number in entry]
     salts = F.coalesce(F.try_element_at(F.create_map(*hot), _key_hash(rows, keys)), F.lit(1)) if hot else F.lit(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    salt = f"_salt_{uuid4().hex}"
+    salted = rows.withColumn(salt, F.spark_partition_id() % salts)
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, salt], how).drop(salt)
 
 
-def _key_hash(rows: DataFrame, keys: Sequence[str]):
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A hash of the key that is the same on both sides of the join, even if their types differ."""
     return F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
 

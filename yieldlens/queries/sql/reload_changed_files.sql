@@ -5,7 +5,7 @@ WITH latest AS (
     JOIN accepted_files USING (file_id)
     QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY received_at DESC, file_id DESC) = 1
 )
-SELECT * EXCLUDE (logged, reject_reason)
+SELECT * EXCLUDE (header, fields, logged, reject_reason)
 FROM latest
 JOIN checked_files USING (file_id)
 WHERE reject_reason IS NULL
