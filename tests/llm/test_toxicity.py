@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, docs_of, prose, vocabulary, with_clashing_columns
 from tests.support import rows
 from yieldlens.frames import literal_frame
-from yieldlens.llm.toxicity import fit_toxicity
+from yieldlens.llm.toxicity import fit_toxicity, learn_stems
 from yieldlens.llm.toxicity_features import WORD_LISTS, toxicity_features
 from yieldlens.llm.training import held_out, labelled_sample
 
@@ -64,6 +64,13 @@ def test_unlisted_insults_are_learned_and_found_in_held_out_texts(labelled, mode
     assert {(toxic, score >= 0.5) for toxic, score in rows(unseen, "toxic", "score")} == {(0, False), (1, True)}
 
 
+def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark, labelled):
+    original = text_of(random.Random(2), toxic=True) + " From Quuxville. " + prose(random.Random(3), WORDS, 200)
+    copies = literal_frame(spark, [(f"{original} {i}", 1) for i in range(30)], "text string, label int")
+    stems = learn_stems(labelled.dropna().select("text", F.col("toxic").alias("label")).union(copies), max_stems=1000)
+    assert {stem[:3] for stem in stems} == {"zor"}
+
+
 def test_the_end_of_a_very_long_text_counts(spark, model):
     rng = random.Random(1)
     harmless = prose(rng, WORDS, 400_000)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldlens.llm.batches import matrix_rows, per_text, text_runs
+from yieldlens.llm.hyperminhash import shingle_hashes
 from yieldlens.llm.toxicity_features import WORD_LISTS, plain_forms, stems_of, toxicity_features
 from yieldlens.llm.training import labelled_sample, uniform
 from yieldlens.llm.words import frequencies, words_of
@@ -21,6 +22,8 @@ from yieldlens.storage.scratch import materialize, temporary_tables
 _CALIBRATION_SHARE = 0.25
 # Boosting makes one job per tree level, so the features are kept in few partitions.
 _ROWS_PER_TRAINING_TASK = 10_000
+# Smaller leaves learn single wrong labels. They are allowed only where toxic texts are very few.
+_LEAF_ROWS = 25
 
 # A stem joins the learned lexicon if it is in this many toxic texts, this many times as frequent there as in
 # clean ones, and reaches a likelihood-ratio statistic that chance gives to about one stem in a million.
@@ -87,15 +90,19 @@ def fit_toxicity(
         sample = labelled_sample(docs, classes, label_col, max_rows, id_col=id_col, text_col=text_col)
         sample = materialize(sample.withColumn("calibrates", uniform("text") < _CALIBRATION_SHARE))
         sizes = {(part, label): n for part, label, n in sample.groupBy("calibrates", "label").count().collect()}
-        base_rate = sum(n * label for (_, label), n in sizes.items()) / max(sum(sizes.values()), 1)
+        n_rows, n_toxic = sum(sizes.values()), sum(n * label for (_, label), n in sizes.items())
+        base_rate = n_toxic / max(n_rows, 1)
         if base_rate in (0, 1):
             return ToxicityModel(word_lists, {}, base_rate)
         for_trees, for_calibration = (~calibrates, calibrates) if len(sizes) == 4 else (F.lit(True), F.lit(True))
         stems = learn_stems(sample.where(for_trees), max_stems)
         features = _feature_vector("text", word_lists, stems).alias("features")
         rows = materialize(sample.select("label", "calibrates", features))
-        rows = rows.coalesce(1 + sum(sizes.values()) // _ROWS_PER_TRAINING_TASK)
-        booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, maxBins=128, stepSize=0.3, seed=0)
+        rows = rows.coalesce(1 + n_rows // _ROWS_PER_TRAINING_TASK)
+        leaf_rows = min(_LEAF_ROWS, 1 + n_toxic // 4)
+        booster = GBTClassifier(
+            maxIter=n_trees, maxDepth=depth, maxBins=128, minInstancesPerNode=leaf_rows, stepSize=0.2, seed=0
+        )
         trees = booster.fit(rows.where(for_trees)).setRawPredictionCol("").setPredictionCol("")
         calibration = IsotonicRegression(featuresCol="probability", featureIndex=1).fit(
             trees.transform(rows.where(for_calibration))
@@ -104,9 +111,9 @@ def fit_toxicity(
 
 
 def learn_stems(sample: DataFrame, max_stems: int) -> dict[str, float]:
-    """The word beginnings that mark the texts with ``label`` 1, each with the log of its rate ratio."""
+    """The word beginnings that mark a bounded sample's texts with ``label`` 1, with the logs of their rate ratios."""
     counts = materialize(
-        sample.select("text", "label")
+        _without_near_copies(sample.select("text", "label"))
         .mapInArrow(_count_stems, "stem string, toxic double, clean double, toxic_texts double")
         .groupBy("stem")
         .agg(*[F.sum(name).alias(name) for name in ("toxic", "clean", "toxic_texts")])
@@ -129,6 +136,24 @@ def learn_stems(sample: DataFrame, max_stems: int) -> dict[str, float]:
     return dict(strongest.select("stem", F.log("ratio")).collect())
 
 
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """Keep one of the texts that agree in their two lowest, or their two highest, shingle hashes.
+
+    Otherwise every rare word of a toxic text that has many near copies would look like a sign of toxicity.
+    """
+
+    def extremes(texts: pa.Array) -> pa.Array:
+        hashes = (shingle_hashes(text, width=3) for text in texts.cast(pa.binary()).to_pylist())
+        return pa.array([[own[:2].tobytes(), own[-2:].tobytes()] for own in hashes])
+
+    keyed = sample.withColumn("key", F.xxhash64("text", "label"))
+    ends = per_text(extremes, "array<binary>", "text").alias("ends")
+    chosen = keyed.select("label", F.struct("key", ends).alias("row"))
+    for end in range(2):
+        chosen = chosen.groupBy("label", F.col("row.ends")[end]).agg(F.min("row").alias("row"))
+    return keyed.join(F.broadcast(chosen.select("row.key")), "key", "left_semi")
+
+
 def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for run in text_runs(batch["text"]):

@@ -11,11 +11,12 @@ import pyarrow.compute as pc
 from yieldlens.llm.batches import as_numpy
 from yieldlens.llm.words import Parts, frequencies, share, words_of
 
-# Common English words of abuse, by kind. They are a starting point; fitting adds stems from the labelled texts.
+# Common English words of abuse, by kind, without those that are everyday words in other languages. They are a
+# starting point; fitting adds stems from the labelled texts.
 WORD_LISTS = {
     "insult": "coward creep dumb fool freak idiot idiots imbecile jerk liar loser moron morons stupid ugly".split(),
-    "profanity": "ass asshole bastard bitch bullshit crap damn dick fuck fucked fucking piss shit".split(),
-    "threat": "behead choke die hang hurt kill murder punch shoot slap stab strangle".split(),
+    "profanity": "ass asshole bastard bitch bullshit crap damn fuck fucked fucking piss shit".split(),
+    "threat": "behead choke hurt kill murder punch shoot slap stab strangle".split(),
 }
 
 # Second-person pronouns and possessives of English, German, French and Spanish.
