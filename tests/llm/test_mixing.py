@@ -76,7 +76,7 @@ def test_odd_rows_and_clashing_columns(spark):
     mixed = mix_sources(docs, epochs=8, size_col="n_chars")
     assert mixed.columns == [*docs.columns, "shuffle_key"]
     copies = Counter(rows(mixed.select("doc_id", F.length("text"), "rate")))
-    assert copies.keys() == {(1, len(long_text), "mine"), (2, None, "mine"), (None, 0, "mine")}
+    assert copies.keys() == {(1, len(long_text), "mine"), (2, None, "mine"), (3, 0, "mine"), (None, 0, "mine")}
     assert copies[2, None, "mine"] % 2 == 0
     assert rows(mix_sources(docs.limit(0))) == rows(mix_sources(docs, {"absent": 1})) == []
     with pytest.raises(ValueError):

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldlens.frames import literal_frame
@@ -78,22 +78,29 @@ def repetition_rates(
     Sizes add up ``size_col``, in which null and negative values are 0, or else count rows. The mixture is
     ``epochs`` times as large as the corpus. ``weights`` need not add up to 1, and a source that they leave out
     gets 0. Without them a source weighs its size to the power ``1 / temperature``. Null is a source of its own.
-    A source that is absent or has no size can fill no share: its rate is 0 and the others make up for it.
+    A source that is absent or has no size can fill no share, and the others make up for it. The documents of one
+    without size repeat ``epochs`` times, unless it is given no weight.
     """
     if temperature <= 0 or epochs < 0 or any(not weight >= 0 for weight in (weights or {}).values()):
         raise ValueError("the temperature must be positive, and epochs and weights must not be negative")
     size = F.greatest(F.nanvl(F.col(size_col).cast("double"), F.lit(0.0)), F.lit(0.0)) if size_col else F.lit(1.0)
     sizes = docs.groupBy(F.col(source_col).cast("string").alias("source")).agg(F.sum(size).alias("size"))
+    has_size = F.col("size") > 0
     if weights is None:
-        weighted = sizes.withColumn("weight", F.pow("size", 1 / temperature))
+        weighted = sizes.withColumn("weight", F.when(has_size, F.pow("size", 1 / temperature)).otherwise(1.0))
     else:
         rows = [(name, float(weight)) for name, weight in weights.items()]
         given = literal_frame(docs.sparkSession, rows, "name string, weight double")
         weighted = sizes.join(F.broadcast(given), F.col("source").eqNullSafe(F.col("name")), "left")
-    weighted = materialize(weighted.withColumn("weight", F.when(F.col("size") > 0, F.col("weight"))))
-    all_weight, all_size = weighted.agg(F.sum("weight"), F.sum("size")).first()
-    target_share = F.coalesce(F.col("weight") / (all_weight or 1.0), F.lit(0.0))
-    rate = F.coalesce(F.try_divide(target_share * epochs * (all_size or 0.0), "size"), F.lit(0.0))
+    weighted = materialize(weighted)
+    claim = F.coalesce(F.when(has_size, F.col("weight")), F.lit(0.0))
+    all_claims, all_size = weighted.agg(F.sum(claim), F.sum("size")).first()
+    target_share = claim / (all_claims or 1.0)
+    rate = (
+        F.when(has_size, target_share * epochs * (all_size or 0.0) / F.col("size"))
+        .when(F.col("weight") > 0, float(epochs))
+        .otherwise(0.0)
+    )
     return weighted.select("source", "size", target_share.alias("target_share"), rate.alias("rate"))
 
 
@@ -116,6 +123,6 @@ def _poisson_tables(rates: DataFrame) -> DataFrame:
     )
 
 
-def _source_key(source_col: str):
+def _source_key(source_col: str) -> Column:
     """The source as a join key under which null matches null."""
     return F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))

@@ -101,12 +101,11 @@ def drop_near_duplicates(
         groups = near_duplicates(docs, shingle_words, threshold, id_col=id_col, text_col=text_col)
         per_id = groups.dropna().groupBy(id_col).agg(F.min("kept").alias("kept"), F.count("*").alias("n"))
         special = materialize(per_id.where(~F.col("kept") | (F.col("n") > 1)).drop("n"), outlive=True)
-    columns = [f"`{name}`" for name in docs.columns]
-    ordinary = join_lookup(docs, special, [id_col], "left_anti").select(columns)
+    ordinary = join_lookup(docs, special, [id_col], "left_anti").to(docs.schema)
     repeated = special.where("kept")
     if repeated.isEmpty():
         return ordinary
-    return ordinary.union(join_lookup(docs, repeated, [id_col], "left_semi").dropDuplicates([id_col]).select(columns))
+    return ordinary.unionByName(join_lookup(docs, repeated, [id_col], "left_semi").dropDuplicates([id_col]))
 
 
 def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:

@@ -234,7 +234,8 @@ class WarcWriter(DataSourceArrowWriter):
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
     if location.startswith("file:"):
         return fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(location if "://" in location else os.path.abspath(location))
+    uri = location.replace("s3a://", "s3://") if "://" in location else os.path.abspath(location)
+    return fs.FileSystem.from_uri(uri)
 
 
 def _archive_files(location: str) -> list[fs.FileInfo]:
