@@ -9,6 +9,7 @@ from tests.support import HEADER, assert_matches_sql, csv_of, deliveries_of, duc
 from yieldlens.plans.full_run import MAIN_TABLES, run_full_analysis
 from yieldlens.queries import failures, loading, outliers, patterns, reporting, sql, timeline
 from yieldlens.queries.catalogue import all_jobs
+from yieldlens.schema import LOG_COLUMNS
 from yieldlens.sources.deliveries import parse_files
 
 
@@ -22,7 +23,10 @@ def test_the_full_run_stores_the_analyses_of_the_delivered_records(spark, data_d
     inventory = dict(rows(reporting.full_analysis_run(spark, data_dir, str(output))))
     assert set(inventory) == set(MAIN_TABLES)
     for name, row_count in inventory.items():
-        stored = spark.read.parquet(str(output / "tables" / name)).drop("message")
+        if name == "clean_logs":
+            stored = spark.read.parquet(str(output / "tables/records/part=clean_logs")).select(*LOG_COLUMNS)
+        else:
+            stored = spark.read.parquet(str(output / "tables" / name)).drop("message")
         assert_matches_sql(stored, "finding_subjects" if name == "key_findings" else name, as_archive)
         assert stored.count() == row_count
     assert_matches_sql(spark.read.parquet(str(output / "charts/*")), "dashboard_datasets", as_archive)
