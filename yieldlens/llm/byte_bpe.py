@@ -2,7 +2,7 @@
 
 import base64
 import heapq
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from pathlib import Path
@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldlens.llm.batches import as_lists, bytes_and_offsets, runs, text_or_empty, text_runs
@@ -48,16 +48,23 @@ WITH RECURSIVE tokens(word, pos, id, next_id, done) AS (
 SELECT word, id FROM tokens WHERE done ORDER BY word, pos
 """
 
+# The ordered aggregation sorts one integer per token, its position above its id, and looks up the bytes afterwards.
 DECODE_TEXTS_SQL = """
-SELECT text, unhex(string_agg(hex, '' ORDER BY pos)) AS bytes
-FROM text_tokens JOIN vocabulary USING (id)
-GROUP BY text
+WITH ordered AS (
+    SELECT text, list(pos_and_id ORDER BY pos_and_id) AS tokens
+    FROM (SELECT text, (pos::BIGINT << 32) | id AS pos_and_id FROM text_tokens)
+    GROUP BY text
+)
+SELECT text, unhex(list_aggregate(
+    list_select((SELECT hex_by_id FROM vocabulary), [(token & 4294967295) + 1 FOR token IN tokens]), 'string_agg', ''
+)) AS bytes
+FROM ordered
 """
 
 # The recursion visits all tokens of a word for each merge. Words longer than this follow the same rule by a heap.
 LONG_WORD_BYTES = 256
 
-_ENCODE_RUN_BYTES = 2 << 20
+_ENCODE_RUN_BYTES = 3 << 20
 _DECODE_RUN_TOKENS = 400_000
 _REMEMBERED_BYTES = 16 << 20
 
@@ -122,7 +129,10 @@ class ByteBpe:
 
         return self._map(encoded, keep, F.col(ids_col).cast("array<int>"), {"decoded": "binary"}, compute)
 
-    def _map(self, df: DataFrame, keep: Sequence[str], source, outputs: dict[str, str], compute) -> DataFrame:
+    def _map(
+        self, df: DataFrame, keep: Sequence[str], source: Column, outputs: dict[str, str], compute: Callable
+    ) -> DataFrame:
+        """Run ``compute`` on ``source`` with one database per task. It yields ranges of rows with their outputs."""
         kept = [name for name in keep if name not in outputs]
         schema = df.select(*kept, *[F.lit(None).cast(kind).alias(name) for name, kind in outputs.items()]).schema
 
@@ -144,12 +154,13 @@ class _Codec:
         self.pattern = regex.compile(vocabulary.pattern)
         self.byte_ids = pc.index_in(pa.array([bytes([byte]) for byte in range(256)]), self.tokens).to_numpy()
         ids = np.arange(len(self.tokens), dtype=np.int32)
+        self.valid_ids = np.flatnonzero(self.tokens.is_valid())
         # A word that is a token is that token, so the memory starts out as the vocabulary.
         self.known_words, self.known_ids = self.tokens, as_lists(ids, np.ones_like(ids))
         database.register("given_merges", vocabulary.merges)
         database.register("given_tokens", pa.table({"id": ids, "token": self.tokens}))
         database.execute("CREATE TABLE merges AS SELECT * FROM given_merges")
-        database.execute("CREATE TABLE vocabulary AS SELECT id, hex(token) AS hex FROM given_tokens")
+        database.execute("CREATE TABLE vocabulary AS SELECT list(hex(token) ORDER BY id) hex_by_id FROM given_tokens")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         matches = (self.pattern.findall(text, concurrent=False) for text in texts.to_pylist())
@@ -162,14 +173,16 @@ class _Codec:
         return pa.concat_arrays([self._decode_run(ids[run]) for run in runs(ids.value_lengths(), _DECODE_RUN_TOKENS)])
 
     def _ids_of(self, distinct_words: pa.Array) -> pa.ListArray:
-        new = distinct_words.filter(pc.invert(pc.is_in(distinct_words, self.known_words)))
-        is_long = pc.greater(pc.binary_length(new), LONG_WORD_BYTES)
-        short, long = new.filter(pc.invert(is_long)), new.filter(is_long)
+        place = pc.index_in(distinct_words, self.known_words).fill_null(-1).to_numpy().copy()
+        is_long = pc.binary_length(distinct_words).to_numpy() > LONG_WORD_BYTES
+        new_short, new_long = np.flatnonzero((place < 0) & ~is_long), np.flatnonzero((place < 0) & is_long)
+        short, long = distinct_words.take(new_short), distinct_words.take(new_long)
         words = pa.concat_arrays([self.known_words, short, long])
         ids = pa.concat_arrays([self.known_ids, self._merge_in_sql(short), self._merge_by_heap(long)])
+        place[np.concatenate([new_short, new_long])] = np.arange(len(self.known_words), len(words))
         if words.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
             self.known_words, self.known_ids = words, ids
-        return ids.take(pc.index_in(distinct_words, words))
+        return ids.take(place)
 
     def _merge_in_sql(self, words: pa.Array) -> pa.ListArray:
         data, offsets = bytes_and_offsets(words)
@@ -189,9 +202,8 @@ class _Codec:
 
     def _decode_run(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten()
-        distinct = flat.unique().to_pylist()
-        if unknown := [i for i in distinct if i is None or not 0 <= i < len(self.tokens)]:
-            raise ValueError(f"ids that are not in the vocabulary: {unknown[:5]}")
+        if len(unknown := np.setdiff1d(flat.unique().fill_null(-1), self.valid_ids, assume_unique=True)):
+            raise ValueError(f"ids that are null or not in the vocabulary: {unknown[:5]}")
         texts = np.repeat(np.arange(len(ids), dtype=np.int32), ids.value_lengths().fill_null(0).to_numpy())
         positions = np.arange(len(flat), dtype=np.int32)
         self.database.register("text_tokens", pa.table({"text": texts, "pos": positions, "id": flat}))
