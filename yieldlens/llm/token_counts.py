@@ -128,9 +128,9 @@ def _common_pre_tokens(texts: DataFrame, counter: PieceCounter, max_common: int,
         .groupBy("pre_token")
         .agg(F.sum("documents").alias("documents"))
         .where(F.col("documents") > 1)
+        .withColumn("pieces", pieces("pre_token"))
         .orderBy(F.desc("documents"))
         .limit(max_common)
-        .select("pre_token", pieces("pre_token").alias("pieces"))
         .toArrow()
         .combine_chunks()
     )
