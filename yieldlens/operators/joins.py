@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = "spark.yieldlens.maxBroadcastBytes"
 
 _DEFAULT_BROADCAST_BYTES = 8 << 20
-# The most keys that ``approx_top_k`` reports.
-_MAX_HOT_KEYS = 100_000
+# The search for hot keys takes this many rows of a partition, and a thinning sample of those after them.
+_FULLY_SAMPLED_ROWS = 1000
+# monotonically_increasing_id keeps the partition above this many bits and the position in it below.
+POSITION_BITS = 33
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -38,7 +40,7 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join that never sends all the rows of a hot key to one task.
 
-    ``lookup`` is broadcast if it :func:`is_small`. Otherwise a pass over the keys of ``rows`` finds those that
+    ``lookup`` is broadcast if it :func:`is_small`. Otherwise a sample of the keys of ``rows`` finds those that
     hold more than one task's share. Each is salted over as many tasks as it fills, and only its lookup row is
     copied. The salt also frees adaptive execution to split a partition further, because no later step can
     depend on the join's partitioning.
@@ -59,9 +61,14 @@ def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def _tasks_per_hot_key(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For the hash of each key that fills more than one task, how many it fills."""
+    """For the hash of each key that fills more than one task, about how many it fills.
+
+    The sample grows only with the logarithm of a partition's size, so it needs no count of the rows beforehand.
+    """
     tasks = shuffle_partitions(rows.sparkSession)
-    wanted = min(tasks, _MAX_HOT_KEYS)
-    frequent = F.expr(f"approx_top_k(key_hash, {wanted}, {max(10 * wanted, 1000)})")
-    total, top = rows.select(_key_hash(rows, keys).alias("key_hash")).agg(F.count("*"), frequent).first()
-    return {key_hash: math.ceil(count * tasks / total) for key_hash, count in top if count * tasks > total}
+    position = F.monotonically_increasing_id() % (1 << POSITION_BITS)
+    stands_for = F.greatest(F.lit(1.0), position / _FULLY_SAMPLED_ROWS)
+    sample = rows.select(_key_hash(rows, keys).alias("key_hash"), stands_for.alias("rows")).where("rand(0) * rows < 1")
+    sizes = dict(sample.rollup("key_hash").agg(F.sum("rows").alias("rows")).orderBy(F.desc("rows")).take(tasks + 1))
+    total = sizes.pop(None, 0)
+    return {key_hash: math.ceil(size * tasks / total) for key_hash, size in sizes.items() if size * tasks > total}

@@ -10,14 +10,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldlens.operators.joins import broadcast_if_small, join_lookup
+from yieldlens.operators.joins import POSITION_BITS, broadcast_if_small, join_lookup
 from yieldlens.storage.scratch import materialize
 
 SLICE = "_slice"
 
-# monotonically_increasing_id keeps the partition above this many bits and the position in it below.
-_POSITION_BITS = 33
-
 Order = Sequence[Column | str]
 
 
@@ -55,9 +52,9 @@ def _with_sorted_position(df: DataFrame, order: Order) -> DataFrame:
     placed = materialize(df).withColumn("_id", F.col("_metadata.row_index"))
     ordered = placed.repartitionByRange(*order, "_id").sortWithinPartitions(*order)
     stored = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()))
-    sliced = stored.withColumn(SLICE, F.shiftright("_id", _POSITION_BITS))
+    sliced = stored.withColumn(SLICE, F.shiftright("_id", POSITION_BITS))
     starts = slice_offsets(sliced, {"sorted": F.lit(1)})
-    position = F.col("sorted_before") + F.col("_id") % (1 << _POSITION_BITS)
+    position = F.col("sorted_before") + F.col("_id") % (1 << POSITION_BITS)
     # There is one start per shuffle partition, whatever the number of rows.
     return sliced.join(F.broadcast(starts), SLICE).withColumn("position", position)
 
