@@ -15,7 +15,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldlens.llm.batches import as_numpy, map_groups, split_texts, text_or_empty, text_runs
+from yieldlens.llm.batches import as_numpy, split_texts, text_or_empty, text_runs
 from yieldlens.llm.words import Parts, frequencies
 
 # How the model writes a blank. It makes no difference between the two.
@@ -65,6 +65,7 @@ def count_tokens(
     decides which half a pre-token takes, never the result.
 
     A null or empty text has 0 of both. Repeated rows and rows with a null id each get their own result.
+    Other columns are ignored, whatever their names, and an empty table gives an empty result.
     """
     counter = PieceCounter(model_path)
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
@@ -76,13 +77,12 @@ def count_tokens(
             for run in text_runs(batch["text"], _RUN_BYTES):
                 yield from _sum_common(batch[run], common, counter)
 
-    def join_rare(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-        distinct = batch.take(bounds[:-1])
-        is_rare = distinct["n_bytes"].is_null()
-        pieces = np.ones(len(distinct), np.int64)
-        pieces[as_numpy(is_rare)] = counter.pieces(distinct["key"].filter(is_rare))
-        tokens = batch["amount"].to_numpy() * np.repeat(pieces, np.diff(bounds))
-        yield batch.select(["id", "version", "n_bytes"]).append_column("tokens", pa.array(tokens))
+    def join_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pre_tokens = pc.if_else(batch["n_bytes"].is_null(), batch["key"], None).dictionary_encode()
+            pieces = pa.array(counter.pieces(pre_tokens.dictionary)).take(pre_tokens.indices).fill_null(1)
+            tokens = pc.multiply(batch["amount"], pieces)
+            yield batch.select(["id", "version", "n_bytes"]).append_column("tokens", tokens)
 
     # Tells apart different texts under one id. Null ids may be many, so they get the longer hash.
     version = F.when(F.col("id").isNull(), F.xxhash64("text")).otherwise(F.crc32("text"))
@@ -90,7 +90,9 @@ def count_tokens(
         join_common, f"id {id_type}, version long, key string, amount long, n_bytes long"
     )
     totals = (
-        map_groups(shares, ["key"], join_rare, f"id {id_type}, version long, n_bytes long, tokens long")
+        shares.repartition("key")
+        .sortWithinPartitions("key")
+        .mapInArrow(join_rare, f"id {id_type}, version long, n_bytes long, tokens long")
         .groupBy("id", "version")
         .agg(F.max("n_bytes").alias("n_bytes"), F.count("n_bytes").alias("copies"), F.sum("tokens").alias("tokens"))
     )
@@ -154,7 +156,8 @@ def _sum_common(batch: pa.RecordBatch, common: pa.Table, counter: PieceCounter)
     names = [*documents.schema.names, "key", "amount", "n_bytes"]
     counted = parts.total(pieces[codes] * counts, owners).astype(np.int64)
     n_bytes = pc.binary_length(batch["text"]).cast(pa.int64())
-    yield pa.record_batch([*documents.columns, batch["version"].cast(pa.string()), counted, n_bytes], names)
+    spread = pc.coalesce(*(column.cast(pa.string()) for column in documents.columns))
+    yield pa.record_batch([*documents.columns, spread, counted, n_bytes], names)
     no_bytes = pa.nulls(rare.sum(), pa.int64())
     yield pa.record_batch(
         [*documents.take(owners[rare]).columns, parts.spellings.take(codes[rare]), counts[rare], no_bytes], names
