@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder, from whose
 ``documents`` and ``labels`` the two classifiers learn. All stages but the last return the columns that they were
-given, whatever those are called. An empty input gives an empty result.
+given, whatever those are called. Texts of any length are worked on whole, and repeated rows are treated alike unless
+a stage says otherwise. An empty input gives an empty result.
 """
 
 from uuid import uuid4

@@ -86,16 +86,23 @@ def map_groups(
     The keys must not be null, and the caller must have bounded the size of a group.
     """
 
+    def bounds_of(batch: pa.RecordBatch) -> np.ndarray:
+        changes = np.any([as_numpy(pc.not_equal(batch[key][1:], batch[key][:-1])) for key in keys], axis=0)
+        return np.flatnonzero(np.concatenate([[True], changes, [True]]))
+
     def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = None
+        waiting: list[pa.RecordBatch] = []
         for batch in filter(len, batches):
-            batch = batch if unfinished is None else pa.concat_batches([unfinished, batch])
-            changes = np.any([as_numpy(pc.not_equal(batch[key][1:], batch[key][:-1])) for key in keys], axis=0)
-            bounds = np.concatenate([[0], np.flatnonzero(changes) + 1])
-            if bounds[-1]:
-                yield from compute(batch[: bounds[-1]], bounds)
-            unfinished = batch[bounds[-1] :]
-        if unfinished is not None:
-            yield from compute(unfinished, np.array([0, len(unfinished)]))
+            # Only a batch's last group may go on in the next one.
+            previous_row = [piece[-1:] for piece in waiting[-1:]]
+            last_start = bounds_of(pa.concat_batches([piece.select(keys) for piece in (*previous_row, batch)]))[-2]
+            if last_start:
+                finished = pa.concat_batches([*waiting, batch[: last_start - len(previous_row)]])
+                waiting, batch = [], batch[last_start - len(previous_row) :]
+                yield from compute(finished, bounds_of(finished))
+            waiting.append(batch)
+        if waiting:
+            finished = pa.concat_batches(waiting)
+            yield from compute(finished, bounds_of(finished))
 
     return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(whole_groups, schema)

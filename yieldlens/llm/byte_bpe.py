@@ -107,7 +107,8 @@ class ByteBpe:
 
         ``ids`` is an array, or if ``packed`` a string of little-endian 32-bit integers. ``round_trip`` adds the
         bytes that they decode to as ``decoded``, in the same pass. A null or empty text has no ids, and names of
-        special tokens are ordinary text. Kept columns named like an output are replaced by it.
+        special tokens are ordinary text. No text or word is too long. Repeated rows are each encoded, an empty table
+        stays empty, and kept columns named like an output are replaced by it.
         """
         outputs = {"ids": "binary" if packed else "array<int>"} | ({"decoded": "binary"} if round_trip else {})
 
@@ -137,7 +138,7 @@ class ByteBpe:
         schema = df.select(*kept, *[F.lit(None).cast(kind).alias(name) for name, kind in outputs.items()]).schema
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with closing(duckdb.connect(config={"threads": 1})) as database:
+            with closing(duckdb.connect(config={"threads": 1, "temp_directory": ""})) as database:
                 codec = _Codec(self, database)
                 for batch in filter(len, batches):
                     for run, results in compute(codec, batch.columns[-1]):

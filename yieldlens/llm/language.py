@@ -35,7 +35,8 @@ class LanguageModel:
         """Add the likeliest language and its probability under equal priors, without a shuffle.
 
         A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned.
-        Ties go to the first name. Every row is kept; other columns pass through, unless an output replaces them.
+        A text of any length is coded whole, and ties go to the first name. Every row is kept, repeated ones too, and
+        an empty table stays empty. Other columns pass through, unless an output replaces them.
         """
         name = f"_{uuid4().hex}"
         bits, fewest = F.col(name), F.array_min(name)

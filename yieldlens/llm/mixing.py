@@ -37,6 +37,7 @@ def mix_sources(
 
     The result has the columns of ``docs``, the number of each copy from 0, and a uniform ``order_col`` in
     [0, 1) by which it is sorted within and across partitions. Input columns of those two names are replaced.
+    All others, texts included, are copied unread, whatever they hold. An empty table gives an empty mixture.
     """
     source, lowest, cumulative, count, block = (f"_{uuid4().hex}" for _ in range(5))
     with temporary_tables():

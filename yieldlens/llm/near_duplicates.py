@@ -61,7 +61,8 @@ def near_duplicates(
 
     Words lie between ASCII white space and compare with A to Z in lower case. A text with fewer words than a
     shingle is one shingle. A text that is null or has no word, and a row with a null id, is linked with nothing
-    and kept. An id must name one text; repeated rows all get the same result.
+    and kept. An id must name one text; repeated rows all get the same result. Texts of any length are compared
+    whole. Other columns are ignored, whatever their names, and an empty table gives an empty result.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")

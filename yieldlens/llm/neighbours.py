@@ -67,7 +67,8 @@ def nearest_neighbours(
     candidates that reach ``target_recall``. A task holds about ``shard_rows`` vectors and ``query_rows`` queries.
 
     Rows take no part if their id is null or their vector is null, zero, not finite, or not of the most common
-    length. Repeated rows count once. Without vectors or queries the result is empty.
+    length. Repeated rows count once. Other columns are ignored, whatever their names. Without vectors or queries
+    the result is empty.
     """
     if k < 1 or not 1 <= n_trees <= MAX_TREES:
         raise ValueError(f"k must be positive, and a forest has 1 to {MAX_TREES} trees")

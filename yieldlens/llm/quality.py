@@ -44,8 +44,8 @@ class QualityModel:
     def score(self, docs: DataFrame, text_col: str = "text", output_col: str = "score") -> DataFrame:
         """Add the probability that each whole text is of good quality, without a shuffle.
 
-        Every row is kept, repeated ones too. A null text scores as the empty one. Other columns pass through,
-        except that one named ``output_col`` is replaced.
+        Every row is kept, so repeated rows score alike and an empty table stays empty. A null text scores as the
+        empty one, and no text is too long. Other columns pass through; one named ``output_col`` is replaced.
         """
         additive = self.additive
         return docs.withColumn(

@@ -37,7 +37,8 @@ def vector_near_duplicates(
     vectors. A tile yields a count and one link per vector, never its pairs.
 
     A row is linked with nothing, and kept, if its id is null or its vector is null, zero, not finite, or not of the
-    most common length. An id must name one vector; repeated rows count as links of each other.
+    most common length. An id must name one vector; repeated rows count as links of each other. Other columns are
+    ignored, whatever their names, and an empty table gives an empty result.
     """
     if not 0 < threshold <= 1 or not 0 < recall < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and the recall between 0 and 1")

@@ -43,7 +43,8 @@ def archive_pages(
     response, and the others are revisits of it without a payload. Only digests are shuffled to find them.
 
     Null HTML is an empty payload, and a null URL is ``about:blank``. A page with a null id is always a response.
-    Repeated rows give repeated records.
+    Pages of any length are stored whole, and repeated rows give repeated records. Other columns are ignored,
+    whatever their names, and an empty table gives an empty folder.
     """
     payload = F.coalesce(F.col(html_col).cast("binary"), F.lit(b""))
     rows = pages.select(
