@@ -30,10 +30,10 @@ def test_recall_over_shards_and_query_blocks_beside_a_crowd_of_copies(spark):
     vectors, truth = vectors_of(spark, points), cosines(points).round(12)
     queries = vectors.where("vec_id % 50 = 0")
     best = {query: np.argsort(-truth[query], kind="stable")[:5].tolist() for query in range(0, 6000, 50)}
-    exact = exact_neighbours(vectors, queries, shard_rows=2000, query_rows=70)
+    exact = exact_neighbours(vectors, queries, block_bytes=100 * 32 * 8)
     assert_same_rows(exact, [(q, rank, i, float(truth[q, i])) for q in best for rank, i in enumerate(best[q], 1)])
 
-    found = nearest_neighbours(vectors, queries, shard_rows=2000, query_rows=70)
+    found = nearest_neighbours(vectors, queries, block_bytes=2000 * 32 * 8)
     assert recall(found, exact) > 0.95
     results = rows(found)
     assert len(results) == 600 and all(score == pytest.approx(truth[q, i], abs=1e-11) for q, _, i, score in results)

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from yieldlens.llm.batches import map_groups
 from yieldlens.llm.prefix_forest import MAX_TREES, PrefixForest
 from yieldlens.llm.vectors import as_matrix, checked_vectors, norms, usual_shape
+from yieldlens.operators.joins import shuffle_partitions
 
+_MIN_SHARD_ROWS = 16_384
 _QUERIES_AT_ONCE = 1024
 
 
@@ -53,8 +55,7 @@ def nearest_neighbours(
     target_recall: float = 0.96,
     n_trees: int = 64,
     probes: int = 100,
-    shard_rows: int = 16_384,
-    query_rows: int = 32_768,
+    block_bytes: int = 64 << 20,
     seed: int = 0,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -64,7 +65,7 @@ def nearest_neighbours(
     ``score`` is the exact cosine in double precision, and ties go to the smaller id. A query never finds its own
     id, and gets all other vectors if there are fewer than ``k``. Every vector is indexed. To decide how far its
     queries ascend, each shard searches for ``probes`` of its own vectors by brute force, and takes the fewest
-    candidates that reach ``target_recall``. A task holds about ``shard_rows`` vectors and ``query_rows`` queries.
+    candidates that reach ``target_recall``. A task holds up to ``block_bytes`` of vectors and as much of queries.
 
     Rows take no part if their id is null or their vector is null, zero, not finite, or not of the most common
     length. Repeated rows count once. Other columns are ignored, whatever their names. Without vectors or queries
@@ -78,15 +79,14 @@ def nearest_neighbours(
         per_tree = _rows_per_tree(forest, shard, k, target_recall, probes)
         return lambda block: forest.candidates(block, per_tree)
 
-    return _search(vectors, queries, index, k, shard_rows, query_rows, id_col, vector_col)
+    return _search(vectors, queries, index, k, block_bytes, id_col, vector_col)
 
 
 def exact_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 5,
-    shard_rows: int = 16_384,
-    query_rows: int = 32_768,
+    block_bytes: int = 64 << 20,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
@@ -95,7 +95,7 @@ def exact_neighbours(
     def index(shard: _Shard):
         return lambda block: repeat(np.arange(len(shard.ids)), len(block))
 
-    return _search(vectors, queries, index, k, shard_rows, query_rows, id_col, vector_col)
+    return _search(vectors, queries, index, k, block_bytes, id_col, vector_col)
 
 
 def recall(found: DataFrame, exact: DataFrame, id_col: str = "vec_id") -> float:
@@ -123,13 +123,15 @@ def _search(
     queries: DataFrame,
     index: _Index,
     k: int,
-    shard_rows: int,
-    query_rows: int,
+    block_bytes: int,
     id_col: str,
     vector_col: str,
 ) -> DataFrame:
     size, dimensions = usual_shape(vectors, id_col, vector_col)
-    parts = {"shard": math.ceil(size / shard_rows) or 1, "query_block": math.ceil(queries.count() / query_rows) or 1}
+    block_rows = max(block_bytes // (8 * dimensions), 1)
+    # Large shards mean few copies of each query, so they are only as small as memory or idle tasks make them.
+    shard_rows = min(block_rows, max(size // shuffle_partitions(vectors.sparkSession), _MIN_SHARD_ROWS))
+    parts = {"shard": math.ceil(size / shard_rows) or 1, "query_block": math.ceil(queries.count() / block_rows) or 1}
 
     def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
         return (
