@@ -10,7 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # How much text is worked on at once. Intermediate arrays take some twenty times as much memory.
-RUN_BYTES = 2 << 20
+RUN_BYTES = 1 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3 << 20
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """Return ``df`` after limiting its session's Arrow batches to a few megabytes, unless it has its own limit.
+
+    Spark's default lets a batch of texts reach 64 MB, and each task keeps several copies of it outside the heap.
+    """
+    if df.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        df.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return df
 
 
 def text_or_empty(column: str) -> Column:
@@ -20,8 +33,10 @@ def text_or_empty(column: str) -> Column:
 
 def runs(sizes: pa.Array, limit: int) -> Iterator[slice]:
     """Consecutive ranges of rows whose sizes add up to about ``limit``. A row is never cut."""
-    filled = np.cumsum(sizes.fill_null(0).to_numpy() + 1, dtype=np.int64) // limit
-    cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(filled)]
+    ends = np.cumsum(sizes.fill_null(0).to_numpy() + 1, dtype=np.int64)
+    total = int(ends.max(initial=1))
+    run_of_row = (ends - 1) * max(round(total / limit), 1) // total
+    cuts = [0, *(np.flatnonzero(np.diff(run_of_row)) + 1).tolist(), len(ends)]
     return (slice(start, end) for start, end in pairwise(cuts) if end > start)
 
 
@@ -105,4 +120,4 @@ def map_groups(
             finished = pa.concat_batches(waiting)
             yield from compute(finished, bounds_of(finished))
 
-    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(whole_groups, schema)
+    return in_small_batches(df).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(whole_groups, schema)

@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldlens.llm.batches import as_lists, bytes_and_offsets, runs, text_or_empty, text_runs
+from yieldlens.llm.batches import as_lists, bytes_and_offsets, in_small_batches, runs, text_or_empty, text_runs
 
 # Contractions, and runs of letters, digits, other signs or white space, each with the blank before it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -65,6 +65,7 @@ FROM ordered
 LONG_WORD_BYTES = 256
 
 _ENCODE_RUN_BYTES = 3 << 20
+_MERGE_RUN_BYTES = 128 << 10
 _DECODE_RUN_TOKENS = 400_000
 _REMEMBERED_BYTES = 16 << 20
 
@@ -144,7 +145,7 @@ class ByteBpe:
                     for run, results in compute(codec, batch.columns[-1]):
                         yield pa.record_batch([*batch[run].columns[:-1], *results], schema.names)
 
-        return df.select(*kept, source.alias(next(iter(outputs)))).mapInArrow(apply, schema)
+        return in_small_batches(df).select(*kept, source.alias(next(iter(outputs)))).mapInArrow(apply, schema)
 
 
 class _Codec:
@@ -179,7 +180,8 @@ class _Codec:
         new_short, new_long = np.flatnonzero((place < 0) & ~is_long), np.flatnonzero((place < 0) & is_long)
         short, long = distinct_words.take(new_short), distinct_words.take(new_long)
         words = pa.concat_arrays([self.known_words, short, long])
-        ids = pa.concat_arrays([self.known_ids, self._merge_in_sql(short), self._merge_by_heap(long)])
+        merged = [self._merge_in_sql(short[run]) for run in text_runs(short, _MERGE_RUN_BYTES)]
+        ids = pa.concat_arrays([self.known_ids, *merged, self._merge_by_heap(long)])
         place[np.concatenate([new_short, new_long])] = np.arange(len(self.known_words), len(words))
         if words.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
             self.known_words, self.known_ids = words, ids

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldlens.llm import ppm
-from yieldlens.llm.batches import matrix_rows, per_text
+from yieldlens.llm.batches import in_small_batches, matrix_rows, per_text
 from yieldlens.llm.training import labelled_sample
 
 UNDETERMINED = "und"
@@ -47,7 +47,7 @@ class LanguageModel:
             language_col: F.when(decided, best).otherwise(UNDETERMINED),
             score_col: F.when(decided, 1 / odds).otherwise(0.0),
         }
-        return docs.withColumn(name, self.code_lengths(text_col)).withColumns(outputs).drop(name)
+        return in_small_batches(docs).withColumn(name, self.code_lengths(text_col)).withColumns(outputs).drop(name)
 
     def keep_languages(
         self, docs: DataFrame, languages: Sequence[str] | None = None, min_score: float = 0.65, text_col: str = "text"

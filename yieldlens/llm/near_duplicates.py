@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldlens.llm import hyperminhash
-from yieldlens.llm.batches import as_lists, bytes_and_offsets, map_groups, per_text, text_or_empty
+from yieldlens.llm.batches import as_lists, bytes_and_offsets, in_small_batches, map_groups, per_text, text_or_empty
 from yieldlens.llm.components import connected_components, with_component
 from yieldlens.llm.hyperminhash import REGISTER_TYPE, REGISTERS
 from yieldlens.llm.tiles import TILE, Tile, map_tiles, tiles_of
@@ -67,7 +67,7 @@ def near_duplicates(
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
     rule = _Rule(shingle_words, Fraction(str(threshold)), hyperminhash.registers_per_band(threshold, miss_rate))
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = in_small_batches(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     with temporary_tables():
         sketches = materialize(_sketches(texts, shingle_words))
         sets = materialize(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldlens.llm.additive import AdditiveModel, Term, fit_additive
-from yieldlens.llm.batches import matrix_rows, per_text
+from yieldlens.llm.batches import in_small_batches, matrix_rows, per_text
 from yieldlens.llm.training import labelled_sample
 from yieldlens.llm.words import Parts, frequencies, share, words_of
 
@@ -48,7 +48,7 @@ class QualityModel:
         empty one, and no text is too long. Other columns pass through; one named ``output_col`` is replaced.
         """
         additive = self.additive
-        return docs.withColumn(
+        return in_small_batches(docs).withColumn(
             output_col, per_text(lambda texts: pa.array(additive.probability(_matrix(texts))), "double", text_col)
         )
 

@@ -15,7 +15,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldlens.llm.batches import as_numpy, split_texts, text_or_empty, text_runs
+from yieldlens.llm.batches import as_numpy, in_small_batches, split_texts, text_or_empty, text_runs
 from yieldlens.llm.words import Parts, frequencies
 
 # How the model writes a blank. It makes no difference between the two.
@@ -68,7 +68,7 @@ def count_tokens(
     Other columns are ignored, whatever their names, and an empty table gives an empty result.
     """
     counter = PieceCounter(model_path)
-    texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
+    texts = in_small_batches(docs).select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     common = _common_pre_tokens(texts, counter, max_common, sample_rows)
     id_type = dict(texts.dtypes)["id"]
 

@@ -12,7 +12,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldlens.llm.batches import matrix_rows, per_text, text_runs
+from yieldlens.llm.batches import in_small_batches, matrix_rows, per_text, text_runs
 from yieldlens.llm.hyperminhash import shingle_hashes
 from yieldlens.llm.toxicity_features import WORD_LISTS, plain_forms, stems_of, toxicity_features
 from yieldlens.llm.training import labelled_sample, uniform
@@ -55,7 +55,7 @@ class ToxicityModel:
         features, vote, calibrated = (f"_{uuid4().hex}" for _ in range(3))
         trees = self.trees.copy().setFeaturesCol(features).setProbabilityCol(vote)
         calibration = self.calibration.copy().setFeaturesCol(vote).setPredictionCol(calibrated)
-        described = docs.withColumn(features, _feature_vector(text_col, self.word_lists, self.stems))
+        described = in_small_batches(docs).withColumn(features, _feature_vector(text_col, self.word_lists, self.stems))
         scored = calibration.transform(trees.transform(described))
         return scored.withColumn(output_col, F.col(calibrated)).drop(features, vote, calibrated)
 

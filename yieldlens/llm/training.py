@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldlens.frames import literal_frame
-from yieldlens.llm.batches import text_or_empty
+from yieldlens.llm.batches import in_small_batches, text_or_empty
 
 # More distinct labels than this point to a wrong column, and would make a model of unbounded size.
 MAX_CLASSES = 10_000
@@ -50,5 +50,5 @@ def labelled_sample(
         .orderBy("place", "id", "label")
         .limit(max_rows)
     )
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return texts.join(F.broadcast(chosen), "id").select(text_or_empty("text").alias("text"), "label").distinct()
