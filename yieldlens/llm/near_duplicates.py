@@ -31,7 +31,7 @@ from yieldlens.storage.scratch import materialize, temporary_tables
 
 # A block of a tile holds about this many shingles, where a document counts for at least the second number.
 _BLOCK_SHINGLES = 200_000
-_MIN_DOCUMENT_WEIGHT = 500
+_MIN_DOCUMENT_WEIGHT = 200
 
 _SKETCH = pa.struct([("n_shingles", pa.int64()), ("fingerprint", pa.binary()), ("registers", pa.binary())])
 
