@@ -81,6 +81,26 @@ def test_a_rare_language_is_sampled_and_the_whole_text_decides(spark, model):
     assert rows(model.predict(docs_of(spark, [text])), "lang_pred", "score") == [("el", 1.0)]
 
 
+def test_a_text_in_no_learned_language_scores_low_and_is_dropped(spark, model):
+    rng = random.Random(2)
+    unlearned = vocabulary(3, 200, "абвгдежзиклм")
+    texts = [prose(rng, LANGUAGES["la"], 20), prose(rng, unlearned, 20), prose(rng, unlearned, 20_000), "中文没有空格"]
+    docs = docs_of(spark, texts)
+    found = rows(model.predict(docs), "doc_id", "lang_pred", "score")
+    assert {name for _, name, _ in found} <= set(LANGUAGES)
+    assert [score for *_, score in found] == pytest.approx([1, 0, 0, 0], abs=1e-6)
+    assert rows(model.keep_languages(docs), "doc_id") == [(0,)]
+
+
+def test_the_bound_on_grams_does_not_crowd_out_a_rare_language(spark):
+    rng = random.Random(0)
+    records = [(i, prose(rng, LANGUAGES[name], 50), name) for i, name in enumerate(["la"] * 2000 + ["el"])]
+    small = fit_languages(literal_frame(spark, records, LABELLED), max_grams=500)
+    assert sum(len(tree.levels[-1].grams) for tree in small.trees.values()) == 500
+    docs = docs_of(spark, [prose(rng, words, 50) for words in LANGUAGES.values()])
+    assert rows(small.predict(docs), "doc_id", "lang_pred") == [(0, "el"), (1, "la")]
+
+
 def test_texts_without_a_letter_are_undetermined_and_other_columns_pass(spark, model):
     docs = with_clashing_columns(docs_of(spark, ODD_TEXTS), "lang_pred", "score")
     predicted = model.predict(docs.union(docs))
@@ -94,7 +114,9 @@ def test_texts_without_a_letter_are_undetermined_and_other_columns_pass(spark, m
 
 def test_ties_go_to_the_first_name_and_nothing_learned_is_undetermined(spark):
     twins = literal_frame(spark, [(1, "same", "b"), (2, "same", "a")], LABELLED)
-    assert rows(fit_languages(twins).predict(twins), "lang_pred", "score") == [("a", 0.5)] * 2
+    # Each tree needs 4 bits for the four bytes, which take 32 uncompressed.
+    half = 2.0**-4 / (2 * 2.0**-4 + 2.0**-32)
+    assert rows(fit_languages(twins).predict(twins), "lang_pred", "score") == [("a", half)] * 2
     untrained = fit_languages(twins.limit(0))
     assert rows(untrained.predict(twins), "lang_pred", "score") == [("und", 0.0)] * 2
     assert rows(untrained.keep_languages(twins)) == []

@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from yieldlens.llm import ppm
 from yieldlens.llm.batches import in_small_batches, matrix_rows, per_text
 from yieldlens.llm.training import labelled_sample
+from yieldlens.storage.scratch import materialize, temporary_tables
 
 UNDETERMINED = "und"
 
+# What a byte costs without any model. It stands for all languages that were not learned.
+_RAW_BITS_PER_BYTE = 8.0
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -32,7 +36,10 @@ class LanguageModel:
     def predict(
         self, docs: DataFrame, text_col: str = "text", language_col: str = "lang_pred", score_col: str = "score"
     ) -> DataFrame:
-        """Add the likeliest language and its probability under equal priors, without a shuffle.
+        """Add the likeliest learned language and its probability under equal priors, without a shuffle.
+
+        The languages also compete with leaving the text uncompressed. So a text that no tree shortens, such as one
+        in a script that was never seen, scores near 0 however far its best language is ahead of the others.
 
         A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned.
         A text of any length is coded whole, and ties go to the first name. Every row is kept, repeated ones too, and
@@ -42,7 +49,8 @@ class LanguageModel:
         bits, fewest = F.col(name), F.array_min(name)
         decided = F.col(text_col).rlike(r"\p{L}") & fewest.isNotNull()
         best = F.get(F.lit(list(self.trees)).cast("array<string>"), F.array_position(bits, fewest).cast("int") - 1)
-        odds = F.aggregate(bits, F.lit(0.0), lambda total, own: total + F.pow(2.0, fewest - own))
+        raw_bits = F.octet_length(text_col) * _RAW_BITS_PER_BYTE
+        odds = F.aggregate(bits, F.pow(2.0, fewest - raw_bits), lambda total, own: total + F.pow(2.0, fewest - own))
         outputs = {
             language_col: F.when(decided, best).otherwise(UNDETERMINED),
             score_col: F.when(decided, 1 / odds).otherwise(0.0),
@@ -70,9 +78,10 @@ def fit_languages(
 ) -> LanguageModel:
     """Count contexts of up to ``order`` bytes in at most ``max_rows`` whole documents, shared evenly by language.
 
-    The cluster does the counting. The trees together keep the ``max_grams`` most frequent grams of full length,
-    which bounds what is collected and sent to the tasks. Rows with a null id or label are ignored, copies of a
-    text count once, and a language without any text is not learned.
+    The cluster does the counting. The trees together keep ``max_grams`` grams of full length, which bounds what is
+    collected and sent to the tasks. They are those with the largest share of their own language, so a language with
+    little text is not crowded out. Rows with a null id or label are ignored, copies of a text count once, and a
+    language without any text is not learned.
     """
     if not 0 <= order <= ppm.MAX_ORDER:
         raise ValueError(f"order must be between 0 and {ppm.MAX_ORDER}")
@@ -84,16 +93,14 @@ def fit_languages(
                     yield pa.record_batch({"label": pa.repeat(label, len(grams)), "gram": grams, "seen": counts})
 
     labels = docs.select(id_col, F.col(label_col).cast("string").alias(label_col))
-    counts = (
-        labelled_sample(docs, labels, label_col, max_rows, balanced=True, id_col=id_col, text_col=text_col)
-        .mapInArrow(count_grams, "label string, gram long, seen long")
-        .groupBy("label", "gram")
-        .agg(F.sum("seen").alias("seen"))
-        .orderBy(F.desc("seen"), "label", "gram")
-        .limit(max_grams)
-        .toArrow()
-        .to_pandas()
-    )
+    sample = labelled_sample(docs, labels, label_col, max_rows, balanced=True, id_col=id_col, text_col=text_col)
+    partial_counts = sample.mapInArrow(count_grams, "label string, gram long, seen long")
+    with temporary_tables():
+        all_counts = materialize(partial_counts.groupBy("label", "gram").agg(F.sum("seen").alias("seen")))
+        # One row per language, and the sample refuses more than ``MAX_CLASSES`` of those.
+        totals = F.broadcast(all_counts.groupBy("label").agg(F.sum("seen").alias("total")))
+        by_share = all_counts.join(totals, "label").orderBy(F.desc(F.col("seen") / F.col("total")), "label", "gram")
+        counts = by_share.limit(max_grams).toArrow().to_pandas()
     return LanguageModel(
         {
             language: ppm.ContextTree.from_counts(own["gram"].to_numpy(), own["seen"].to_numpy(), order)
