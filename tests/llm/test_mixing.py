@@ -62,6 +62,16 @@ def test_the_mixture_meets_its_weights_and_is_shuffled_throughout(corpus):
         assert Counter(row.source for row in part)["books"] / 3000 == pytest.approx(0.75, abs=0.03)
 
 
+def test_rows_without_an_id_are_drawn_and_spread_independently(spark):
+    columns = ["CAST(NULL AS long) AS doc_id", "string(id) AS text", "'web' AS source", "map('n', 1) AS notes"]
+    docs = spark.range(6000).selectExpr(*columns)
+    mixed = rows(mix_sources(docs).select("text", "copy", F.spark_partition_id()))
+    assert len(mixed) == pytest.approx(6000, rel=0.05)
+    assert len({text for text, _, _ in mixed}) == pytest.approx(6000 * (1 - math.exp(-1)), rel=0.05)
+    assert max(Counter(task for *_, task in mixed).values()) < len(mixed) / 6
+    assert rows(mix_sources(docs.repartition(3)), "text", "copy") == [row[:2] for row in mixed]
+
+
 def test_no_python_runs_on_the_executors_and_texts_are_shuffled_once(spark, data_dir):
     plan = source_mixture(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|Arrow|RDD", plan)

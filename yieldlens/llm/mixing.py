@@ -33,21 +33,23 @@ def mix_sources(
 
     The mean is the source's rate from :func:`repetition_rates`, which explains the targets. The count is the
     inverse of the distribution at a hash of ``seed`` and the id, so reruns and retried tasks agree, and a higher
-    rate only ever adds copies. Rows that share an id and a source, null ids included, get the same count.
+    rate only ever adds copies. Rows that share an id and a source get the same count. A row with a null id is
+    hashed by all its values instead, so such rows are drawn and spread independently of each other.
 
     The result has the columns of ``docs``, the number of each copy from 0, and a uniform ``order_col`` in
     [0, 1) by which it is sorted within and across partitions. Input columns of those two names are replaced.
-    All others, texts included, are copied unread, whatever they hold. An empty table gives an empty mixture.
+    All others, texts included, are copied unchanged, whatever they hold. An empty table gives an empty mixture.
     """
-    source, lowest, cumulative, count, block = (f"_{uuid4().hex}" for _ in range(5))
+    source, content, lowest, cumulative, count, block = (f"_{uuid4().hex}" for _ in range(6))
     with temporary_tables():
         rates = materialize(repetition_rates(docs, weights, temperature, epochs, size_col, source_col))
         highest_rate = rates.agg(F.max("rate")).first()[0] or 0
         tables = materialize(_poisson_tables(rates).toDF(source, lowest, cumulative), outlive=True)
 
-    draw = uniform(F.lit(seed), id_col)
+    content_hash = F.when(F.col(id_col).isNull(), F.xxhash64(F.struct("*").cast("string")))
+    draw = uniform(F.lit(seed), id_col, content)
     counted = (
-        join_lookup(docs.withColumn(source, _source_key(source_col)), tables, [source])
+        join_lookup(docs.withColumns({source: _source_key(source_col), content: content_hash}), tables, [source])
         .withColumn(count, F.col(lowest) + F.size(F.filter(cumulative, lambda below: below <= draw)))
         .where(F.col(count) > 0)
         .drop(source, lowest, cumulative)
@@ -55,12 +57,13 @@ def mix_sources(
     blocks = counted.withColumn(block, F.explode(F.sequence(F.lit(0), F.col(count) - 1, F.lit(_COPIES_PER_BLOCK))))
     partitions = shuffle_partitions(docs.sparkSession)
     if highest_rate > _COPIES_PER_BLOCK:
-        blocks = blocks.repartition(partitions, id_col, block)
+        blocks = blocks.repartition(partitions, id_col, content, block)
     last_copy = F.least(F.col(block) + _COPIES_PER_BLOCK, F.col(count)) - 1
     copies = blocks.withColumn(copy_col, F.explode(F.sequence(block, last_copy))).drop(count, block)
     # The key is uniform, so its ranges are known without the sampling pass of a range partitioning.
     return (
-        copies.withColumn(order_col, uniform(F.lit(seed), id_col, copy_col))
+        copies.withColumn(order_col, uniform(F.lit(seed), id_col, content, copy_col))
+        .drop(content)
         .repartitionById(partitions, (F.col(order_col) * partitions).cast("int"))
         .sortWithinPartitions(order_col)
     )
