@@ -5,9 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, rows, setting
-from yieldlens.operators import rates
-from yieldlens.operators.joins import MAX_BROADCAST_BYTES, join_lookup
+from tests.support import RUN, assert_matches_sql, log_of, rows, run, setting
+from yieldlens.operators import devices, rates
+from yieldlens.operators.joins import MAX_BROADCAST_BYTES, distinct_rows, join_lookup
 from yieldlens.queries.catalogue import all_jobs
 from yieldlens.sources.deliveries import parse_files
 from yieldlens.sources.parquet import read_table
@@ -109,6 +109,53 @@ def test_the_salts_of_a_hot_key_follow_the_number_of_tasks(spark):
     assert len(per_task) > 30 and sum(count for (count,) in per_task) == 6400
 
 
+def rows_by_task(df) -> list[int]:
+    return [count for (count,) in rows(df.groupBy(F.spark_partition_id()).count(), "count")]
+
+
+def test_stop_on_fail_savings_spreads_the_records_before_it_compares_them(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(devices, "materialize", lambda df: stored.append(df) or materialize(df))
+    record = {name: F.lit(value) for name, value in RUN.items()} | {"device_id": F.expr("string(id % 600000)")}
+    log = materialize(spark.range(700_000, numPartitions=1).withColumns(record))
+    assert rows(devices.stop_on_fail_savings(log), "test_name", "runs") == [("Scan", 600_000)]
+    from_scan = [node.nodeName() for node in executed_nodes(stored[0])][::-1]
+    assert from_scan.index("Exchange") < from_scan.index("HashAggregate")
+    assert max(rows_by_task(stored[0])) < 100_000
+
+
+def test_stop_on_fail_savings_holds_when_it_takes_many_tasks(spark, data_dir):
+    with setting(spark, MAX_BROADCAST_BYTES, "0"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        savings = devices.stop_on_fail_savings(JOBS["clean_logs"](spark, data_dir), runs_per_task=2000)
+        assert_matches_sql(savings, "stop_on_fail_savings", data_dir, allow_empty=False)
+
+
+@pytest.mark.parametrize("size", [10_000, 40_000])
+def test_the_rows_of_a_task_do_not_grow_with_the_table(spark, size):
+    table = spark.range(size, numPartitions=2).toDF("key")
+    lookup = materialize(table.where("key % 2 = 0").withColumn("value", F.lit(1)))
+    with setting(spark, MAX_BROADCAST_BYTES, "0"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        for result in distinct_rows(table, 1000), join_lookup(table, lookup, ["key"], "left", 1000):
+            counts = rows_by_task(result)
+            assert sum(counts) == size and max(counts) < 1250
+
+
+def test_the_copies_of_a_hot_record_are_combined_before_the_shuffle(spark):
+    table = spark.range(20_000, numPartitions=4).selectExpr("double(least(id, 1000)) AS reading")
+    distinct = distinct_rows(table, 1000)
+    shuffles = [node for node in executed_nodes(distinct) if node.nodeName() == "Exchange"]
+    assert sum(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles) == 1000 + 4
+    assert rows(distinct) == [(float(reading),) for reading in range(1001)]
+
+
+@pytest.mark.parametrize("copies", [0, 1, 100])
+def test_spread_records_are_equal_where_distinct_finds_them_equal(spark, copies):
+    odd = [run(execution_time=value) for value in (0.0, float("nan"), None)] + [run(device_id=None, batch_id="X")]
+    others = [run(execution_time=-0.0), run(device_id="X", batch_id=None), *[run(voltage=i / 9) for i in range(50)]]
+    log = log_of(spark, odd * 2 * copies + others * bool(copies))
+    assert len(distinct_rows(log, 20).collect()) == log.distinct().count() == 55 * bool(copies)
+
+
 def test_the_matrix_spreads_its_batches_without_broadcasts_or_adaptive_execution(spark, monkeypatch):
     counts = spark.range(200).selectExpr("string(id) batch_id", "string(id % 5) test_name", "2L total", "1L failures")
     expected = sorted((str(t), str(b), 50.0 if b % 5 == t else None) for t in range(5) for b in range(200))

@@ -12,7 +12,7 @@ from yieldlens.functions.numeric import percentage
 from yieldlens.functions.outcomes import first_result, is_failure, last_result
 from yieldlens.functions.times import SECONDS_PER_HOUR, seconds_between
 from yieldlens.operators.errors import Taxonomy, classify_runs, extract_failures
-from yieldlens.operators.joins import join_lookup
+from yieldlens.operators.joins import distinct_rows, join_lookup
 from yieldlens.operators.ordering import with_neighbours
 from yieldlens.operators.reshaping import where_present
 from yieldlens.schema import FAIL, IDENTIFIERS, LOG_COLUMNS
@@ -20,6 +20,9 @@ from yieldlens.storage.scratch import materialize
 
 DEVICE_TEST = ("device_id", "test_name")
 
+# A task that compares this many whole records needs a few hundred megabytes.
+RUNS_PER_TASK = 500_000
+
 
 def device_status(log: DataFrame) -> DataFrame:
     """Each device's counts in each test, with the time and the result of its latest run."""
@@ -97,20 +100,21 @@ def error_code_persistence(log: DataFrame) -> DataFrame:
     )
 
 
-def stop_on_fail_savings(log: DataFrame) -> DataFrame:
+def stop_on_fail_savings(log: DataFrame, runs_per_task: int = RUNS_PER_TASK) -> DataFrame:
     """Per test, the time saved if a device's testing in a batch stopped at its first failure, and what is lost.
 
     A run is skipped if it is strictly later than that failure. ``unseen_devices`` counts the devices whose failures
-    of the test would all be skipped. Records that agree in all ten columns are one run.
+    of the test would all be skipped. Records that agree in all ten columns are one run. A larger log takes more
+    tasks, each of up to about ``runs_per_task`` runs.
     """
     device = ["batch_id", "device_id"]
-    distinct = where_present(log, *IDENTIFIERS).select(*LOG_COLUMNS).distinct()
+    distinct = distinct_rows(where_present(log, *IDENTIFIERS).select(*LOG_COLUMNS), runs_per_task)
     runs = materialize(distinct.select(*IDENTIFIERS, "ts", "result", "execution_time"))
     stops = materialize(extract_failures(runs).groupBy(*device).agg(F.min("ts").alias("stopped_at")))
     is_skipped = (F.col("ts") > F.col("stopped_at")).eqNullSafe(True)
     sums = ("runs", "skipped_runs", "total_time", "saved_time")
     return (
-        join_lookup(runs, stops, device, "left")
+        join_lookup(runs, stops, device, "left", runs_per_task)
         # Only failures need to be told apart by device, so the passes add up before the shuffle.
         .groupBy("test_name", F.when(is_failure(), F.struct(*device)).alias("failing_device"))
         .agg(

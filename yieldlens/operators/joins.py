@@ -1,4 +1,4 @@
-"""Joining a large table, in which one key may hold much of the rows, to a table with one row per key."""
+"""Shuffling a large table in which one key may hold much of the rows, to join it to a lookup or to drop repeats."""
 
 import math
 from collections.abc import Sequence
@@ -37,32 +37,55 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if is_small(df) else df
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_task: int | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join that never sends all the rows of a hot key to one task.
 
     ``lookup`` is broadcast if it :func:`is_small`. Otherwise a sample of the keys of ``rows`` finds those that
     hold more than one task's share. Each is salted over as many tasks as it fills, and only its lookup row is
     copied. The salt also frees adaptive execution to split a partition further, because no later step can
     depend on the join's partitioning.
+
+    ``lookup`` has one row per key. A shuffled join of over ``rows_per_task`` rows takes enough tasks to keep a
+    task's share within about that many, and adaptive execution then neither merges nor splits them.
     """
     if is_small(lookup) or rows.isStreaming:
         return rows.join(broadcast_if_small(lookup), list(keys), how)
-    hot = [F.lit(number).cast("long") for entry in _tasks_per_hot_key(rows, keys).items() for number in entry]
+    tasks, tasks_per_hot_key = _task_counts(rows, keys, rows_per_task)
+    hot = [F.lit(number).cast("long") for entry in tasks_per_hot_key.items() for number in entry]
     salts = F.coalesce(F.try_element_at(F.create_map(*hot), _key_hash(rows, keys)), F.lit(1)) if hot else F.lit(1)
     salt = f"_salt_{uuid4().hex}"
     salted = rows.withColumn(salt, F.spark_partition_id() % salts)
     copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    if tasks:
+        salted, copies = (side.repartition(tasks, *keys, salt) for side in (salted, copies))
     return salted.join(copies, [*keys, salt], how).drop(salt)
 
 
+def distinct_rows(rows: DataFrame, rows_per_task: int) -> DataFrame:
+    """Like ``distinct``, for a table whose rows mostly differ. A task holds up to about ``rows_per_task`` of them.
+
+    ``distinct`` alone keeps a whole input partition in memory to combine it before the shuffle. Here the rows are
+    shuffled first, and only those whose copies would fill a task are combined where they lie. ``rows`` is read
+    twice, and a third time if it has such copies.
+    """
+    tasks, hot = _task_counts(rows, rows.columns, rows_per_task)
+    if not tasks:
+        return rows.distinct()
+    is_hot = _key_hash(rows, rows.columns).isin(*hot) if hot else F.lit(False)
+    return rows.where(~is_hot).repartition(tasks, *rows.columns).distinct().union(rows.where(is_hot).distinct())
+
+
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A hash of the key that is the same on both sides of the join, even if their types differ."""
     return F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
 
 
-def _tasks_per_hot_key(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For the hash of each key that fills more than one task, about how many it fills.
+def _task_counts(rows: DataFrame, keys: Sequence[str], rows_per_task: int | None) -> tuple[int | None, dict[int, int]]:
+    """How many tasks a shuffle takes and, for the hash of each key that fills more than one, about how many it fills.
 
+    The first is ``None``, which leaves it to Spark, unless there are over ``rows_per_task`` rows.
     The sample grows only with the logarithm of a partition's size, so it needs no count of the rows beforehand.
     """
     tasks = shuffle_partitions(rows.sparkSession)
@@ -71,4 +94,7 @@ def _tasks_per_hot_key(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     sample = rows.select(_key_hash(rows, keys).alias("key_hash"), stands_for.alias("rows")).where("rand(0) * rows < 1")
     sizes = dict(sample.rollup("key_hash").agg(F.sum("rows").alias("rows")).orderBy(F.desc("rows")).take(tasks + 1))
     total = sizes.pop(None, 0)
-    return {key_hash: math.ceil(size * tasks / total) for key_hash, size in sizes.items() if size * tasks > total}
+    needed = math.ceil(total / rows_per_task) if rows_per_task else 1
+    tasks = max(tasks, needed)
+    hot = {key_hash: math.ceil(size * tasks / total) for key_hash, size in sizes.items() if size * tasks > total}
+    return (tasks if needed > 1 else None), hot
